@@ -138,23 +138,48 @@ p AS (SELECT file_name, line_no, line, received_at, blank,
                    AND regexp_full_match(tf[13], '[+-]?[0-9]+') AND TRY_CAST(tf[13] AS BIGINT) IS NOT NULL)
                   THEN 'bad_integer' END AS reason,
         tf FROM t),
-v AS (SELECT file_name, line_no, CAST(strptime(tf[1], '%Y%m%d') AS DATE) AS reg_date,
+v AS (SELECT file_name, line_no, received_at, CAST(strptime(tf[1], '%Y%m%d') AS DATE) AS reg_date,
              tf[2] AS registrar, tf[3] AS private_agency, tf[4] AS state, tf[5] AS district,
              tf[6] AS sub_district, tf[7] AS pincode, tf[8] AS gender,
              CAST(tf[9] AS BIGINT) AS age, CAST(tf[10] AS BIGINT) AS generated,
              CAST(tf[11] AS BIGINT) AS rejected, CAST(tf[12] AS BIGINT) AS mobile_number,
              CAST(tf[13] AS BIGINT) AS email_id
-      FROM p WHERE NOT blank AND reason IS NULL)
+      FROM p WHERE NOT blank AND reason IS NULL),
+latest AS (SELECT * FROM v WHERE file_name NOT IN (
+  SELECT regexp_replace(file_name, '_resent\.csv$', '.csv') FROM enrolment_feed_lines
+  WHERE file_name LIKE '%\_resent.csv' ESCAPE '\'))
 """
 
-INGEST_LINES_QUARANTINE_SQL = _PARSED_CTE + "SELECT * FROM v"
+_FIELDS = ("reg_date, registrar, private_agency, state, district, sub_district, pincode, gender, "
+           "age, generated, rejected, mobile_number, email_id")
 
-LATEST_RESEND_WINS_SQL = _PARSED_CTE + r"""
-SELECT * FROM v WHERE file_name NOT IN (
-  SELECT regexp_replace(file_name, '_resent\.csv$', '.csv') FROM enrolment_feed_lines
-  WHERE file_name LIKE '%\_resent.csv' ESCAPE '\')
+INGEST_LINES_QUARANTINE_SQL = _PARSED_CTE + f"SELECT file_name, line_no, {_FIELDS} FROM v"
+
+LATEST_RESEND_WINS_SQL = _PARSED_CTE + f"SELECT file_name, line_no, {_FIELDS} FROM latest"
+
+FEED_VS_TABLE_BY_DAY_SQL = _PARSED_CTE + """
+, tbl AS (SELECT reg_date, state, sum(generated) AS g, sum(rejected) AS r
+          FROM enrolment_counts GROUP BY reg_date, state),
+fd AS (SELECT reg_date, state, sum(generated) AS g, sum(rejected) AS r FROM latest GROUP BY reg_date, state),
+days AS (SELECT reg_date FROM tbl INTERSECT SELECT reg_date FROM fd)
+SELECT coalesce(tbl.reg_date, fd.reg_date) AS reg_date, coalesce(tbl.state, fd.state) AS state,
+       coalesce(tbl.g, 0)::BIGINT AS table_generated, coalesce(tbl.r, 0)::BIGINT AS table_rejected,
+       coalesce(fd.g, 0)::BIGINT AS feed_generated, coalesce(fd.r, 0)::BIGINT AS feed_rejected
+FROM tbl FULL JOIN fd ON tbl.reg_date = fd.reg_date AND tbl.state = fd.state
+WHERE coalesce(tbl.reg_date, fd.reg_date) IN (SELECT reg_date FROM days)
 """
 
+OVERWRITE_DAYS_FROM_FEED_SQL = _PARSED_CTE + f"""
+SELECT {_FIELDS} FROM enrolment_counts WHERE reg_date NOT IN (SELECT reg_date FROM latest)
+UNION ALL SELECT {_FIELDS} FROM latest
+"""
+
+INCREMENTAL_FEED_LOAD_SQL = _PARSED_CTE + f"""
+SELECT {_FIELDS} FROM enrolment_counts UNION ALL SELECT {_FIELDS} FROM v
+"""
+
+PARSED_TABLE_ROWS_SQL = _PARSED_CTE + f"SELECT {_FIELDS} FROM v"
+
 FEED_MANIFEST_RECONCILIATION_SQL = _PARSED_CTE + """
 , per_file AS (SELECT file_name, count(*) FILTER (WHERE NOT blank) AS received_lines,
                       count(*) FILTER (WHERE NOT blank AND reason IS NULL) AS valid_lines

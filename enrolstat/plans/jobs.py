@@ -285,3 +285,125 @@ def latest_resend_wins(spark, data_dir):
 
 def feed_vs_table_by_day(spark, data_dir):
     return feed.feed_vs_table_by_day(_e(spark, data_dir), _lines(spark, data_dir))
+
+
+# Loads into catalog tables and day-partitioned tables
+def _work(spark, purpose):
+    from enrolstat.session import new_work_dir
+    return new_work_dir(spark, purpose)
+
+
+def ingest_lines_quarantine_tables(spark, data_dir):
+    """Parse the feed once into valid rows, quarantine and blank lines."""
+    out = _work(spark, "ingest")
+    feed_parse.write_parsed_lines(_lines(spark, data_dir), out)
+    counts = feed_parse.read_outcome_counts(spark, out).first()
+    print(f"feed lines: valid={counts['valid']} invalid={counts['invalid']} "
+          f"blank={counts['blank']}")
+    return feed_parse.read_valid(spark, out)
+
+
+def external_table_load(spark, data_dir):
+    from enrolstat.session import unique_name
+    from enrolstat.sources import catalog
+    folder = _work(spark, "external-table")
+    table = catalog.load_external_table(
+        spark, feed_parse.valid_rows(_lines(spark, data_dir)),
+        unique_name("enrolment"), "enrolment_rows", folder)
+    catalog.preview(table).show(truncate=False)
+    return table
+
+
+def managed_table_load(spark, data_dir):
+    from enrolstat.session import unique_name
+    from enrolstat.sources import catalog
+    folder = _work(spark, "managed-db")
+    table = catalog.load_managed_table(
+        spark, feed_parse.valid_rows(_lines(spark, data_dir)),
+        unique_name("enrolment"), "enrolment_rows", folder, reset=True)
+    catalog.preview(table).show(truncate=False)
+    return table
+
+
+def overwrite_days_from_feed(spark, data_dir):
+    """Load the table partitioned by day, then replace the days the feed covers."""
+    from enrolstat.session import unique_name
+    from enrolstat.sources import catalog
+    name = catalog.create_day_partitioned_table(
+        spark, _e(spark, data_dir), unique_name("enrolment"), "enrolment_by_day",
+        _work(spark, "enrolment-by-day"))
+    feed_rows = feed.latest_resend_wins(_lines(spark, data_dir))
+    return catalog.replace_days(spark, name, feed_rows)
+
+
+# Streaming jobs: each reads the feed table as a stream, runs until it has
+# caught up, and returns the result read back from its output.
+def _stream_paths(spark, purpose):
+    root = _work(spark, purpose)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_feed_ingest(spark, data_dir):
+    from enrolstat.sources.tables import table_path
+    from enrolstat.streaming import feed_stream as S
+    out, ckpt = _stream_paths(spark, "stream-ingest")
+    lines = S.read_line_stream(
+        spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
+    S.run_until_caught_up(S.start_ingest(lines, out, ckpt))
+    return S.ingested_rows(spark, out)
+
+
+def incremental_feed_load(spark, data_dir):
+    """The enrolment table plus every newly delivered file, each loaded once."""
+    from enrolstat.sources.tables import table_path
+    from enrolstat.streaming import feed_stream as S
+    out, ckpt = _stream_paths(spark, "incremental-load")
+    lines = S.read_line_stream(
+        spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
+    S.run_until_caught_up(S.start_incremental_load(lines, out, ckpt))
+    return _e(spark, data_dir).unionByName(S.loaded_rows(spark, out))
+
+
+def stream_state_running_totals(spark, data_dir):
+    from enrolstat.sources.tables import table_path
+    from enrolstat.streaming import feed_stream as S
+    out, ckpt = _stream_paths(spark, "state-totals")
+    lines = S.read_line_stream(
+        spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
+    S.run_until_caught_up(S.start_state_totals(lines, out, ckpt))
+    return S.state_totals(spark, out)
+
+
+def stream_daily_totals_late_cutoff(spark, data_dir):
+    from enrolstat.sources.tables import table_path
+    from enrolstat.streaming import feed_stream as S
+    out, ckpt = _stream_paths(spark, "daily-cutoff")
+    lines = S.read_line_stream(
+        spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
+    S.run_until_caught_up(S.start_daily_cutoff(lines, out, ckpt))
+    return S.daily_totals_with_cutoff(spark, out)
+
+
+def stream_hourly_arrivals(spark, data_dir):
+    from enrolstat.sources.tables import table_path
+    from enrolstat.streaming import feed_stream as S
+    out, ckpt = _stream_paths(spark, "hourly-arrivals")
+    lines = S.read_line_stream(
+        spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
+    S.run_until_caught_up(S.start_hourly_arrivals(lines, out, ckpt))
+    return S.hourly_arrivals(spark, out)
+
+
+def stream_overdue_files(spark, data_dir):
+    from enrolstat.sources.tables import table_path
+    from enrolstat.streaming import feed_stream as S
+    root = _work(spark, "overdue-files")
+    lines = S.read_line_stream(
+        spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
+    manifest = S.read_manifest_stream(
+        spark, S.single_file_source(table_path(data_dir, "feed_manifest")))
+    a = S.start_first_arrivals(lines, f"{root}/arrivals", f"{root}/arrivals-checkpoint")
+    m = S.start_manifest_copy(manifest, f"{root}/manifest", f"{root}/manifest-checkpoint")
+    S.run_until_caught_up(a)
+    S.run_until_caught_up(m)
+    return S.overdue_files(spark, f"{root}/arrivals", f"{root}/manifest")

@@ -51,15 +51,16 @@ def load_external_table(spark: SparkSession, rows: DataFrame, database: str, tab
                         location: str) -> DataFrame:
     """Replace the contents of a comma-delimited external table with ``rows``.
 
-    The table is created at ``location`` if absent.  Empty text is written
-    and read back as ``''``; only the marker ``\\N`` reads as NULL.
+    The table is created at ``location`` if absent.  Text is quoted only when
+    needed and surrounding spaces are kept, so empty text is written as
+    ``""`` and reads back as ``''``; only the marker ``\\N`` reads as NULL.
     """
     create_database(spark, database)
     name = f"{_ident(database)}.{_ident(table)}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_columns_ddl()}) USING csv "
-        f"OPTIONS (sep ',', dateFormat 'yyyyMMdd', nullValue '\\\\N', emptyValue '', "
-        f"quote '\\u0000', escape '\\u0000') "
+        f"OPTIONS (sep ',', dateFormat 'yyyyMMdd', nullValue '\\\\N', quote '\"', escape '\"', "
+        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
         f"COMMENT 'Enrolment rows parsed from delivered feed lines' "
         f"LOCATION {_literal(location)}")
     rows.select(*ENROLMENT_COLUMNS).write.insertInto(name, overwrite=True)
@@ -89,13 +90,17 @@ def create_day_partitioned_table(spark: SparkSession, rows: DataFrame, database:
 
 
 def _insert_by_day(rows: DataFrame, name: str, replace_all: bool) -> None:
+    spark = rows.sparkSession
     ordered = rows.select(*[c for c in ENROLMENT_COLUMNS if c != "reg_date"], "reg_date")
-    mode = "static" if replace_all else "dynamic"
-    # Rebalance groups rows of a day into few files; adaptive execution splits
-    # a day that holds a large share of all rows across several writers.
-    (ordered.hint("rebalance", "reg_date").write
-            .option("partitionOverwriteMode", mode)
-            .insertInto(name, overwrite=True))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "static" if replace_all else "dynamic")
+    try:
+        # Rebalance groups rows of a day into few files; adaptive execution
+        # splits a day that holds a large share of all rows across writers.
+        ordered.hint("rebalance", "reg_date").write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
 
 
 def replace_days(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:

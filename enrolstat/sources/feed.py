@@ -124,3 +124,56 @@ def strict_rows(lines: DataFrame) -> DataFrame:
                                F.col("reason"), F.lit(")"))))
     return (p.filter(check)
              .select(*LINE_KEY, *[name for name, _ in ENROLMENT_FIELDS]))
+
+
+# Outcome of a parsed line, as written by write_parsed_lines.
+OUTCOME_VALID, OUTCOME_INVALID, OUTCOME_BLANK = "valid", "invalid", "blank"
+
+
+def outcome(parsed: DataFrame) -> Column:
+    return (F.when(F.col("blank"), F.lit(OUTCOME_BLANK))
+             .when(F.col("reason").isNull(), F.lit(OUTCOME_VALID))
+             .otherwise(F.lit(OUTCOME_INVALID)))
+
+
+def parsed_for_storage(parsed: DataFrame) -> DataFrame:
+    """One layout for all outcomes: the line key, the raw line and reason for
+    invalid lines, the typed fields for valid ones, and ``outcome``."""
+    keep_line = F.col("reason").isNotNull() & ~F.col("blank")
+    return parsed.select(
+        *LINE_KEY,
+        F.when(keep_line, F.col("line")).alias("line"),
+        "reason",
+        *[name for name, _ in ENROLMENT_FIELDS],
+        outcome(parsed).alias("outcome"))
+
+
+def write_parsed_lines(lines: DataFrame, path: str) -> None:
+    """Parse once and write every distinct line under ``path/outcome=...``.
+
+    Valid rows, quarantined lines and blank-line keys land in one pass over
+    the input, without caching it.
+    """
+    (parsed_for_storage(parse_lines(lines))
+        .write.mode("overwrite").partitionBy("outcome").parquet(path))
+
+
+def read_valid(spark, path: str) -> DataFrame:
+    df = spark.read.parquet(path)
+    return (df.filter(F.col("outcome") == OUTCOME_VALID)
+              .select(*LINE_KEY, *[name for name, _ in ENROLMENT_FIELDS]))
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    df = spark.read.parquet(path)
+    return (df.filter(F.col("outcome") == OUTCOME_INVALID)
+              .select(*LINE_KEY, "line", "reason"))
+
+
+def read_outcome_counts(spark, path: str) -> DataFrame:
+    """One row: valid, invalid and blank lines written under ``path``."""
+    df = spark.read.parquet(path)
+    o = F.col("outcome")
+    return df.agg(count_if(o == OUTCOME_VALID).alias("valid"),
+                  count_if(o == OUTCOME_INVALID).alias("invalid"),
+                  count_if(o == OUTCOME_BLANK).alias("blank"))
