@@ -407,3 +407,35 @@ def stream_overdue_files(spark, data_dir):
     S.run_until_caught_up(a)
     S.run_until_caught_up(m)
     return S.overdue_files(spark, f"{root}/arrivals", f"{root}/manifest")
+
+
+# Approximate reports
+def approx_pincode_count(spark, data_dir):
+    from enrolstat.plans import approximate
+    return approximate.approx_pincode_count(_e(spark, data_dir))
+
+
+def approx_districts_per_state(spark, data_dir):
+    from enrolstat.plans import approximate
+    return approximate.approx_districts_per_state(_e(spark, data_dir))
+
+
+def approx_age_quantiles_by_state(spark, data_dir):
+    from enrolstat.plans import approximate
+    return approximate.approx_age_quantiles_by_state(_e(spark, data_dir))
+
+
+def approx_heavy_agencies(spark, data_dir):
+    from enrolstat.plans import approximate
+    return approximate.approx_heavy_agencies(_e(spark, data_dir))
+
+
+# Learning jobs
+def acceptance_rate_model(spark, data_dir):
+    from enrolstat.plans import models
+    return models.acceptance_rate_model(_e(spark, data_dir))
+
+
+def district_profile_clusters(spark, data_dir):
+    from enrolstat.plans import models
+    return models.district_profile_clusters(_e(spark, data_dir))
