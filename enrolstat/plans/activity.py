@@ -29,7 +29,8 @@ def geo_rollup_totals(e: DataFrame) -> DataFrame:
     """Rows, generated and rejected per sub-district, district, state and overall.
 
     A null sub-district is its own group; rolled-up columns are null and the
-    grouping id tells the levels apart.
+    grouping id tells the levels apart.  The overall row comes from a global
+    aggregate, so it exists even for an empty table.
     """
     base = e.groupBy("state", "district", "sub_district").agg(*_totals())
     rolled = base.rollup("state", "district", "sub_district").agg(
@@ -37,10 +38,17 @@ def geo_rollup_totals(e: DataFrame) -> DataFrame:
         F.sum("rejected").alias("rejected"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "sub_district")
               .when(F.col("_gid") == 1, "district")
-              .when(F.col("_gid") == 3, "state")
-              .otherwise("all"))
-    return rolled.select(level.alias("level"), "state", "district", "sub_district",
-                         "rows", "generated", "rejected")
+              .otherwise("state"))
+    levels = (rolled.filter(F.col("_gid") != 7)
+                    .select(level.alias("level"), "state", "district", "sub_district",
+                            "rows", "generated", "rejected"))
+    overall = base.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+                       F.sum("generated").alias("generated"),
+                       F.sum("rejected").alias("rejected"))
+    none = F.lit(None).cast("string")
+    return levels.unionByName(overall.select(
+        F.lit("all").alias("level"), none.alias("state"), none.alias("district"),
+        none.alias("sub_district"), "rows", "generated", "rejected"))
 
 
 def acceptance_by_state(e: DataFrame) -> DataFrame:

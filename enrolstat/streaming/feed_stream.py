@@ -149,7 +149,8 @@ def start_incremental_load(lines: DataFrame, out_dir: str, checkpoint: str,
         rows_dir = f"{out_dir}/rows/batch_id={batch_id}"
         (parsed_for_storage(parse_lines(fresh))
             .write.mode("overwrite").partitionBy("outcome").parquet(rows_dir))
-        (spark.read.parquet(rows_dir).select("file_name").distinct()
+        # A batch of files that were all loaded before writes no data files.
+        (spark.read.schema(_INGEST_SCHEMA).parquet(rows_dir).select("file_name").distinct()
             .write.mode("overwrite").parquet(f"{out_dir}/loaded_files/batch_id={batch_id}"))
     return _start(lines, write, checkpoint, "incremental_feed_load", available_now)
 
