@@ -34,10 +34,6 @@ REASON_BAD_DATE = "bad_date"
 REASON_BAD_INTEGER = "bad_integer"
 
 
-def _field(fields: Column, i: int) -> Column:
-    return trim_blanks(F.get(fields, i))
-
-
 def _date_ok(text: Column) -> Column:
     return (text.rlike(r"^[0-9]{8}$") & (F.substring(text, 1, 4) != "0000")
             & F.try_to_date(text, "yyyyMMdd").isNotNull())
@@ -48,33 +44,39 @@ def _integer_ok(text: Column) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); copies collapse map-side."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per delivered line.  Copies are identical in every column, so
+    a plain distinct (hash-aggregated, partial before the shuffle) keeps one."""
+    return lines.distinct()
 
 
 def parse_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every line with its parse: the input columns plus ``blank``,
     ``reason`` (NULL when valid) and the 13 typed fields (NULL unless valid).
+
+    The line is split and its fields trimmed once, in a projection.  The
+    parsed record is then built as one struct and unpacked with ``inline``:
+    a filter on the parsed columns cannot be pushed below that step, so the
+    checks and conversions run once per line rather than once per use.
     """
     src = distinct_lines(lines) if dedupe else lines
-    fields = F.split(F.col("line"), ",", -1)
-    text = {name: _field(F.col("_fields"), i) for i, (name, _) in enumerate(ENROLMENT_FIELDS)}
+    split = src.select(
+        *lines.columns,
+        F.transform(F.split(F.col("line"), ",", -1), trim_blanks).alias("_f"))
+    fields = F.col("_f")
+    text = {name: F.get(fields, i) for i, (name, _) in enumerate(ENROLMENT_FIELDS)}
     blank = F.coalesce(trim_blanks(F.col("line")) == "", F.lit(True))
     ints_ok = None
     for name in INTEGER_COLUMNS:
         ok = _integer_ok(text[name])
         ints_ok = ok if ints_ok is None else (ints_ok & ok)
-    reason = (F.when(F.col("_blank"), F.lit(None).cast("string"))
-               .when(F.size("_fields") < FIELD_COUNT, F.lit(REASON_TOO_FEW_FIELDS))
+    reason = (F.when(blank, F.lit(None).cast("string"))
+               .when(F.size(fields) < FIELD_COUNT, F.lit(REASON_TOO_FEW_FIELDS))
                .when(~_date_ok(text["reg_date"]), F.lit(REASON_BAD_DATE))
                .when(~ints_ok, F.lit(REASON_BAD_INTEGER)))
-    staged = (src.withColumn("_fields", fields)
-                 .withColumn("_blank", blank)
-                 .withColumn("reason", reason))
-    valid = (~F.col("_blank")) & F.col("reason").isNull()
+    valid = F.col("reason").isNull() & ~F.col("blank")
 
     def typed(name: str, dtype: T.DataType) -> Column:
-        t = text[name]
+        t = F.get(F.col("_f"), [n for n, _ in ENROLMENT_FIELDS].index(name))
         if isinstance(dtype, T.DateType):
             value = F.try_to_date(t, "yyyyMMdd")
         elif isinstance(dtype, T.LongType):
@@ -83,10 +85,10 @@ def parse_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
             value = t
         return F.when(valid, value).alias(name)
 
-    return staged.select(
-        *[c for c in lines.columns],
-        F.col("_blank").alias("blank"), "reason",
-        *[typed(name, dtype) for name, dtype in ENROLMENT_FIELDS])
+    checked = split.select(*lines.columns, "_f", F.inline(F.array(F.struct(
+        blank.alias("blank"), reason.alias("reason")))))
+    return checked.select(*lines.columns, "blank", "reason",
+                          *[typed(name, dtype) for name, dtype in ENROLMENT_FIELDS])
 
 
 def valid_rows(lines: DataFrame) -> DataFrame:
