@@ -160,3 +160,29 @@ s AS (SELECT *, avg(share) OVER (PARTITION BY private_agency) AS mean_share,
 SELECT private_agency, reg_date, share, mean_share, sd_share FROM s
 WHERE n >= 30 AND sd_share > 0 AND abs(share - mean_share) > 3 * sd_share
 """
+
+
+def district_rejection_share(e: DataFrame) -> DataFrame:
+    """Per state and district: applications, rejections, the district's
+    rejection share and its state's, to spot districts out of line."""
+    d = e.groupBy("state", "district").agg(F.sum("generated").alias("_g"),
+                                           F.sum("rejected").alias("rejected"))
+    apps = F.col("_g") + F.col("rejected")
+    w = Window.partitionBy("state")
+    state_apps = F.sum(apps).over(w)
+    state_rej = F.sum("rejected").over(w)
+    return d.select(
+        "state", "district", apps.alias("applications"), "rejected",
+        F.try_divide(F.col("rejected"), apps).cast("double").alias("rejection_share"),
+        F.try_divide(state_rej, state_apps).cast("double").alias("state_rejection_share"))
+
+
+DISTRICT_REJECTION_SHARE_SQL = """
+WITH d AS (SELECT state, district, sum(generated) AS g, sum(rejected) AS r
+           FROM enrolment_counts GROUP BY state, district)
+SELECT state, district, (g + r)::BIGINT AS applications, r::BIGINT AS rejected,
+       r / nullif(g + r, 0) AS rejection_share,
+       sum(r) OVER (PARTITION BY state) / nullif(sum(g + r) OVER (PARTITION BY state), 0)
+         AS state_rejection_share
+FROM d
+"""

@@ -213,3 +213,29 @@ SELECT file_name, file_day, received_at,
 FROM f WHERE file_day IS NOT NULL
   AND floor((epoch(received_at) - epoch(file_day::TIMESTAMP + INTERVAL 1 DAY)) / 3600) > 48
 """
+
+
+# Agency code inside a delivered file name, enrol-feed/<day>/R<reg>_A<agency>_<seq>.csv.
+AGENCY_CODE_PATTERN = r"/R[0-9]+_(A[0-9]+)_"
+LATENCY_QUANTILES = [0.5, 0.95]
+
+
+def agency_feed_latency(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per agency code: files delivered and the median and 95th-percentile
+    hours from the end of the enrolment day to the file's first arrival.
+
+    One row per file is built first (earliest arrival), and the quantiles
+    come from a sketch, so no agency's files are gathered in one place.
+    """
+    first = (lines.groupBy("file_name").agg(F.min("received_at").alias("arrived_at"))
+                  .withColumn("file_day", file_day(F.col("file_name")))
+                  .withColumn("agency_code",
+                              F.regexp_extract("file_name", AGENCY_CODE_PATTERN, 1))
+                  .filter(F.col("file_day").isNotNull() & (F.col("agency_code") != "")))
+    day_end = (F.unix_date("file_day").cast("bigint") + 1) * 86400
+    hours = ((F.unix_seconds("arrived_at") - day_end) / 3600.0).alias("hours")
+    q = first.select("agency_code", hours).groupBy("agency_code").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.percentile_approx("hours", LATENCY_QUANTILES, accuracy).alias("q"))
+    return q.select("agency_code", "files", F.col("q")[0].alias("median_hours"),
+                    F.col("q")[1].alias("p95_hours"))

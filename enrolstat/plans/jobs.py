@@ -439,3 +439,12 @@ def acceptance_rate_model(spark, data_dir):
 def district_profile_clusters(spark, data_dir):
     from enrolstat.plans import models
     return models.district_profile_clusters(_e(spark, data_dir))
+
+
+# Reports of this library's own
+def agency_feed_latency(spark, data_dir):
+    return feed.agency_feed_latency(_lines(spark, data_dir))
+
+
+def district_rejection_share(spark, data_dir):
+    return activity.district_rejection_share(_e(spark, data_dir))

@@ -67,6 +67,8 @@ CHECKED = {
     "registrar_coverage": (jobs.registrar_coverage, activity.REGISTRAR_COVERAGE_SQL, False),
     "gender_code_profile": (jobs.gender_code_profile, activity.GENDER_CODE_PROFILE_SQL, False),
     "agency_day_anomalies": (jobs.agency_day_anomalies, activity.AGENCY_DAY_ANOMALIES_SQL, False),
+    "district_rejection_share": (jobs.district_rejection_share,
+                                 activity.DISTRICT_REJECTION_SHARE_SQL, False),
     "dedupe_enrolment_rows": (jobs.dedupe_enrolment_rows, quality.DEDUPE_ENROLMENT_ROWS_SQL, False),
     "repeated_row_report": (jobs.repeated_row_report, quality.REPEATED_ROW_REPORT_SQL, False),
     "namesake_districts": (jobs.namesake_districts, quality.NAMESAKE_DISTRICTS_SQL, False),
