@@ -154,10 +154,10 @@ def write_parsed_lines(lines: DataFrame, path: str) -> None:
     """Parse once and write every distinct line under ``path/outcome=...``.
 
     Valid rows, quarantined lines and blank-line keys land in one pass over
-    the input, without caching it.
+    the input, without caching it.  ``path`` must not exist yet.
     """
     (parsed_for_storage(parse_lines(lines))
-        .write.mode("overwrite").partitionBy("outcome").parquet(path))
+        .write.mode("errorifexists").partitionBy("outcome").parquet(path))
 
 
 def read_valid(spark, path: str) -> DataFrame:

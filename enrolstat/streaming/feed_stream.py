@@ -3,11 +3,15 @@
 Lines are read as a stream of files in arrival order.  Each job:
 
 * parses lines with the same rules as the batch loader;
-* drops copies of a delivered line with a watermark on ``received_at``, so
-  de-duplication state is bounded by the watermark delay;
-* writes each micro-batch with ``foreachBatch`` into its own folder
-  ``batch_id=N``, replacing that folder if the batch runs again after a
-  restart, so output is written exactly once per batch id;
+* drops copies of a delivered line that reach the job within a week of each
+  other; the watermark runs on the time each micro-batch is processed, so no
+  line is ever too late to count however out of order files land, and the
+  de-duplication state holds only the keys of the last week;
+* writes each micro-batch with ``foreachBatch`` into a new folder
+  ``batch_id=N/attempt=T``; if a batch runs again after a restart, its new
+  attempt is written beside the old one and readers keep only the latest
+  attempt of each batch, so every batch counts exactly once and nothing is
+  deleted;
 * keeps its progress in a checkpoint folder, so a stopped job resumes where
   it left off.
 
@@ -19,6 +23,8 @@ a streaming aggregation.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +36,8 @@ from enrolstat.plans import feed as _feed_sql
 from enrolstat.schema import ENROLMENT_COLUMNS, FEED_LINE_SCHEMA, LINE_KEY, MANIFEST_SCHEMA
 from enrolstat.sources.feed import OUTCOME_VALID, parse_lines, parsed_for_storage
 
-# How far arrival times may run out of order before a copy is no longer
-# recognised as one.
-DEDUPE_DELAY = "2 days"
+# How long after a line is first processed a copy of it is still recognised.
+DEDUPE_WINDOW = "7 days"
 # A line is on time when it arrives within this many hours of its day's end.
 ON_TIME_HOURS = 48
 # An announced file is overdue when no line arrived within this many hours.
@@ -66,19 +71,30 @@ def read_manifest_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def distinct_line_stream(lines: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Each delivered line once; copies share file_name, line_no and received_at."""
-    return (lines.withWatermark("received_at", delay)
-                 .dropDuplicates([*LINE_KEY, "received_at"]))
+def distinct_line_stream(lines: DataFrame, window: str = DEDUPE_WINDOW) -> DataFrame:
+    """Each delivered line once: copies share file_name and line_no."""
+    return (lines.withColumn("_seen_at", F.current_timestamp())
+                 .withWatermark("_seen_at", window)
+                 .dropDuplicatesWithinWatermark(LINE_KEY)
+                 .drop("_seen_at"))
+
+
+def _attempt() -> str:
+    """A name that sorts after every earlier attempt of the same batch."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _attempt_dir(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir}/batch_id={batch_id}/attempt={_attempt()}"
 
 
 def _batch_writer(out_dir: str, build: Callable[[DataFrame], DataFrame],
                   partition_by: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = build(batch).write.mode("overwrite")
+        out = build(batch).write.mode("errorifexists")
         if partition_by:
             out = out.partitionBy(*partition_by)
-        out.parquet(f"{out_dir}/batch_id={batch_id}")
+        out.parquet(_attempt_dir(out_dir, batch_id))
     return write
 
 
@@ -93,10 +109,14 @@ def _start(stream: DataFrame, write, checkpoint: str, name: str, available_now:
 
 
 def _read_batches(spark: SparkSession, out_dir: str, empty_schema: str) -> DataFrame:
+    """Rows of the latest attempt of every batch written under ``out_dir``."""
     try:
-        return spark.read.parquet(out_dir)
+        df = spark.read.option("basePath", out_dir).parquet(out_dir)
     except AnalysisException:
-        return spark.createDataFrame([], empty_schema + ", batch_id int")
+        return spark.createDataFrame([], empty_schema + ", batch_id int, attempt string")
+    latest = (df.select("batch_id", "attempt").distinct()
+                .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
+    return df.join(latest, ["batch_id", "attempt"], "left_semi")
 
 
 # Ingest: valid rows appended, invalid lines quarantined.
@@ -146,12 +166,14 @@ def start_incremental_load(lines: DataFrame, out_dir: str, checkpoint: str,
         ledger = _read_batches(spark, f"{out_dir}/loaded_files", "file_name string")
         earlier = ledger.filter(F.col("batch_id") < batch_id).select("file_name")
         fresh = batch.join(earlier, "file_name", "left_anti")
-        rows_dir = f"{out_dir}/rows/batch_id={batch_id}"
+        attempt = _attempt()
+        rows_dir = f"{out_dir}/rows/batch_id={batch_id}/attempt={attempt}"
         (parsed_for_storage(parse_lines(fresh))
-            .write.mode("overwrite").partitionBy("outcome").parquet(rows_dir))
+            .write.mode("errorifexists").partitionBy("outcome").parquet(rows_dir))
         # A batch of files that were all loaded before writes no data files.
         (spark.read.schema(_INGEST_SCHEMA).parquet(rows_dir).select("file_name").distinct()
-            .write.mode("overwrite").parquet(f"{out_dir}/loaded_files/batch_id={batch_id}"))
+            .write.mode("errorifexists")
+            .parquet(f"{out_dir}/loaded_files/batch_id={batch_id}/attempt={attempt}"))
     return _start(lines, write, checkpoint, "incremental_feed_load", available_now)
 
 
