@@ -33,6 +33,13 @@ def age_bounds(e: DataFrame, buckets: int = 10) -> DataFrame:
     return _bounds_of(e.select("age").filter(F.col("age").isNotNull()), buckets)
 
 
+def ages_of(e: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Generated (g) and rejected (r) per non-null age and group columns."""
+    return (e.filter(F.col("age").isNotNull())
+             .groupBy(*group, "age")
+             .agg(F.sum("generated").alias("g"), F.sum("rejected").alias("r")))
+
+
 def acceptance_by_bucket(e: DataFrame, buckets: int = 10,
                          group: Sequence[str] = ()) -> DataFrame:
     """Acceptance percentage per age bucket (and per group columns).
@@ -41,11 +48,14 @@ def acceptance_by_bucket(e: DataFrame, buckets: int = 10,
     null age are dropped first.  Bounds are taken over the whole input, not
     per group.
     """
+    return acceptance_from_ages(ages_of(e, group), buckets, group)
+
+
+def acceptance_from_ages(per_age: DataFrame, buckets: int = 10,
+                         group: Sequence[str] = ()) -> DataFrame:
+    """acceptance_by_bucket over a table already reduced by ages_of."""
     if buckets < 1:
         raise ValueError("buckets must be at least 1")
-    per_age = (e.filter(F.col("age").isNotNull())
-                .groupBy(*group, "age")
-                .agg(F.sum("generated").alias("g"), F.sum("rejected").alias("r")))
     bounds = _bounds_of(per_age, buckets)
     # One row by construction, so the broadcast has a fixed size.
     placed = per_age.crossJoin(F.broadcast(bounds))
@@ -54,8 +64,7 @@ def acceptance_by_bucket(e: DataFrame, buckets: int = 10,
     placed = placed.withColumn("bucket", idx.cast("bigint"))
     agg = (placed.groupBy(*group, "bucket", "lo", "width")
                  .agg(F.sum("g").alias("g"), F.sum("r").alias("r")))
-    low = F.when(F.col("bucket") == 1, F.col("lo")).otherwise(
-        F.col("lo") + (F.col("bucket") - 1) * F.col("width"))
+    low = F.col("lo") + (F.col("bucket") - 1) * F.col("width")
     high = F.col("lo") + F.col("bucket") * F.col("width")
     return agg.select(
         *group,

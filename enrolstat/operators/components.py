@@ -7,7 +7,7 @@ expands into all its pairs.
 
 Each round is two grouped minimums (hub labels, then node labels) and stops
 at the fixed point, when no label changes.  Every round's labels are written
-to the checkpoint folder so the lineage stays one round long and a lost
+to the shared checkpoint folder so the lineage stays one round long and a lost
 executor recomputes at most one round.
 """
 
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrolstat.session import materialize
+
 MAX_ROUNDS = 200
 
 
@@ -30,7 +32,7 @@ def connected_components(nodes: DataFrame, members: DataFrame, node_cols: Sequen
     """
     node_cols = list(node_cols)
     label = F.struct(*[F.col(c) for c in node_cols])
-    labels = nodes.select(*node_cols, label.alias("label")).checkpoint()
+    labels = materialize(nodes.select(*node_cols, label.alias("label")), "components")
     for _ in range(max_rounds):
         hub_min = (members.join(labels, node_cols)
                           .groupBy(hub_col).agg(F.min("label").alias("hub_label")))
@@ -42,7 +44,7 @@ def connected_components(nodes: DataFrame, members: DataFrame, node_cols: Sequen
                                         F.col("best")).otherwise(F.col("label")).alias("label"),
                                  (F.col("best").isNotNull()
                                   & (F.col("best") < F.col("label"))).alias("_changed")))
-        updated = updated.checkpoint()
+        updated = materialize(updated, "components")
         if updated.filter("_changed").limit(1).count() == 0:
             return updated.drop("_changed")
         labels = updated.drop("_changed")

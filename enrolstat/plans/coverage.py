@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from enrolstat.functions import count_if
 from enrolstat.schema import ENROLMENT_COLUMNS
+from enrolstat.session import materialize
 
 
 def schema_profile(e: DataFrame) -> DataFrame:
@@ -85,7 +86,13 @@ def gender_rows_by_state(e: DataFrame) -> DataFrame:
 
 
 def coverage_report(e: DataFrame) -> DataFrame:
-    """All coverage answers as one long table: report, state, district, name, value."""
+    """All coverage answers as one long table: report, state, district, name, value.
+
+    Two scans of the table build two compact tables, written once to the
+    shared folder when the report is built: row counts per (state, district,
+    sub-district, gender) and the distinct (registrar, state, agency)
+    triples.  Every answer is computed from those.
+    """
     def rows(df: DataFrame, report: str, state=None, district=None, name=None, value=None):
         def pick(c):
             return F.col(c) if isinstance(c, str) else F.lit(c)
@@ -95,24 +102,39 @@ def coverage_report(e: DataFrame) -> DataFrame:
                          pick(name).cast("string").alias("name"),
                          pick(value).cast("bigint").alias("value"))
 
+    places = materialize(e.groupBy("state", "district", "sub_district", "gender")
+                          .agg(F.count(F.lit(1)).alias("n")), "coverage-places")
+    parties = materialize(e.select("registrar", "state", "private_agency").distinct(),
+                          "coverage-parties")
+
     spark = e.sparkSession
     columns = spark.createDataFrame(
         [(c, i) for i, c in enumerate(e.columns)], "column_name string, position bigint")
-    gender = gender_rows_by_state(e)
+    registrars = parties.select("registrar").distinct()
+    agency_pairs = parties.select("state", "private_agency").distinct()
+    districts = places.select("state", "district").distinct()
+    g = F.col("gender")
+    gender = places.groupBy("state").agg(
+        F.sum(F.when(g == "M", F.col("n")).otherwise(0)).alias("male"),
+        F.sum(F.when(g == "F", F.col("n")).otherwise(0)).alias("female"))
     gender_long = gender.select("state", F.inline(F.array(
         F.struct(F.lit("M").alias("code"), F.col("male").alias("n")),
         F.struct(F.lit("F").alias("code"), F.col("female").alias("n")))))
     parts = [
         rows(columns, "column", name="column_name", value="position"),
-        rows(registrar_count(e), "registrar_count", value="registrar_count"),
-        rows(registrar_names(e), "registrar", name="registrar"),
-        rows(state_count(e), "state_count", value="state_count"),
-        rows(districts_per_state(e), "districts", state="state", value="district_count"),
-        rows(sub_districts_per_district(e), "sub_districts", state="state",
-             district="district", value="sub_district_count"),
+        rows(registrars.agg(F.count(F.col("registrar")).alias("n")), "registrar_count", value="n"),
+        rows(registrars, "registrar", name="registrar"),
+        rows(places.select("state").distinct().agg(F.count(F.col("state")).alias("n")),
+             "state_count", value="n"),
+        rows(districts.groupBy("state").agg(F.count(F.col("district")).alias("n")),
+             "districts", state="state", value="n"),
+        rows(places.select("state", "district", "sub_district").distinct()
+             .groupBy("state", "district").agg(F.count(F.col("sub_district")).alias("n")),
+             "sub_districts", state="state", district="district", value="n"),
         rows(gender_long, "gender_rows", state="state", name="code", value="n"),
-        rows(agencies_by_state(e), "agency", state="state", name="private_agency"),
-        rows(agency_count_by_state(e), "agencies", state="state", value="private_agencies"),
+        rows(agency_pairs, "agency", state="state", name="private_agency"),
+        rows(agency_pairs.groupBy("state").agg(F.count(F.col("private_agency")).alias("n")),
+             "agencies", state="state", value="n"),
     ]
     out = parts[0]
     for p in parts[1:]:

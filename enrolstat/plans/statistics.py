@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from enrolstat.operators import buckets as B
 from enrolstat.operators.stats import pearson, summary_long, summary_wide
-from enrolstat.plans.coverage import pincode_count
-from enrolstat.plans.totals import DEFAULT_REJECTION_STATES, rejected_in_states
+from enrolstat.plans.totals import DEFAULT_REJECTION_STATES
 
 # The numeric columns of the summary, in the order it reports them.
 SUMMARY_COLUMNS = ["generated", "age", "email_id", "mobile_number", "rejected"]
@@ -49,19 +48,41 @@ def acceptance_by_age_bucket_by_state(e: DataFrame, buckets: int = 10) -> DataFr
 
 def statistics_report(e: DataFrame,
                       states: Sequence[str] = DEFAULT_REJECTION_STATES) -> DataFrame:
-    """All statistics answers as one long table: report, name, statistic, value."""
-    summary = summary_long(e, SUMMARY_COLUMNS).select(
-        F.lit("summary").alias("report"), "name", "statistic", "value")
-    corr = age_mobile_correlation(e).select(
-        F.lit("correlation").alias("report"), F.lit("age,mobile_number").alias("name"),
-        F.lit("pearson").alias("statistic"), F.col("correlation").alias("value"))
-    pins = pincode_count(e).select(
-        F.lit("pincodes").alias("report"), F.lit("pincode").alias("name"),
-        F.lit("distinct").alias("statistic"), F.col("pincode_count").cast("double").alias("value"))
-    rejected = rejected_in_states(e, states).select(
-        F.lit("rejected").alias("report"), F.col("state").alias("name"),
-        F.lit("sum").alias("statistic"), F.col("rejected").cast("double").alias("value"))
-    return summary.unionByName(corr).unionByName(pins).unionByName(rejected)
+    """All statistics answers as one long table: report, name, statistic, value.
+
+    One aggregate pass computes everything: the 25 summary values, the
+    correlation (its filter moved into the aggregate arguments, since the
+    sample covariance and deviations skip rows where an argument is NULL),
+    the distinct postal codes, and the rejections and row counts of each
+    listed state.
+    """
+    from enrolstat.operators.stats import SUMMARY_STATISTICS, _stat
+    wanted = sorted(set(states))
+    keep = (F.col("mobile_number") > 0) & F.col("age").isNotNull()
+    x, y = F.when(keep, F.col("age")), F.when(keep, F.col("mobile_number"))
+    corr = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).cast("double")
+    state = F.col("state")
+    aggs = [_stat(s, c).alias(f"{c}__{s}") for c in SUMMARY_COLUMNS for s in SUMMARY_STATISTICS]
+    aggs += [corr.alias("_corr"),
+             F.count_distinct("pincode").cast("double").alias("_pins")]
+    for i, name in enumerate(wanted):
+        aggs += [F.sum(F.when(state == name, F.col("rejected"))).alias(f"_rej{i}"),
+                 F.count(F.when(state == name, F.lit(1))).alias(f"_rows{i}")]
+    one = e.agg(*aggs)
+
+    def row(report, name, statistic, value, present=F.lit(True)):
+        return F.struct(F.lit(report).alias("report"), F.lit(name).alias("name"),
+                        F.lit(statistic).alias("statistic"),
+                        value.cast("double").alias("value"), present.alias("_present"))
+
+    items = [row("summary", c, s, F.col(f"{c}__{s}"))
+             for c in SUMMARY_COLUMNS for s in SUMMARY_STATISTICS]
+    items.append(row("correlation", "age,mobile_number", "pearson", F.col("_corr")))
+    items.append(row("pincodes", "pincode", "distinct", F.col("_pins")))
+    items += [row("rejected", name, "sum", F.col(f"_rej{i}"), F.col(f"_rows{i}") > 0)
+              for i, name in enumerate(wanted)]
+    return (one.select(F.inline(F.array(*items)))
+               .filter("_present").drop("_present"))
 
 
 # DuckDB SQL over the table `enrolment_counts`, stating what each report returns.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrolstat.operators.ranking import ranked_top_k, top_k, top_k_per_group
+from enrolstat.session import materialize
 
 # States the rejection report lists when the caller names none.
 DEFAULT_REJECTION_STATES = ("Uttar Pradesh", "Maharashtra")
@@ -89,18 +90,27 @@ def top_districts_per_state(e: DataFrame, k: int = 3) -> DataFrame:
 
 
 def totals_report(e: DataFrame, k: int = 3) -> DataFrame:
-    """All totals answers as one long table: report, rank, name, value."""
+    """All totals answers as one long table: report, rank, name, value.
+
+    Sums per (state, agency) come from one scan and are written once to the
+    shared folder when the report is built; state, agency and contact totals
+    are read from them.  The top single rows take a second, top-k scan.
+    """
     def ranked(df: DataFrame, report: str, name: str, value: str, order) -> DataFrame:
         return ranked_top_k(df, order, k).select(
             F.lit(report).alias("report"), F.col("rank"),
             F.col(name).cast("string").alias("name"), F.col(value).cast("bigint").alias("value"))
 
-    per_agency = e.groupBy("private_agency").agg(F.sum("generated").alias("generated"))
-    rows = e.select("district", _enrolments().alias("enrolments"))
-    contact = contact_totals(e).select(F.inline(F.array(
+    pairs = materialize(
+        e.groupBy("state", "private_agency")
+         .agg(F.sum("generated").alias("generated"), F.sum("email_id").alias("email_id"),
+              F.sum("mobile_number").alias("mobile_number")), "totals-pairs")
+    states = pairs.groupBy("state").agg(F.sum("generated").alias("generated"))
+    per_agency = pairs.groupBy("private_agency").agg(F.sum("generated").alias("generated"))
+    contact = contact_totals(pairs).select(F.inline(F.array(
         F.struct(F.lit("email_id").alias("name"), F.col("email_id").alias("value")),
         F.struct(F.lit("mobile_number").alias("name"), F.col("mobile_number").alias("value")))))
-    states = generated_by_state(e)
+    rows = e.select("district", _enrolments().alias("enrolments"))
     return (
         ranked(states, "top_states", "state", "generated", [F.desc("generated"), F.asc("state")])
         .unionByName(ranked(per_agency, "top_agencies", "private_agency", "generated",

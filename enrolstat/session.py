@@ -59,3 +59,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for databases and tables."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under a new shared folder and read it back.
+
+    Used for small intermediate tables that several answers, or several
+    rounds of an iterative job, read: the result is computed once, its
+    lineage ends at the written files, and a lost executor re-reads them
+    instead of recomputing the input.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

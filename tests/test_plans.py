@@ -61,9 +61,11 @@ def test_directory_join_does_not_shuffle_enrolments(spark, root):
     assert "BroadcastHashJoin" in df._jdf.queryExecution().sparkPlan().toString()
 
 
-def test_building_a_report_runs_no_job(spark, e):
+def test_building_a_single_report_runs_no_job(spark, e):
     tracker = spark.sparkContext.statusTracker()
     before = set(tracker.getJobIdsForGroup(None))
-    for report in [gender.gender_report, totals.totals_report, statistics.statistics_report]:
+    for report in [gender.top_districts_by_female_rejection, totals.top_agencies_per_state,
+                   statistics.statistics_report, activity.geo_rollup_totals,
+                   statistics.acceptance_by_age_bucket]:
         report(e)
     assert set(tracker.getJobIdsForGroup(None)) == before
