@@ -263,7 +263,16 @@ def ingest_lines_strict(spark, data_dir):
 
 
 def ingest_lines_quarantine(spark, data_dir):
-    return feed_parse.valid_rows(_lines(spark, data_dir))
+    """Parse the feed once into valid rows and a quarantine of invalid lines,
+    both written under a new shared folder; print the line counts and return
+    the valid rows read back."""
+    from enrolstat.session import new_work_dir
+    out = new_work_dir(spark, "ingest")
+    feed_parse.write_parsed_lines(_lines(spark, data_dir), out)
+    counts = feed_parse.read_outcome_counts(spark, out).first()
+    print(f"feed lines: valid={counts['valid']} invalid={counts['invalid']} "
+          f"blank={counts['blank']}; quarantine at {out}/outcome=invalid")
+    return feed_parse.read_valid(spark, out)
 
 
 def feed_manifest_reconciliation(spark, data_dir):
@@ -293,16 +302,6 @@ def _work(spark, purpose):
     return new_work_dir(spark, purpose)
 
 
-def ingest_lines_quarantine_tables(spark, data_dir):
-    """Parse the feed once into valid rows, quarantine and blank lines."""
-    out = _work(spark, "ingest")
-    feed_parse.write_parsed_lines(_lines(spark, data_dir), out)
-    counts = feed_parse.read_outcome_counts(spark, out).first()
-    print(f"feed lines: valid={counts['valid']} invalid={counts['invalid']} "
-          f"blank={counts['blank']}")
-    return feed_parse.read_valid(spark, out)
-
-
 def external_table_load(spark, data_dir):
     from enrolstat.session import unique_name
     from enrolstat.sources import catalog
