@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tests.oracle import assert_same, duck
+from tests.duckdb_check import assert_same, duck
 from tests.registry import CHECKED
 
 DATASETS = ["sf0.01", "odd"]
