@@ -179,3 +179,42 @@ def read_outcome_counts(spark, path: str) -> DataFrame:
     return df.agg(count_if(o == OUTCOME_VALID).alias("valid"),
                   count_if(o == OUTCOME_INVALID).alias("invalid"),
                   count_if(o == OUTCOME_BLANK).alias("blank"))
+
+
+def read_text_lines(spark, path: str) -> DataFrame:
+    """Lines of delimited text files as (file_name, line_no, line, received_at).
+
+    The line number is not known to a split text scan, so it is NULL and
+    copies of a line stay separate rows; file loads keep repeated rows.
+    """
+    raw = spark.read.text(path)
+    return raw.select(F.col("_metadata.file_path").alias("file_name"),
+                      F.lit(None).cast("bigint").alias("line_no"),
+                      F.col("value").alias("line"),
+                      F.lit(None).cast("timestamp").alias("received_at"))
+
+
+def ingest_csv(spark, path: str, strict: bool = True) -> DataFrame:
+    """Typed enrolment rows from headerless comma-separated files at ``path``.
+
+    The line rules are those of delivered lines; repeated rows are kept.  In
+    strict mode any malformed non-blank line fails the job, whichever columns
+    the caller later selects; otherwise malformed lines are left out (see
+    ``quarantined_csv_lines``).
+    """
+    p = parse_lines(read_text_lines(spark, path), dedupe=False).filter(~F.col("blank"))
+    if strict:
+        check = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed line in "), F.col("file_name"),
+                                   F.lit(" ("), F.col("reason"), F.lit("): "), F.col("line"))))
+        p = p.filter(check)
+    else:
+        p = p.filter(F.col("reason").isNull())
+    return p.select(*[name for name, _ in ENROLMENT_FIELDS])
+
+
+def quarantined_csv_lines(spark, path: str) -> DataFrame:
+    """file_name, line and reason of every malformed line at ``path``."""
+    p = parse_lines(read_text_lines(spark, path), dedupe=False)
+    return (p.filter(~F.col("blank") & F.col("reason").isNotNull())
+             .select("file_name", "line", "reason"))
