@@ -56,16 +56,18 @@ def acceptance_from_ages(per_age: DataFrame, buckets: int = 10,
     """acceptance_by_bucket over a table already reduced by ages_of."""
     if buckets < 1:
         raise ValueError("buckets must be at least 1")
-    bounds = _bounds_of(per_age, buckets)
-    # One row by construction, so the broadcast has a fixed size.
-    placed = per_age.crossJoin(F.broadcast(bounds))
-    idx = F.when(F.col("width") == 0, F.lit(1)).otherwise(
-        F.greatest(F.lit(1), F.ceil((F.col("age") - F.col("lo")) / F.col("width"))))
-    placed = placed.withColumn("bucket", idx.cast("bigint"))
-    agg = (placed.groupBy(*group, "bucket", "lo", "width")
+    # The bounds are scalar subqueries: computed once over the small table and
+    # used as values, with no join.
+    lo = per_age.agg(F.min("age")).scalar()
+    width = per_age.agg(
+        F.ceil((F.max("age") - F.min("age")) / F.lit(buckets)).cast("bigint")).scalar()
+    idx = F.when(width == 0, F.lit(1)).otherwise(
+        F.greatest(F.lit(1), F.ceil((F.col("age") - lo) / width)))
+    placed = per_age.withColumn("bucket", idx.cast("bigint"))
+    agg = (placed.groupBy(*group, "bucket")
                  .agg(F.sum("g").alias("g"), F.sum("r").alias("r")))
-    low = F.col("lo") + (F.col("bucket") - 1) * F.col("width")
-    high = F.col("lo") + F.col("bucket") * F.col("width")
+    low = lo + (F.col("bucket") - 1) * width
+    high = lo + F.col("bucket") * width
     return agg.select(
         *group,
         "bucket",

@@ -49,8 +49,6 @@ def approx_age_quantiles_by_state(e: DataFrame,
 def approx_heavy_agencies(e: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Agencies whose generated cards reach ``share`` of all cards."""
     per_agency = e.groupBy("private_agency").agg(F.sum("generated").alias("g"))
-    total = per_agency.agg(F.sum("g").alias("total"))
-    # One row by construction.
-    j = per_agency.crossJoin(F.broadcast(total))
-    return (j.filter(F.col("g") >= F.lit(share) * F.col("total"))
-             .select("private_agency", F.col("g").cast("double").alias("est_generated")))
+    total = per_agency.agg(F.sum("g")).scalar()
+    return (per_agency.filter(F.col("g") >= F.lit(share) * total)
+                      .select("private_agency", F.col("g").cast("double").alias("est_generated")))
