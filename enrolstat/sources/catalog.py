@@ -47,9 +47,18 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}{where}")
 
 
-def load_external_table(spark: SparkSession, rows: DataFrame, database: str, table: str,
+def _rows(spark: SparkSession, rows: DataFrame | str) -> DataFrame:
+    """Typed rows, or the strict load of the delimited files at a path."""
+    if isinstance(rows, str):
+        from enrolstat.sources.feed import ingest_csv
+        return ingest_csv(spark, rows)
+    return rows
+
+
+def load_external_table(spark: SparkSession, rows: DataFrame | str, database: str, table: str,
                         location: str) -> DataFrame:
-    """Replace the contents of a comma-delimited external table with ``rows``.
+    """Replace the contents of a comma-delimited external table with ``rows``
+    (typed rows, or a path of delimited enrolment files, loaded strictly).
 
     The table is created at ``location`` if absent.  Text is quoted only when
     needed and surrounding spaces are kept, so empty text is written as
@@ -63,18 +72,19 @@ def load_external_table(spark: SparkSession, rows: DataFrame, database: str, tab
         f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
         f"COMMENT 'Enrolment rows parsed from delivered feed lines' "
         f"LOCATION {_literal(location)}")
-    rows.select(*ENROLMENT_COLUMNS).write.insertInto(name, overwrite=True)
+    _rows(spark, rows).select(*ENROLMENT_COLUMNS).write.insertInto(name, overwrite=True)
     return spark.table(name).select(*ENROLMENT_COLUMNS)
 
 
-def load_managed_table(spark: SparkSession, rows: DataFrame, database: str, table: str,
+def load_managed_table(spark: SparkSession, rows: DataFrame | str, database: str, table: str,
                        database_location: str | None = None, reset: bool = False) -> DataFrame:
-    """Replace the contents of a catalog-owned Parquet table with ``rows``."""
+    """Replace the contents of a catalog-owned Parquet table with ``rows``
+    (typed rows, or a path of delimited enrolment files, loaded strictly)."""
     create_database(spark, database, database_location, reset)
     name = f"{_ident(database)}.{_ident(table)}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_columns_ddl()}) USING parquet "
               f"COMMENT 'Enrolment rows parsed from delivered feed lines'")
-    rows.select(*ENROLMENT_COLUMNS).write.insertInto(name, overwrite=True)
+    _rows(spark, rows).select(*ENROLMENT_COLUMNS).write.insertInto(name, overwrite=True)
     return spark.table(name).select(*ENROLMENT_COLUMNS)
 
 
@@ -113,6 +123,9 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     return spark.table(table).select(*ENROLMENT_COLUMNS)
 
 
-def preview(df: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """Any n rows, as a quick look at a loaded table."""
+def preview(df: DataFrame, n: int = PREVIEW_ROWS, order_by=None) -> DataFrame:
+    """n rows as a quick look at a loaded table: any n, or the first n under
+    ``order_by`` (column names or expressions), planned as a bounded top-n."""
+    if order_by:
+        df = df.orderBy(*order_by)
     return df.limit(n)

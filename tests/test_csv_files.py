@@ -44,3 +44,15 @@ def test_lenient_load_sets_bad_lines_aside(spark, scratch_dir):
     assert P.ingest_csv(spark, f"{scratch_dir}/in", strict=False).count() == 12
     reasons = sorted(r.reason for r in P.quarantined_csv_lines(spark, f"{scratch_dir}/in").collect())
     assert reasons == ["bad_date", "too_few_fields"]
+
+
+def test_tables_load_straight_from_files(spark, scratch_dir):
+    import uuid
+    from enrolstat.sources import catalog
+    _write(f"{scratch_dir}/in", "part-1.csv", EDGE_LINES)
+    db = f"files_{uuid.uuid4().hex[:8]}"
+    ext = catalog.load_external_table(spark, f"{scratch_dir}/in", db, "ext", f"{scratch_dir}/ext")
+    managed = catalog.load_managed_table(spark, f"{scratch_dir}/in", db, "managed")
+    assert _sorted(ext) == _sorted(managed) == _sorted(edge_table(spark))
+    first = catalog.preview(managed, 2, order_by=["age"]).collect()
+    assert [r.age for r in first] == [0, 10]
