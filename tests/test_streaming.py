@@ -116,3 +116,20 @@ def test_aggregating_streams_match_batch(spark, odd_lines, scratch_dir):
         F.count(F.when(~on_time, 1)).alias("late_lines"))
     assert _key_rows(daily) == _key_rows(want_daily)
     assert daily.filter("late_lines > 0").count() > 0
+
+
+def test_running_totals_resume_from_saved_state(spark, odd_lines, scratch_dir):
+    from pyspark.sql import functions as F
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    staged = _land(spark, odd_lines, landing, 4)
+    _publish(staged[:2], landing)
+    S.run_until_caught_up(S.start_state_totals(S.read_line_stream(spark, landing, 1), out, ckpt))
+    partial = S.state_totals(spark, out).agg(F.sum("lines")).first()[0]
+    _publish(staged[2:], landing)
+    S.run_until_caught_up(S.start_state_totals(S.read_line_stream(spark, landing, 1), out, ckpt))
+    valid = P.valid_rows(odd_lines)
+    want = valid.groupBy("state").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("generated").alias("generated"),
+        F.sum("rejected").alias("rejected"))
+    assert 0 < partial < valid.count()
+    assert _key_rows(S.state_totals(spark, out)) == _key_rows(want)
