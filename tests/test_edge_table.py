@@ -102,3 +102,29 @@ def test_age_buckets_closed_on_the_right(e):
         ("0_10", 55.555556), ("10_20", 71.428571), ("20_30", 33.333333), ("30_40", 100.0),
         ("40_50", 100.0), ("60_70", 85.714286), ("70_80", None), ("80_90", 66.666667),
         ("90_100", 100.0)]
+
+
+def test_gender_report_equals_its_parts(e):
+    got = {(r.report, r.rank): (r.name, r.value) for r in gender.gender_report(e).collect()}
+
+    def ranked(df, name, value):
+        return {i + 1: (r[name], r[value]) for i, r in enumerate(df.collect())}
+
+    parts = {
+        "male_states": ranked(gender.top_states_by_male_share(e), "state", "male_pct"),
+        "female_states": ranked(gender.top_states_by_female_share(e), "state", "female_pct"),
+        "female_rejection": ranked(gender.top_districts_by_female_rejection(e),
+                                   "district", "female_rejected_pct"),
+        "male_rejection": ranked(gender.top_districts_by_male_rejection(e),
+                                 "district", "male_rejected_pct"),
+    }
+    from enrolstat.operators.buckets import acceptance_by_bucket
+    parts["age"] = {r.bucket: (r.age_group, r.percentage_summary)
+                    for r in acceptance_by_bucket(e).collect()}
+    want = {(report, rank): v for report, rows_ in parts.items() for rank, v in rows_.items()}
+    assert got.keys() == want.keys()
+    for key, (name, value) in want.items():
+        assert got[key][0] == name
+        assert (got[key][1] is None and value is None) or abs(got[key][1] - value) < 1e-9
+    # Bucket 6 (50_60) is empty, so the age ranks skip it.
+    assert ("age", 6) not in got and got[("age", 7)][0] == "60_70"
