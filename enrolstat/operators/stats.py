@@ -22,23 +22,18 @@ def _stat(name: str, c: str):
     }[name].cast("double")
 
 
-def summary_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per (column, statistic): name, statistic, value (double).
+def summary_aggregates(columns: Sequence[str]) -> list:
+    """Aggregate expressions for every (column, statistic), aliased
+    ``<column>__<statistic>``, to place in one ``agg`` call.
 
     stddev is the sample deviation (n - 1), NULL for fewer than two values.
     """
-    aggs = [_stat(s, c).alias(f"{c}__{s}") for c in columns for s in SUMMARY_STATISTICS]
-    one = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("name"), F.lit(s).alias("statistic"),
-                     F.col(f"{c}__{s}").alias("value"))
-            for c in columns for s in SUMMARY_STATISTICS]
-    return one.select(F.inline(F.array(*rows)))
+    return [_stat(s, c).alias(f"{c}__{s}") for c in columns for s in SUMMARY_STATISTICS]
 
 
 def summary_wide(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Five rows (count, mean, stddev, min, max), one double column each."""
-    aggs = [_stat(s, c).alias(f"{c}__{s}") for c in columns for s in SUMMARY_STATISTICS]
-    one = df.agg(*aggs)
+    one = df.agg(*summary_aggregates(columns))
     rows = [F.struct(F.lit(s).alias("summary"),
                      *[F.col(f"{c}__{s}").alias(c) for c in columns])
             for s in SUMMARY_STATISTICS]

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrolstat.operators import buckets as B
-from enrolstat.operators.stats import pearson, summary_long, summary_wide
+from enrolstat.operators.stats import (SUMMARY_STATISTICS, pearson, summary_aggregates,
+                                       summary_wide)
 from enrolstat.plans.totals import DEFAULT_REJECTION_STATES
 
 # The numeric columns of the summary, in the order it reports them.
@@ -56,13 +57,12 @@ def statistics_report(e: DataFrame,
     the distinct postal codes, and the rejections and row counts of each
     listed state.
     """
-    from enrolstat.operators.stats import SUMMARY_STATISTICS, _stat
     wanted = sorted(set(states))
     keep = (F.col("mobile_number") > 0) & F.col("age").isNotNull()
     x, y = F.when(keep, F.col("age")), F.when(keep, F.col("mobile_number"))
     corr = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).cast("double")
     state = F.col("state")
-    aggs = [_stat(s, c).alias(f"{c}__{s}") for c in SUMMARY_COLUMNS for s in SUMMARY_STATISTICS]
+    aggs = summary_aggregates(SUMMARY_COLUMNS)
     aggs += [corr.alias("_corr"),
              F.count_distinct("pincode").cast("double").alias("_pins")]
     for i, name in enumerate(wanted):
