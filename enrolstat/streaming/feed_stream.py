@@ -80,8 +80,9 @@ def distinct_line_stream(lines: DataFrame, window: str = DEDUPE_WINDOW) -> DataF
 
 
 def _attempt() -> str:
-    """A name that sorts after every earlier attempt of the same batch."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    """A name that sorts after every earlier attempt of the same batch; the
+    leading letter keeps partition discovery reading it as text."""
+    return f"t{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def _attempt_dir(out_dir: str, batch_id: int) -> str:
