@@ -78,7 +78,8 @@ def enrolments_with_directory_places(e: DataFrame, directory: DataFrame) -> Data
     The directory has one row per code and a fixed size, so it is broadcast
     after a size check and the enrolment table is never shuffled.
     """
-    places = broadcast_if_small(_directory_places(directory))
+    # An empty code names no place, whatever the directory holds.
+    places = broadcast_if_small(_directory_places(directory).filter(F.col("pincode") != ""))
     return e.join(places, "pincode", "left").select(
         *ENROLMENT_COLUMNS, "dir_state", "dir_district", "dir_sub_district")
 
@@ -103,7 +104,7 @@ def place_name_components(e: DataFrame, directory: DataFrame) -> DataFrame:
     node of its group (state, then district, by code point).
     """
     nodes = e.select("state", "district").distinct()
-    known = broadcast_if_small(directory.select("pincode"))
+    known = broadcast_if_small(directory.select("pincode").filter(F.col("pincode") != ""))
     members = (e.select("pincode", "state", "district").distinct()
                 .join(known, "pincode", "left_semi"))
     labels = connected_components(nodes, members, ["state", "district"], "pincode")
@@ -152,7 +153,7 @@ ENROLMENTS_WITH_DIRECTORY_PLACES_SQL = """
 SELECT e.reg_date, e.registrar, e.private_agency, e.state, e.district, e.sub_district,
        e.pincode, e.gender, e.age, e.generated, e.rejected, e.mobile_number, e.email_id,
        d.state AS dir_state, d.district AS dir_district, d.sub_district AS dir_sub_district
-FROM enrolment_counts e LEFT JOIN pincode_directory d ON e.pincode = d.pincode
+FROM enrolment_counts e LEFT JOIN pincode_directory d ON e.pincode = d.pincode AND e.pincode <> ''
 """
 
 PINCODE_DIRECTORY_CHECK_SQL = """
