@@ -69,3 +69,8 @@ def test_building_a_single_report_runs_no_job(spark, e):
                    statistics.acceptance_by_age_bucket]:
         report(e)
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_per_group_top_k_is_limited_before_the_shuffle(e):
+    plan = plan_of(totals.top_agencies_per_state(e))
+    assert "WindowGroupLimit" in plan
