@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrolstat.plans import activity, coverage, feed, gender, quality, statistics, totals
+from enrolstat.plans import (activity, approximate, coverage, feed, gender, models, quality,
+                             statistics, totals)
+from enrolstat.session import new_work_dir, unique_name
+from enrolstat.sources import catalog, tables
 from enrolstat.sources import feed as feed_parse
-from enrolstat.sources import tables
+from enrolstat.sources.tables import table_path
+from enrolstat.streaming import feed_stream as S
 
 
 def _e(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +270,6 @@ def ingest_lines_quarantine(spark, data_dir):
     """Parse the feed once into valid rows and a quarantine of invalid lines,
     both written under a new shared folder; print the line counts and return
     the valid rows read back."""
-    from enrolstat.session import new_work_dir
     out = new_work_dir(spark, "ingest")
     feed_parse.write_parsed_lines(_lines(spark, data_dir), out)
     counts = feed_parse.read_outcome_counts(spark, out).first()
@@ -297,15 +300,8 @@ def feed_vs_table_by_day(spark, data_dir):
 
 
 # Loads into catalog tables and day-partitioned tables
-def _work(spark, purpose):
-    from enrolstat.session import new_work_dir
-    return new_work_dir(spark, purpose)
-
-
 def external_table_load(spark, data_dir):
-    from enrolstat.session import unique_name
-    from enrolstat.sources import catalog
-    folder = _work(spark, "external-table")
+    folder = new_work_dir(spark, "external-table")
     table = catalog.load_external_table(
         spark, feed_parse.valid_rows(_lines(spark, data_dir)),
         unique_name("enrolment"), "enrolment_rows", folder)
@@ -314,9 +310,7 @@ def external_table_load(spark, data_dir):
 
 
 def managed_table_load(spark, data_dir):
-    from enrolstat.session import unique_name
-    from enrolstat.sources import catalog
-    folder = _work(spark, "managed-db")
+    folder = new_work_dir(spark, "managed-db")
     table = catalog.load_managed_table(
         spark, feed_parse.valid_rows(_lines(spark, data_dir)),
         unique_name("enrolment"), "enrolment_rows", folder, reset=True)
@@ -326,11 +320,9 @@ def managed_table_load(spark, data_dir):
 
 def overwrite_days_from_feed(spark, data_dir):
     """Load the table partitioned by day, then replace the days the feed covers."""
-    from enrolstat.session import unique_name
-    from enrolstat.sources import catalog
     name = catalog.create_day_partitioned_table(
         spark, _e(spark, data_dir), unique_name("enrolment"), "enrolment_by_day",
-        _work(spark, "enrolment-by-day"))
+        new_work_dir(spark, "enrolment-by-day"))
     feed_rows = feed.latest_resend_wins(_lines(spark, data_dir))
     return catalog.replace_days(spark, name, feed_rows)
 
@@ -338,13 +330,11 @@ def overwrite_days_from_feed(spark, data_dir):
 # Streaming jobs: each reads the feed table as a stream, runs until it has
 # caught up, and returns the result read back from its output.
 def _stream_paths(spark, purpose):
-    root = _work(spark, purpose)
+    root = new_work_dir(spark, purpose)
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def stream_feed_ingest(spark, data_dir):
-    from enrolstat.sources.tables import table_path
-    from enrolstat.streaming import feed_stream as S
     out, ckpt = _stream_paths(spark, "stream-ingest")
     lines = S.read_line_stream(
         spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
@@ -354,8 +344,6 @@ def stream_feed_ingest(spark, data_dir):
 
 def incremental_feed_load(spark, data_dir):
     """The enrolment table plus every newly delivered file, each loaded once."""
-    from enrolstat.sources.tables import table_path
-    from enrolstat.streaming import feed_stream as S
     out, ckpt = _stream_paths(spark, "incremental-load")
     lines = S.read_line_stream(
         spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
@@ -364,8 +352,6 @@ def incremental_feed_load(spark, data_dir):
 
 
 def stream_state_running_totals(spark, data_dir):
-    from enrolstat.sources.tables import table_path
-    from enrolstat.streaming import feed_stream as S
     out, ckpt = _stream_paths(spark, "state-totals")
     lines = S.read_line_stream(
         spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
@@ -374,8 +360,6 @@ def stream_state_running_totals(spark, data_dir):
 
 
 def stream_daily_totals_late_cutoff(spark, data_dir):
-    from enrolstat.sources.tables import table_path
-    from enrolstat.streaming import feed_stream as S
     out, ckpt = _stream_paths(spark, "daily-cutoff")
     lines = S.read_line_stream(
         spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
@@ -384,8 +368,6 @@ def stream_daily_totals_late_cutoff(spark, data_dir):
 
 
 def stream_hourly_arrivals(spark, data_dir):
-    from enrolstat.sources.tables import table_path
-    from enrolstat.streaming import feed_stream as S
     out, ckpt = _stream_paths(spark, "hourly-arrivals")
     lines = S.read_line_stream(
         spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
@@ -394,9 +376,7 @@ def stream_hourly_arrivals(spark, data_dir):
 
 
 def stream_overdue_files(spark, data_dir):
-    from enrolstat.sources.tables import table_path
-    from enrolstat.streaming import feed_stream as S
-    root = _work(spark, "overdue-files")
+    root = new_work_dir(spark, "overdue-files")
     lines = S.read_line_stream(
         spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
     manifest = S.read_manifest_stream(
@@ -410,33 +390,27 @@ def stream_overdue_files(spark, data_dir):
 
 # Approximate reports
 def approx_pincode_count(spark, data_dir):
-    from enrolstat.plans import approximate
     return approximate.approx_pincode_count(_e(spark, data_dir))
 
 
 def approx_districts_per_state(spark, data_dir):
-    from enrolstat.plans import approximate
     return approximate.approx_districts_per_state(_e(spark, data_dir))
 
 
 def approx_age_quantiles_by_state(spark, data_dir):
-    from enrolstat.plans import approximate
     return approximate.approx_age_quantiles_by_state(_e(spark, data_dir))
 
 
 def approx_heavy_agencies(spark, data_dir):
-    from enrolstat.plans import approximate
     return approximate.approx_heavy_agencies(_e(spark, data_dir))
 
 
 # Learning jobs
 def acceptance_rate_model(spark, data_dir):
-    from enrolstat.plans import models
     return models.acceptance_rate_model(_e(spark, data_dir))
 
 
 def district_profile_clusters(spark, data_dir):
-    from enrolstat.plans import models
     return models.district_profile_clusters(_e(spark, data_dir))
 
 
