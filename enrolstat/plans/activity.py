@@ -186,3 +186,32 @@ SELECT state, district, (g + r)::BIGINT AS applications, r::BIGINT AS rejected,
          AS state_rejection_share
 FROM d
 """
+
+
+def registrar_monthly_trend(e: DataFrame) -> DataFrame:
+    """Per registrar and calendar month with rows: generated, rejected, and
+    the change in generated from the registrar's previous calendar month
+    (NULL when that month has no rows).
+
+    The window runs over one row per registrar and month.
+    """
+    m = (e.groupBy("registrar", F.trunc("reg_date", "month").alias("month"))
+          .agg(F.sum("generated").alias("generated"), F.sum("rejected").alias("rejected")))
+    w = Window.partitionBy("registrar").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_generated = F.lag("generated").over(w)
+    follows = F.add_months(prev_month, 1) == F.col("month")
+    return m.select("registrar", "month", "generated", "rejected",
+                    F.when(follows, F.col("generated") - prev_generated)
+                     .alias("generated_change"))
+
+
+REGISTRAR_MONTHLY_TREND_SQL = """
+WITH m AS (SELECT registrar, date_trunc('month', reg_date)::DATE AS month,
+                  sum(generated)::BIGINT AS generated, sum(rejected)::BIGINT AS rejected
+           FROM enrolment_counts GROUP BY 1, 2)
+SELECT a.registrar, a.month, a.generated, a.rejected,
+       (a.generated - b.generated)::BIGINT AS generated_change
+FROM m a LEFT JOIN m b
+  ON a.registrar = b.registrar AND b.month = (a.month - INTERVAL 1 MONTH)::DATE
+"""

@@ -239,3 +239,47 @@ def agency_feed_latency(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("hours", LATENCY_QUANTILES, accuracy).alias("q"))
     return q.select("agency_code", "files", F.col("q")[0].alias("median_hours"),
                     F.col("q")[1].alias("p95_hours"))
+
+
+def feed_correction_report(lines: DataFrame) -> DataFrame:
+    """What each resent file changed: per original file with a resent version
+    that arrived, and per state in either version, the valid rows, generated
+    and rejected of the original and of the resent file.
+
+    Both versions are reduced to (file, state) sums before they meet, so the
+    join carries one row per file and state.
+    """
+    rows = valid_rows(lines)
+    resent = (rows.filter(F.col("file_name").endswith(RESENT_SUFFIX))
+                  .withColumn("file_name",
+                              F.regexp_replace("file_name", r"_resent\.csv$", ".csv")))
+    def sums(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("file_name", "state").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_lines"),
+            F.sum("generated").alias(f"{prefix}_generated"),
+            F.sum("rejected").alias(f"{prefix}_rejected"))
+    new = sums(resent, "resent")
+    old = sums(rows.join(resent_originals(lines), "file_name", "left_semi"), "original")
+    j = old.join(new, ["file_name", "state"], "full")
+    zero = F.lit(0).cast("bigint")
+    cols = ["original_lines", "resent_lines", "original_generated", "resent_generated",
+            "original_rejected", "resent_rejected"]
+    return j.select("file_name", "state", *[F.coalesce(F.col(c), zero).alias(c) for c in cols])
+
+
+FEED_CORRECTION_REPORT_SQL = _PARSED_CTE + r"""
+, resent AS (SELECT regexp_replace(file_name, '_resent\.csv$', '.csv') AS file_name, state,
+                    generated, rejected
+             FROM v WHERE file_name LIKE '%\_resent.csv' ESCAPE '\'),
+originals AS (SELECT DISTINCT regexp_replace(file_name, '_resent\.csv$', '.csv') AS file_name
+              FROM enrolment_feed_lines WHERE file_name LIKE '%\_resent.csv' ESCAPE '\'),
+old AS (SELECT file_name, state, count(*) AS n, sum(generated) AS g, sum(rejected) AS r
+        FROM v WHERE file_name IN (SELECT file_name FROM originals) GROUP BY 1, 2),
+new AS (SELECT file_name, state, count(*) AS n, sum(generated) AS g, sum(rejected) AS r
+        FROM resent GROUP BY 1, 2)
+SELECT coalesce(old.file_name, new.file_name) AS file_name, coalesce(old.state, new.state) AS state,
+       coalesce(old.n, 0)::BIGINT AS original_lines, coalesce(new.n, 0)::BIGINT AS resent_lines,
+       coalesce(old.g, 0)::BIGINT AS original_generated, coalesce(new.g, 0)::BIGINT AS resent_generated,
+       coalesce(old.r, 0)::BIGINT AS original_rejected, coalesce(new.r, 0)::BIGINT AS resent_rejected
+FROM old FULL JOIN new ON old.file_name = new.file_name AND old.state = new.state
+"""

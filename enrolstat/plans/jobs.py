@@ -421,3 +421,11 @@ def agency_feed_latency(spark, data_dir):
 
 def district_rejection_share(spark, data_dir):
     return activity.district_rejection_share(_e(spark, data_dir))
+
+
+def registrar_monthly_trend(spark, data_dir):
+    return activity.registrar_monthly_trend(_e(spark, data_dir))
+
+
+def feed_correction_report(spark, data_dir):
+    return feed.feed_correction_report(_lines(spark, data_dir))

@@ -69,6 +69,9 @@ CHECKED = {
     "agency_day_anomalies": (jobs.agency_day_anomalies, activity.AGENCY_DAY_ANOMALIES_SQL, False),
     "district_rejection_share": (jobs.district_rejection_share,
                                  activity.DISTRICT_REJECTION_SHARE_SQL, False),
+    "registrar_monthly_trend": (jobs.registrar_monthly_trend,
+                                activity.REGISTRAR_MONTHLY_TREND_SQL, False),
+    "feed_correction_report": (jobs.feed_correction_report, feed.FEED_CORRECTION_REPORT_SQL, False),
     "dedupe_enrolment_rows": (jobs.dedupe_enrolment_rows, quality.DEDUPE_ENROLMENT_ROWS_SQL, False),
     "repeated_row_report": (jobs.repeated_row_report, quality.REPEATED_ROW_REPORT_SQL, False),
     "namesake_districts": (jobs.namesake_districts, quality.NAMESAKE_DISTRICTS_SQL, False),

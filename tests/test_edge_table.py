@@ -128,3 +128,15 @@ def test_gender_report_equals_its_parts(e):
         assert (got[key][1] is None and value is None) or abs(got[key][1] - value) < 1e-9
     # Bucket 6 (50_60) is empty, so the age ranks skip it.
     assert ("age", 6) not in got and got[("age", 7)][0] == "60_70"
+
+
+def test_monthly_trend_needs_the_previous_calendar_month(spark):
+    import datetime as dt
+    from enrolstat.plans import activity
+    from tests.edge import EDGE_LINES
+    lines = [EDGE_LINES[0], EDGE_LINES[0].replace("20200101", "20200215"),
+             EDGE_LINES[0].replace("20200101", "20200410")]
+    got = [(r.month, r.generated, r.generated_change)
+           for r in activity.registrar_monthly_trend(edge_table(spark, lines)).orderBy("month").collect()]
+    assert got == [(dt.date(2020, 1, 1), 4, None), (dt.date(2020, 2, 1), 4, 0),
+                   (dt.date(2020, 4, 1), 4, None)]
