@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from enrolstat.functions import count_if, utc_day
 from enrolstat.schema import ENROLMENT_COLUMNS
-from enrolstat.sources.feed import parse_lines, valid_rows
+from enrolstat.sources.feed import line_outcomes, valid_rows
 
 FEED_DAY_PATTERN = r"^enrol-feed/([0-9]{8})/"
 RESENT_SUFFIX = "_resent.csv"
@@ -34,7 +34,7 @@ def file_day(file_name: F.Column) -> F.Column:
 def feed_manifest_reconciliation(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each announced or delivered file: declared, received and valid lines
     and a status of missing, unannounced, short, over or ok."""
-    per_file = (parse_lines(lines).groupBy("file_name")
+    per_file = (line_outcomes(lines).groupBy("file_name")
                 .agg(count_if(~F.col("blank")).alias("received_lines"),
                      count_if(_valid()).alias("valid_lines"),
                      F.lit(True).alias("_arrived")))
@@ -52,7 +52,7 @@ def feed_manifest_reconciliation(lines: DataFrame, manifest: DataFrame) -> DataF
 
 def feed_quality_by_day(lines: DataFrame) -> DataFrame:
     """Files, lines, blank, valid and invalid lines by UTC day of arrival."""
-    p = parse_lines(lines).withColumn("day", utc_day("received_at"))
+    p = line_outcomes(lines).withColumn("day", utc_day("received_at"))
     per_file = p.groupBy("day", "file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         count_if(F.col("blank")).alias("blank"),

@@ -91,6 +91,15 @@ def parse_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
                           *[typed(name, dtype) for name, dtype in ENROLMENT_FIELDS])
 
 
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """One row per delivered line: file_name, line_no, received_at, blank and
+    reason.  Lines are parsed before the shuffle and only these columns are
+    de-duplicated, so the raw text never crosses the network; copies parse
+    alike, so keeping one per key is exact."""
+    p = parse_lines(lines, dedupe=False)
+    return p.select(*LINE_KEY, "received_at", "blank", "reason").distinct()
+
+
 def valid_rows(lines: DataFrame) -> DataFrame:
     """file_name, line_no and the 13 typed fields of every valid line."""
     p = parse_lines(lines)
