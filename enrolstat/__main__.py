@@ -17,8 +17,10 @@ from enrolstat.plans import jobs
 
 
 def _reports() -> dict:
+    """Jobs that need nothing but the data folder."""
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-            if fn.__module__ == jobs.__name__ and not name.startswith("_")}
+            if fn.__module__ == jobs.__name__ and not name.startswith("_")
+            and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]}
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -318,13 +318,12 @@ def managed_table_load(spark, data_dir):
     return table
 
 
-def overwrite_days_from_feed(spark, data_dir):
-    """Load the table partitioned by day, then replace the days the feed covers."""
-    name = catalog.create_day_partitioned_table(
-        spark, _e(spark, data_dir), unique_name("enrolment"), "enrolment_by_day",
-        new_work_dir(spark, "enrolment-by-day"))
+def overwrite_days_from_feed(spark, data_dir, table):
+    """Replace, in the day-partitioned enrolment ``table``, every day the feed
+    delivers with the feed's rows (resent files replacing originals); other
+    days stay as they are.  Running it again gives the same table."""
     feed_rows = feed.latest_resend_wins(_lines(spark, data_dir))
-    return catalog.replace_days(spark, name, feed_rows)
+    return catalog.replace_days(spark, table, feed_rows)
 
 
 # Streaming jobs: each reads the feed table as a stream, runs until it has

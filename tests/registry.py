@@ -90,7 +90,6 @@ CHECKED = {
     "feed_vs_table_by_day": (jobs.feed_vs_table_by_day, feed.FEED_VS_TABLE_BY_DAY_SQL, False),
     "external_table_load": (jobs.external_table_load, feed.PARSED_TABLE_ROWS_SQL, False),
     "managed_table_load": (jobs.managed_table_load, feed.PARSED_TABLE_ROWS_SQL, False),
-    "overwrite_days_from_feed": (jobs.overwrite_days_from_feed, feed.OVERWRITE_DAYS_FROM_FEED_SQL, False),
     "incremental_feed_load": (jobs.incremental_feed_load, feed.INCREMENTAL_FEED_LOAD_SQL, False),
     "stream_feed_ingest": (jobs.stream_feed_ingest, feed_stream.STREAM_FEED_INGEST_SQL, False),
     "stream_state_running_totals": (jobs.stream_state_running_totals,
