@@ -187,6 +187,8 @@ def loaded_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_state_totals(lines: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True):
+    """Running lines, generated and rejected per state over valid lines, kept
+    as streaming state; each batch writes the states it changed."""
     parsed = parse_lines(distinct_line_stream(lines), dedupe=False)
     valid = parsed.filter(~F.col("blank") & F.col("reason").isNull())
     totals = valid.groupBy("state").agg(
@@ -214,6 +216,9 @@ def _on_time(received_at: str = "received_at", day: str = "reg_date") -> F.Colum
 
 def start_daily_cutoff(lines: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True):
+    """Per batch and enrolment day: sums of lines that arrived within 48 hours
+    of the day's end, and a count of the lines that did not.  No per-day
+    state is kept, so a day past its cutoff holds none."""
     parsed = parse_lines(distinct_line_stream(lines), dedupe=False)
     valid = parsed.filter(~F.col("blank") & F.col("reason").isNull())
 
@@ -228,6 +233,7 @@ def start_daily_cutoff(lines: DataFrame, out_dir: str, checkpoint: str,
 
 
 def daily_totals_with_cutoff(spark: SparkSession, out_dir: str) -> DataFrame:
+    """reg_date, generated, rejected (on-time lines) and late_lines so far."""
     df = _read_batches(spark, out_dir,
                        "reg_date date, generated bigint, rejected bigint, late_lines bigint")
     zero = F.lit(0).cast("bigint")
@@ -241,6 +247,7 @@ def daily_totals_with_cutoff(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_hourly_arrivals(lines: DataFrame, out_dir: str, checkpoint: str,
                           available_now: bool = True):
+    """Per batch, distinct lines per file and one-hour arrival window."""
     distinct = distinct_line_stream(lines)
 
     def partials(batch: DataFrame) -> DataFrame:
@@ -252,6 +259,7 @@ def start_hourly_arrivals(lines: DataFrame, out_dir: str, checkpoint: str,
 
 
 def hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """window_start, files and lines of every hour with arrivals so far."""
     df = _read_batches(spark, out_dir, "window_start timestamp, file_name string, lines bigint")
     per_file = df.groupBy("window_start", "file_name").agg(F.sum("lines").alias("lines"))
     return per_file.groupBy("window_start").agg(
@@ -262,6 +270,7 @@ def hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_first_arrivals(lines: DataFrame, out_dir: str, checkpoint: str,
                          available_now: bool = True):
+    """Per batch, the earliest arrival of each file seen in it."""
     def partials(batch: DataFrame) -> DataFrame:
         return batch.groupBy("file_name").agg(F.min("received_at").alias("arrived_at"))
     return _start(lines.select("file_name", "received_at"), _batch_writer(out_dir, partials),
@@ -270,12 +279,15 @@ def start_first_arrivals(lines: DataFrame, out_dir: str, checkpoint: str,
 
 def start_manifest_copy(manifest: DataFrame, out_dir: str, checkpoint: str,
                         available_now: bool = True):
+    """The announced files and their announcement times, as they arrive."""
     return _start(manifest.select("file_name", "delivered_at"),
                   _batch_writer(out_dir, lambda b: b), checkpoint, "manifest", available_now)
 
 
 def overdue_files(spark: SparkSession, arrivals_dir: str, manifest_dir: str,
                   hours: int = OVERDUE_HOURS) -> DataFrame:
+    """Announced files with no line yet, or whose first line arrived more
+    than ``hours`` after the announcement."""
     arrivals = (_read_batches(spark, arrivals_dir, "file_name string, arrived_at timestamp")
                 .groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")))
     manifest = (_read_batches(spark, manifest_dir, "file_name string, delivered_at timestamp")
