@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side with at most this many rows is shipped to every task; the postal
-# directory (about 17,000 rows, fixed) stays well below it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A side with at most this many rows is shipped to every executor: at about
+# 100 bytes a row that is some 50 MB at most.  The postal directory (about
+# 17,000 rows, fixed) stays far below it.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

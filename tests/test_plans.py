@@ -74,3 +74,11 @@ def test_building_a_single_report_runs_no_job(spark, e):
 def test_per_group_top_k_is_limited_before_the_shuffle(e):
     plan = plan_of(totals.top_agencies_per_state(e))
     assert "WindowGroupLimit" in plan
+
+
+def test_each_line_is_split_once(spark, root):
+    from enrolstat.sources import feed as P
+    lines = tables.feed_lines(spark, os.path.join(root, "sf0.01"))
+    plan = plan_of(P.valid_rows(lines))
+    assert plan.count("split(") == 1
+    assert "Generate" in plan
