@@ -79,6 +79,14 @@ def test_per_group_top_k_is_limited_before_the_shuffle(e):
 def test_each_line_is_split_once(spark, root):
     from enrolstat.sources import feed as P
     lines = tables.feed_lines(spark, os.path.join(root, "sf0.01"))
-    plan = plan_of(P.valid_rows(lines))
-    assert plan.count("split(") == 1
-    assert "Generate" in plan
+    key = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    try:
+        df = P.valid_rows(lines)
+        logical = df._jdf.queryExecution().optimizedPlan().toString()
+        physical = plan_of(df)
+    finally:
+        spark.conf.set(key, before)
+    assert logical.count("split(") == 1
+    assert "Generate" in physical
