@@ -215,3 +215,34 @@ SELECT a.registrar, a.month, a.generated, a.rejected,
 FROM m a LEFT JOIN m b
   ON a.registrar = b.registrar AND b.month = (a.month - INTERVAL 1 MONTH)::DATE
 """
+
+
+def registrar_state_gaps(e: DataFrame) -> DataFrame:
+    """Whole calendar months in which a registrar enrolled nobody in a state
+    it served both before and after: registrar, state, gap_start (the first
+    empty month), gap_months, resumed (the month enrolment came back).
+
+    A sign of deliveries that never arrived.  The window runs over one row
+    per registrar, state and month with rows.
+    """
+    months = e.select("registrar", "state",
+                      F.trunc("reg_date", "month").alias("month")).distinct()
+    w = Window.partitionBy("registrar", "state").orderBy("month")
+    prev = F.lag("month").over(w)
+    gaps = months.select("registrar", "state", F.col("month").alias("resumed"),
+                         F.add_months(prev, 1).alias("gap_start"),
+                         (F.months_between("month", prev).cast("bigint") - 1).alias("gap_months"))
+    return (gaps.filter(F.col("gap_months") >= 1)
+                .select("registrar", "state", "gap_start", "gap_months", "resumed"))
+
+
+REGISTRAR_STATE_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT registrar, state, date_trunc('month', reg_date)::DATE AS month
+           FROM enrolment_counts),
+g AS (SELECT registrar, state, month AS resumed,
+             lag(month) OVER (PARTITION BY registrar, state ORDER BY month) AS prev
+      FROM m)
+SELECT registrar, state, (prev + INTERVAL 1 MONTH)::DATE AS gap_start,
+       (datediff('month', prev, resumed) - 1)::BIGINT AS gap_months, resumed
+FROM g WHERE prev IS NOT NULL AND datediff('month', prev, resumed) >= 2
+"""

@@ -428,3 +428,7 @@ def registrar_monthly_trend(spark, data_dir):
 
 def feed_correction_report(spark, data_dir):
     return feed.feed_correction_report(_lines(spark, data_dir))
+
+
+def registrar_state_gaps(spark, data_dir):
+    return activity.registrar_state_gaps(_e(spark, data_dir))

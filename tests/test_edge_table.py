@@ -140,3 +140,16 @@ def test_monthly_trend_needs_the_previous_calendar_month(spark):
            for r in activity.registrar_monthly_trend(edge_table(spark, lines)).orderBy("month").collect()]
     assert got == [(dt.date(2020, 1, 1), 4, None), (dt.date(2020, 2, 1), 4, 0),
                    (dt.date(2020, 4, 1), 4, None)]
+
+
+def test_state_gaps_are_whole_empty_months(spark):
+    import datetime as dt
+    from enrolstat.plans import activity
+    from tests.edge import EDGE_LINES
+    lines = [EDGE_LINES[0], EDGE_LINES[0].replace("20200101", "20200215"),
+             EDGE_LINES[0].replace("20200101", "20200410"),
+             EDGE_LINES[0].replace("20200101", "20200905")]
+    got = [tuple(r) for r in
+           activity.registrar_state_gaps(edge_table(spark, lines)).orderBy("gap_start").collect()]
+    assert got == [("Reg A", "North", dt.date(2020, 3, 1), 1, dt.date(2020, 4, 1)),
+                   ("Reg A", "North", dt.date(2020, 5, 1), 4, dt.date(2020, 9, 1))]
