@@ -1,5 +1,6 @@
 """Reports over the raw agency feed: reconciliation with the manifest, daily
-feed quality, late files, resent files, and the feed against the table.
+feed quality, late files and delivery latency per agency, resent files and
+what they corrected, and the feed against the table.
 
 Per-file and per-day reports first reduce lines to one row per file (or per
 day and file) with partial aggregation, so the joins that follow carry files,
