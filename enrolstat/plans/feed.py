@@ -268,7 +268,7 @@ def feed_correction_report(lines: DataFrame) -> DataFrame:
     return j.select("file_name", "state", *[F.coalesce(F.col(c), zero).alias(c) for c in cols])
 
 
-FEED_CORRECTION_REPORT_SQL = _PARSED_CTE + r"""
+_CORRECTIONS_CTE = r"""
 , resent AS (SELECT regexp_replace(file_name, '_resent\.csv$', '.csv') AS file_name, state,
                     generated, rejected
              FROM v WHERE file_name LIKE '%\_resent.csv' ESCAPE '\'),
@@ -277,10 +277,58 @@ originals AS (SELECT DISTINCT regexp_replace(file_name, '_resent\.csv$', '.csv')
 old AS (SELECT file_name, state, count(*) AS n, sum(generated) AS g, sum(rejected) AS r
         FROM v WHERE file_name IN (SELECT file_name FROM originals) GROUP BY 1, 2),
 new AS (SELECT file_name, state, count(*) AS n, sum(generated) AS g, sum(rejected) AS r
-        FROM resent GROUP BY 1, 2)
-SELECT coalesce(old.file_name, new.file_name) AS file_name, coalesce(old.state, new.state) AS state,
-       coalesce(old.n, 0)::BIGINT AS original_lines, coalesce(new.n, 0)::BIGINT AS resent_lines,
-       coalesce(old.g, 0)::BIGINT AS original_generated, coalesce(new.g, 0)::BIGINT AS resent_generated,
-       coalesce(old.r, 0)::BIGINT AS original_rejected, coalesce(new.r, 0)::BIGINT AS resent_rejected
-FROM old FULL JOIN new ON old.file_name = new.file_name AND old.state = new.state
+        FROM resent GROUP BY 1, 2),
+corr AS (
+  SELECT coalesce(old.file_name, new.file_name) AS file_name, coalesce(old.state, new.state) AS state,
+         coalesce(old.n, 0)::BIGINT AS original_lines, coalesce(new.n, 0)::BIGINT AS resent_lines,
+         coalesce(old.g, 0)::BIGINT AS original_generated, coalesce(new.g, 0)::BIGINT AS resent_generated,
+         coalesce(old.r, 0)::BIGINT AS original_rejected, coalesce(new.r, 0)::BIGINT AS resent_rejected
+  FROM old FULL JOIN new ON old.file_name = new.file_name AND old.state = new.state)
+"""
+
+FEED_CORRECTION_REPORT_SQL = _PARSED_CTE + _CORRECTIONS_CTE + "SELECT * FROM corr"
+
+
+def agency_resend_rate(lines: DataFrame) -> DataFrame:
+    """Per agency code: delivered files (a resent version counts with its
+    original), how many were resent, the share resent, and how much the
+    resends changed generated and rejected, per feed_correction_report."""
+    names = lines.select("file_name").distinct().select(
+        F.regexp_replace("file_name", r"_resent\.csv$", ".csv").alias("file_name"),
+        F.col("file_name").endswith(RESENT_SUFFIX).alias("_resent"))
+    files = (names.groupBy("file_name").agg(F.max("_resent").alias("_resent"))
+                  .withColumn("agency_code",
+                              F.regexp_extract("file_name", AGENCY_CODE_PATTERN, 1)))
+    per_agency = files.groupBy("agency_code").agg(
+        F.count(F.lit(1)).alias("files"), count_if(F.col("_resent")).alias("resent_files"))
+    changes = (feed_correction_report(lines)
+               .withColumn("agency_code", F.regexp_extract("file_name", AGENCY_CODE_PATTERN, 1))
+               .groupBy("agency_code").agg(
+                   F.sum(F.col("resent_generated") - F.col("original_generated"))
+                    .alias("generated_change"),
+                   F.sum(F.col("resent_rejected") - F.col("original_rejected"))
+                    .alias("rejected_change")))
+    zero = F.lit(0).cast("bigint")
+    return (per_agency.join(changes, "agency_code", "left")
+                      .select("agency_code", "files", "resent_files",
+                              (F.col("resent_files") / F.col("files")).alias("resend_share"),
+                              F.coalesce("generated_change", zero).alias("generated_change"),
+                              F.coalesce("rejected_change", zero).alias("rejected_change")))
+
+
+AGENCY_RESEND_RATE_SQL = _PARSED_CTE + _CORRECTIONS_CTE + r"""
+, names AS (SELECT regexp_replace(file_name, '_resent\.csv$', '.csv') AS file_name,
+                   max(file_name LIKE '%\_resent.csv' ESCAPE '\') AS resent
+            FROM (SELECT DISTINCT file_name FROM enrolment_feed_lines) GROUP BY 1),
+per_agency AS (SELECT regexp_extract(file_name, '/R[0-9]+_(A[0-9]+)_', 1) AS agency_code,
+                      count(*) AS files, count(*) FILTER (WHERE resent) AS resent_files
+               FROM names GROUP BY 1),
+changes AS (SELECT regexp_extract(file_name, '/R[0-9]+_(A[0-9]+)_', 1) AS agency_code,
+                   sum(resent_generated - original_generated) AS g,
+                   sum(resent_rejected - original_rejected) AS r
+            FROM corr GROUP BY 1)
+SELECT p.agency_code, p.files::BIGINT AS files, p.resent_files::BIGINT AS resent_files,
+       p.resent_files / p.files AS resend_share,
+       coalesce(c.g, 0)::BIGINT AS generated_change, coalesce(c.r, 0)::BIGINT AS rejected_change
+FROM per_agency p LEFT JOIN changes c ON p.agency_code = c.agency_code
 """

@@ -432,3 +432,7 @@ def feed_correction_report(spark, data_dir):
 
 def registrar_state_gaps(spark, data_dir):
     return activity.registrar_state_gaps(_e(spark, data_dir))
+
+
+def agency_resend_rate(spark, data_dir):
+    return feed.agency_resend_rate(_lines(spark, data_dir))

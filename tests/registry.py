@@ -73,6 +73,7 @@ CHECKED = {
                                 activity.REGISTRAR_MONTHLY_TREND_SQL, False),
     "feed_correction_report": (jobs.feed_correction_report, feed.FEED_CORRECTION_REPORT_SQL, False),
     "registrar_state_gaps": (jobs.registrar_state_gaps, activity.REGISTRAR_STATE_GAPS_SQL, False),
+    "agency_resend_rate": (jobs.agency_resend_rate, feed.AGENCY_RESEND_RATE_SQL, False),
     "dedupe_enrolment_rows": (jobs.dedupe_enrolment_rows, quality.DEDUPE_ENROLMENT_ROWS_SQL, False),
     "repeated_row_report": (jobs.repeated_row_report, quality.REPEATED_ROW_REPORT_SQL, False),
     "namesake_districts": (jobs.namesake_districts, quality.NAMESAKE_DISTRICTS_SQL, False),
