@@ -1,51 +1,45 @@
-"""Connected components by repeated minimum-label propagation.
+"""Connected components of a graph given by its links.
 
-The graph is given as memberships: a node belongs to one or more hubs (here a
-postal code), and all nodes of a hub are connected.  Working on memberships
-rather than node pairs keeps the edge set linear in the input; no hub ever
-expands into all its pairs.
-
-Each round is two grouped minimums (hub labels, then node labels) and stops
-at the fixed point, when no label changes.  Every round's labels are written
-to the shared checkpoint folder so the lineage stays one round long and a lost
-executor recomputes at most one round.
+Every round first ties each node's larger neighbours to the smallest node it
+knows, then each node's smaller neighbours to the smallest among them.  Paths
+shorten by about half each round, so a chain of a thousand nodes takes some ten
+rounds, and there is no limit after which links would be lost.  A node with
+very many links is only ever aggregated and joined, never collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrolstat.session import materialize
 
-MAX_ROUNDS = 200
-
 
-def connected_components(nodes: DataFrame, members: DataFrame, node_cols: Sequence[str],
-                         hub_col: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label each node with the smallest node (as a struct) of its component.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Every node of ``links`` (columns a and b, of one orderable type) with
+    ``component``, the smallest node that can be reached from it.
 
-    ``nodes`` holds the distinct node columns; ``members`` holds hub_col plus
-    the node columns.  Returns the node columns plus ``label``.
+    A node that is only linked with itself is its own component.  Links with a
+    null end are left out.
     """
-    node_cols = list(node_cols)
-    label = F.struct(*[F.col(c) for c in node_cols])
-    labels = materialize(nodes.select(*node_cols, label.alias("label")), "components")
-    for _ in range(max_rounds):
-        hub_min = (members.join(labels, node_cols)
-                          .groupBy(hub_col).agg(F.min("label").alias("hub_label")))
-        node_min = (members.join(hub_min, hub_col)
-                           .groupBy(*node_cols).agg(F.min("hub_label").alias("best")))
-        updated = (labels.join(node_min, node_cols, "left")
-                         .select(*node_cols,
-                                 F.when(F.col("best").isNotNull() & (F.col("best") < F.col("label")),
-                                        F.col("best")).otherwise(F.col("label")).alias("label"),
-                                 (F.col("best").isNotNull()
-                                  & (F.col("best") < F.col("label"))).alias("_changed")))
-        updated = materialize(updated, "components")
-        if updated.filter("_changed").limit(1).count() == 0:
-            return updated.drop("_changed")
-        labels = updated.drop("_changed")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    nodes = links.where("a IS NOT NULL AND b IS NOT NULL")
+    edges = materialize(nodes.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .distinct(), "components")
+    before = None
+    while (state := _state(edges)) != before:
+        before = state
+        least = (edges.select(F.col("a").alias("node"), F.col("b").alias("near"))
+                 .union(edges.select("b", F.least("a", "b")))
+                 .groupBy("node").agg(F.min("near").alias("root")))
+        tied = edges.join(least, edges["b"] == least["node"]).select("a", F.least("b", "root").alias("b"))
+        lowest = tied.groupBy("a").agg(F.min("b").alias("root"))
+        ties = tied.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("root").alias("b")),
+                                                               F.struct(F.col("b").alias("a"), F.col("root").alias("b")))))
+        edges = materialize(ties.select("col.*").where("a <> b").distinct(), "components")
+    # What has no link left is a root, or was linked with itself only.
+    own = nodes.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    return own.join(edges, "a", "left").select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component"))
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())

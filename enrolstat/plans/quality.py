@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from enrolstat.functions import fold_spacing_and_case
 from enrolstat.operators.components import connected_components
 from enrolstat.operators.joins import broadcast_if_small
+from enrolstat.session import materialize
 from enrolstat.schema import ENROLMENT_COLUMNS
 
 
@@ -103,14 +104,17 @@ def place_name_components(e: DataFrame, directory: DataFrame) -> DataFrame:
     links every node that uses it.  Each node is labelled with the smallest
     node of its group (state, then district, by code point).
     """
-    nodes = e.select("state", "district").distinct()
+    places = materialize(e.select("pincode", F.struct("state", "district").alias("place")).distinct(), "places")
     known = broadcast_if_small(directory.select("pincode").filter(F.col("pincode") != ""))
-    members = (e.select("pincode", "state", "district").distinct()
-                .join(known, "pincode", "left_semi"))
-    labels = connected_components(nodes, members, ["state", "district"], "pincode")
-    return labels.select("state", "district",
-                         F.col("label.state").alias("component_state"),
-                         F.col("label.district").alias("component_district"))
+    by_code = places.join(known, "pincode", "left_semi")
+    # Tying each place of a code to the first one links them all.
+    first = by_code.groupBy("pincode").agg(F.min("place").alias("b"))
+    links = by_code.join(first, "pincode").select(F.col("place").alias("a"), "b")
+    alone = places.select(F.col("place").alias("a"), F.col("place").alias("b")).distinct()
+    return connected_components(links.union(alone)).select(
+        "node.state", "node.district",
+        F.col("component.state").alias("component_state"),
+        F.col("component.district").alias("component_district"))
 
 
 # DuckDB SQL over the tables `enrolment_counts` and `pincode_directory`,
