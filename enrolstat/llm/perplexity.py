@@ -27,7 +27,7 @@ from enrolstat.session import materialize
 ORDER = 4
 BITS = 6
 # Texts are looked up in slices of about this many characters.
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 19
 # A text of this many characters counts half towards its deviation.
 STEADY_CHARS = 200
 

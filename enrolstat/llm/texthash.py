@@ -23,8 +23,8 @@ WHITE_SPACE = bytes([32, *range(9, 14)])
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
 # Texts are hashed in slices of about this many bytes, which bounds the
-# working arrays to some tens of megabytes unless a single text is longer.
-SLICE_BYTES = 1 << 21
+# working arrays to some twenty megabytes unless a single text is longer.
+SLICE_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:

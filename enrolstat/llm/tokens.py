@@ -14,9 +14,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-# A task forgets its words beyond this many (some 150 MB) and starts anew.
-MAX_WORDS = 1_000_000
-SPLIT_CHARS = 4_000_000
+# A task forgets its words beyond this many (some 80 MB) and starts anew.
+MAX_WORDS = 400_000
+SPLIT_CHARS = 1_000_000
 _JOINED = 64
 _MARKS = (".", ",")
 # White space before a space or line break belongs to one run with it.
