@@ -60,11 +60,9 @@ class Packer:
 
     def pack(self) -> None:
         """Fill windows, tier by tier, until what is left cannot fill one."""
-        pool, self.pool = sorted(self.pool), []
+        pool, left = sorted(self.pool), self.pooled
         for window, shorter in zip(self.windows, [*self.windows[1:], 0]):
-            while pool and pool[-1][0] > shorter:
-                if sum(p[0] for p in pool[-window:]) < window:
-                    break
+            while left >= window and pool[-1][0] > shorter:
                 content = [pool.pop()]
                 gap = window - content[0][0]
                 while gap:
@@ -77,7 +75,8 @@ class Packer:
                     content.append(piece)
                     gap -= piece[0]
                 self._emit(window, content)
-        self.pool, self.pooled = pool, sum(p[0] for p in pool)
+                left -= window
+        self.pool, self.pooled = pool, left
 
     def finish(self) -> None:
         """Cut what is left at the end into ever smaller powers of two."""

@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
-# A task forgets its words beyond this many (some 80 MB) and starts anew.
-MAX_WORDS = 400_000
+# A task forgets its words beyond this many (some 130 MB) and starts anew.
+MAX_WORDS = 600_000
 SPLIT_CHARS = 1_000_000
 _JOINED = 64
-_MARKS = (".", ",")
+_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # White space before a space or line break belongs to one run with it.
 _RUN = re.compile(r"\s[ \n]")
 
@@ -59,47 +59,46 @@ class WordTokens:
         self.tokenizer = load_tokenizer(path)
         normalizer = self.tokenizer.normalizer
         self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.marks = {m: self.encode(m) for m in _MARKS}
+        self.marks: dict[str, bytes] = {}
         self.line_break = self.encode("\n")
         self.table = {w: np.uint32(i).astype("<u4").tobytes() for w, i in (proven or {}).items()}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def learn(self, words: Iterable[str]) -> None:
+    def learn(self, words: set[str]) -> None:
         """Make sure that the table holds every given word."""
-        new = set(words) - self.table.keys()
+        new = {w for w in words if w not in self.table}
         if len(self.table) + len(new) > MAX_WORDS:
-            kept = set(words)
-            self.table = {w: t for w, t in self.table.items() if w in kept}
-        bodies = {w: self._body(w) for w in new}
-        self._merge([b for b in set(bodies.values()) - self.table.keys()])
+            self.table = {w: t for w, t in self.table.items() if w in words}
+        bodies = {w: b for w in new if (b := self._body(w)) != w}
+        self._merge({b for b in new.difference(bodies).union(bodies.values()) if b not in self.table})
         for word, body in bodies.items():
-            if word not in self.table:
-                end = self.marks[word[-1]] if word[-1:] in self.marks and len(word) > len(body) else b""
-                self.table[word] = self.table[body] + end
+            end = word[len(body):]
+            if end not in self.marks:
+                self.marks[end] = self.encode(end) if end else b""
+            self.table[word] = self.table[body] + self.marks[end]
 
     def _body(self, word: str) -> str:
-        """The word without its case, where that is of no account, and without a
-        full stop or comma at its end."""
-        if word[-1:] in self.marks and word[-2:-1].isalpha():
-            word = word[:-1]
-        plain = self.folds_case and word.isascii() and word.lstrip("\n").isalpha()
-        return word.lower() if plain else word
-
-    def _merge(self, words: list[str]) -> None:
-        plain = [w for w in words if w.lstrip("\n").isalpha() and w.count("\n") < 2]
+        """The word without its case, where that is of no account, and without
+        the punctuation at its end, which is always a token run of its own."""
+        body = word.rstrip(_PUNCTUATION)
+        if not body[-1:].isalpha():
+            return word
+        return body.lower() if self.folds_case and body.isascii() and body.lstrip("\n").isalpha() else body
+
+    def _merge(self, words: set[str]) -> None:
+        plain = [w for w in words if w.isalpha() or w[:1] == "\n" and w[1:].isalpha()]
         groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
-        spaced = ["".join(w if w[0] == "\n" else " " + w for w in g) for g in groups]
-        odd = set(words).difference(plain)
+        spaced = ["".join([w if w[0] == "\n" else " " + w for w in g]) for g in groups]
+        odd = words.difference(plain)
+        breaks = 0 if self.folds_case else 1   # line breaks are tokens unless white space is dropped
         for group, found in zip(groups, self.tokenizer.encode_batch(spaced, add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            part = np.array(found.word_ids)
-            breaks = 0 if self.folds_case else 1   # line breaks are tokens unless white space is dropped
+            ids, part = np.array(found.ids, "<u4").tobytes(), found.word_ids
             parts = np.cumsum([1 + breaks * (w[0] == "\n") for w in group])
-            if len(part) and part[-1] + 1 == parts[-1]:
-                for word, piece in zip(group, np.split(ids, np.searchsorted(part, parts[:-1]))):
-                    self.table[word] = piece.tobytes()
+            if part and part[-1] + 1 == parts[-1]:
+                cuts = (4 * np.searchsorted(part, parts)).tolist()
+                self.table.update(zip(group, [ids[a:b] for a, b in zip([0, *cuts], cuts)]))
             else:
                 odd.update(group)
         for word in odd:
@@ -138,7 +137,7 @@ def encoded(texts: list[str | None], known: WordTokens) -> Iterator[list[bytes]]
             size += len(texts[stop] or "")
             stop += 1
         split = [split_words(t or "") for t in texts[at:stop]]
-        known.learn(w for words in split if words for w in words)
+        known.learn(set().union(*filter(None, split)))
         for text, words in zip(texts[at:stop], split):
             if words is None:
                 yield [known.line_break, known.encode(text)]
