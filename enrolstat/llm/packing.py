@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from enrolstat.llm.tokens import encoded, word_tokens
+from enrolstat.llm.tokens import WordTokens, encoded
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, window long, step_id long")
@@ -138,7 +138,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1,
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_tokens(tokenizer_path)
+        known = WordTokens(tokenizer_path)   # goes with the task, so later stages have the memory
         packer = Packer(TaskContext.get().partitionId(), windows, step_tokens)
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded(batch["text"].to_pylist(), known)):
