@@ -141,7 +141,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1,
         known = WordTokens(tokenizer_path)   # goes with the task, so later stages have the memory
         packer = Packer(TaskContext.get().partitionId(), windows, step_tokens)
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded(batch["text"].to_pylist(), known)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded(batch["text"], known)):
                 packer.add(doc_id, b"".join(ids)[len(known.line_break):] + end)
             yield from packer.take()
         packer.finish()

@@ -21,13 +21,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from enrolstat.llm.texthash import text_slices
 from enrolstat.operators.joins import broadcast_if_small
 from enrolstat.session import materialize
 
 ORDER = 4
 BITS = 6
-# Texts are looked up in slices of about this many characters.
-SLICE_CHARS = 1 << 19
+# Texts are looked up in slices of about this many bytes.
+SLICE_BYTES = 1 << 19
 # A text of this many characters counts half towards its deviation.
 STEADY_CHARS = 200
 
@@ -57,26 +58,20 @@ def character_classes() -> np.ndarray:
 def _grams(texts: pa.Array, classes: np.ndarray):
     """For some texts at a time: number of the first, length of each, and the
     n-gram that ends at each character.  White space stands before a text."""
-    texts, row = [t or "" for t in texts.to_pylist()], 0
-    while row < len(texts):
-        stop, size = row, 0
-        while stop < len(texts) and size < SLICE_CHARS:
-            size += len(texts[stop])
-            stop += 1
+    for row, some in text_slices(texts, SLICE_BYTES):
         lead = " " * (ORDER - 1)
-        text = lead + lead.join(texts[row:stop])
+        text = lead + lead.join(some)
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         kinds = classes[points].astype(np.uint32)
         grams = np.zeros(len(kinds), np.uint32)
         for k in range(ORDER):
             grams[k:] |= kinds[:len(kinds) - k] << np.uint32(BITS * k)
-        lengths = np.array([len(t) for t in texts[row:stop]])
+        lengths = np.array([len(t) for t in some])
         inside = np.ones(len(kinds), bool)
         starts = np.cumsum(lengths + ORDER - 1) - lengths - ORDER + 1
         for k in range(ORDER - 1):
             inside[starts + k] = False
         yield row, lengths, grams[inside]
-        row = stop
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
@@ -85,16 +80,14 @@ def count_grams(texts: DataFrame) -> DataFrame:
     classes = character_classes()
 
     def count(batches):
-        total = np.zeros(1 << BITS * ORDER, np.int32)
+        seen, total = np.empty(0, np.uint32), np.empty(0)
         for batch in batches:
             for _, _, grams in _grams(batch["text"], classes):
                 found, n = np.unique(grams, return_counts=True)
-                total[found] += n.astype(np.int32)
-        found = np.flatnonzero(total)
-        for k in range(0, len(found), 100_000):
-            part = found[k:k + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(total[part], pa.int64())],
-                                             ["gram", "n"])
+                seen, place = np.unique(np.concatenate([seen, found]), return_inverse=True)
+                total = np.bincount(place, np.concatenate([total, n]))
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int64)), pa.array(total.astype(np.int64))],
+                                         ["gram", "n"])
 
     return (texts.select("text").mapInArrow(count, "gram long, n long")
             .groupBy("gram").agg(F.sum("n").alias("n")))
@@ -126,7 +119,8 @@ def fit_perplexity_model(trusted: DataFrame) -> PerplexityModel:
         table = np.tile(table, (1 << BITS * order) // len(table))
         table *= np.repeat(reserved, 1 << BITS)
         table[seen["gram"].to_numpy()] += seen["p"].to_numpy()
-    return PerplexityModel(np.log(np.maximum(table, 1e-12, out=table), out=table), character_classes())
+    return PerplexityModel(np.log(np.maximum(table, 1e-12, out=table), out=table).astype(np.float16),
+                           character_classes())
 
 
 def _discounted(level: DataFrame, order: int) -> tuple[pa.Table, pa.Table]:
@@ -152,7 +146,7 @@ def _discounted(level: DataFrame, order: int) -> tuple[pa.Table, pa.Table]:
 
 def log_perplexity(text: Column, model: Broadcast) -> Column:
     """Mean surprise of a character of each whole text, in nats; null for a text
-    that is null or empty.  ``model`` is a broadcast PerplexityModel, of some 64 MB."""
+    that is null or empty.  ``model`` is a broadcast PerplexityModel, of some 32 MB."""
     @F.arrow_udf("double")
     def surprise(texts: pa.Array) -> pa.Array:
         known, out = model.value, np.full(len(texts), np.nan)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _RNG = np.random.Generator(np.random.PCG64(20240501))
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
@@ -52,6 +53,18 @@ def byte_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = stop
 
 
+def text_slices(texts: pa.Array, size: int) -> Iterator[tuple[int, list[str]]]:
+    """Some texts of a string column at a time, about ``size`` bytes, with the
+    first one's row number.  A null counts as an empty text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    row = 0
+    while row < len(texts):
+        before = ends[row - 1] if row else 0
+        stop = max(row + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield row, [t or "" for t in texts.slice(row, stop - row).to_pylist()]
+        row = stop
+
+
 def words(data: np.ndarray, rows: np.ndarray, separators: bytes = WHITE_SPACE,
           ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and first byte of every word in a slice, and where each row's words

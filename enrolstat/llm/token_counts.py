@@ -25,7 +25,7 @@ def count_tokens(text: Column, tokenizer_path: str) -> Column:
     def tokens(texts: pa.Array) -> pa.Array:
         known = word_tokens(tokenizer_path, proven)
         before = len(known.line_break)
-        return pa.array([(sum(map(len, ids)) - before) // 4 for ids in encoded(texts.to_pylist(), known)],
+        return pa.array([(sum(map(len, ids)) - before) // 4 for ids in encoded(texts, known)],
                         pa.int64())
 
     return tokens(text)

@@ -13,10 +13,13 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+
+from enrolstat.llm.texthash import text_slices
 
 # A task forgets its words beyond this many (some 130 MB) and starts anew.
 MAX_WORDS = 600_000
-SPLIT_CHARS = 1_000_000
+SPLIT_BYTES = 1_000_000
 _JOINED = 64
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # White space before a space or line break belongs to one run with it.
@@ -124,23 +127,17 @@ def split_words(text: str) -> list[str] | None:
     return text.replace("\n", " \n").split(" ")[1:]
 
 
-def encoded(texts: list[str | None], known: WordTokens) -> Iterator[list[bytes]]:
+def encoded(texts: pa.Array, known: WordTokens) -> Iterator[list[bytes]]:
     """The ids of the pieces of each text, after those of a line break.
 
-    Texts are split some megabytes at a time, so that their words do not all
-    lie in memory at once.  A null counts as an empty text.
+    Texts are split a megabyte at a time, so that their words do not all lie in
+    memory at once.  A null counts as an empty text.
     """
-    at = 0
-    while at < len(texts):
-        stop, size = at, 0
-        while stop < len(texts) and size < SPLIT_CHARS:
-            size += len(texts[stop] or "")
-            stop += 1
-        split = [split_words(t or "") for t in texts[at:stop]]
+    for _, some in text_slices(texts, SPLIT_BYTES):
+        split = [split_words(t) for t in some]
         known.learn(set().union(*filter(None, split)))
-        for text, words in zip(texts[at:stop], split):
+        for text, words in zip(some, split):
             if words is None:
                 yield [known.line_break, known.encode(text)]
             else:
                 yield list(map(known.table.__getitem__, words))
-        at = stop
