@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolstat.llm import jobs
+from enrolstat.llm import for_texts, jobs
 from enrolstat.llm.decontamination import benchmark_overlaps
 from enrolstat.llm.disclosure import sanitise
 from enrolstat.llm.jaccard_join import one_of_each_group
@@ -28,12 +28,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
+    for_texts(spark)
     return one_of_each_group(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that give away half of a benchmark item or more."""
-    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    benchmark = for_texts(spark).read.parquet(f"{data_dir}/benchmark.parquet")
     return docs.where(F.size(benchmark_overlaps(F.col("text"), benchmark)) == 0)
 
 
@@ -44,6 +45,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
+    for_texts(spark)
     return pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
 
 

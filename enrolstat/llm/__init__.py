@@ -1 +1,16 @@
 """Jobs that turn a text corpus into training data for language models."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def for_texts(spark: SparkSession) -> SparkSession:
+    """The session, with at most 2,000 rows at a time on their way between Spark
+    and Python.  Texts are long, and both sides hold such a batch several times
+    over.  A smaller setting stays."""
+    if not 0 < int(spark.conf.get(ARROW_ROWS)) <= 2000:
+        spark.conf.set(ARROW_ROWS, "2000")
+    return spark

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrolstat.llm import for_texts
 from enrolstat.llm.decontamination import contaminated_documents
 from enrolstat.llm.disclosure import disclosure_report
 from enrolstat.llm.jaccard_join import similar_documents
@@ -30,7 +31,7 @@ TOXIC_FROM = 0.25
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return for_texts(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
