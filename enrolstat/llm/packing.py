@@ -25,7 +25,7 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long, window long, step_id long")
 
 # Documents wait in the pool of a task until it holds this many tokens.
-POOL_TOKENS = 4_000_000
+POOL_TOKENS = 1_000_000
 
 Piece = tuple[int, int, int, int | None, int, bytes]
 

@@ -17,9 +17,9 @@ import pyarrow as pa
 
 from enrolstat.llm.texthash import text_slices
 
-# A task forgets its words beyond this many (some 130 MB) and starts anew.
-MAX_WORDS = 600_000
-SPLIT_BYTES = 1_000_000
+# A task forgets its words beyond this many (some 110 MB) and starts anew.
+MAX_WORDS = 500_000
+SPLIT_BYTES = 250_000
 _JOINED = 64
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # White space before a space or line break belongs to one run with it.
@@ -130,7 +130,7 @@ def split_words(text: str) -> list[str] | None:
 def encoded(texts: pa.Array, known: WordTokens) -> Iterator[list[bytes]]:
     """The ids of the pieces of each text, after those of a line break.
 
-    Texts are split a megabyte at a time, so that their words do not all lie in
+    Texts are split a quarter megabyte at a time, so that their words do not all lie in
     memory at once.  A null counts as an empty text.
     """
     for _, some in text_slices(texts, SPLIT_BYTES):
