@@ -63,8 +63,11 @@ class Packer:
         pool, left = sorted(self.pool), self.pooled
         for window, shorter in zip(self.windows, [*self.windows[1:], 0]):
             while left >= window and pool[-1][0] > shorter:
-                content = [pool.pop()]
-                gap = window - content[0][0]
+                piece = pool.pop()
+                if piece[0] > window:     # too little was left for a window of its tier
+                    piece, rest = self._cut(piece, window)
+                    insort(pool, rest)
+                content, gap = [piece], window - piece[0]
                 while gap:
                     at = bisect_right(pool, gap, key=lambda p: p[0])
                     if at and (pool[at - 1][0] > gap // 2 or at == len(pool)):

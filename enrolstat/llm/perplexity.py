@@ -31,6 +31,8 @@ BITS = 6
 SLICE_BYTES = 1 << 19
 # A text of this many characters counts half towards its deviation.
 STEADY_CHARS = 200
+# With this many texts of a language, its limits move out by their full distance.
+FEW_TEXTS = 10
 
 
 def character_classes() -> np.ndarray:
@@ -172,7 +174,8 @@ def language_limits(trusted: DataFrame, quantile: float, slack: float) -> DataFr
     """Per ``lang``, and once for all languages together (``lang`` null), the
     usual log perplexity of ``trusted`` texts and the least and greatest
     deviation from it that is accepted: two quantiles, moved outwards by
-    ``slack`` times their distance."""
+    ``slack`` times their distance.  Few texts say little about how far good
+    ones go, so the fewer there are, the further out the limits move."""
     scored = materialize(trusted.where("log_perplexity IS NOT NULL")
                          .select("lang", "log_perplexity", F.char_length("text").alias("chars")), "trusted-scores")
     each = F.explode(F.array_distinct(F.array("lang", F.lit(None).cast("string")))).alias("lang")
@@ -181,9 +184,10 @@ def language_limits(trusted: DataFrame, quantile: float, slack: float) -> DataFr
     low, high = F.element_at("q", 1), F.element_at("q", 2)
     return (scored.join(broadcast_if_small(usual), scored["lang"].eqNullSafe(usual["lang"])).drop(usual["lang"])
             .groupBy("lang", "usual")
-            .agg(F.percentile_approx(_deviation(), [1 - quantile, quantile], 10000).alias("q"))
-            .select("lang", "usual", (low - slack * (high - low)).alias("least"),
-                    (high + slack * (high - low)).alias("most")))
+            .agg(F.percentile_approx(_deviation(), [1 - quantile, quantile], 10000).alias("q"),
+                 (slack + FEW_TEXTS / F.count("*")).alias("slack"))
+            .select("lang", "usual", (low - F.col("slack") * (high - low)).alias("least"),
+                    (high + F.col("slack") * (high - low)).alias("most")))
 
 
 def assess_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995,
@@ -191,8 +195,9 @@ def assess_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     """``documents`` (doc_id, text, lang and any others) with ``log_perplexity``
     and ``keep``.
 
-    The model and the limits come from all documents whose doc_id is in
-    ``trusted_ids``.  A language without trusted text, or a null one, is held
+    Documents whose doc_id is in ``trusted_ids`` are trusted.  The model learns
+    from half of them and the limits from all, since text that the model has
+    learned surprises it less than equally good new text.  A language without trusted text, or a null one, is held
     to the limits of all languages together.  A null or empty text is not
     kept.  Columns of the two new names are replaced.
     """
@@ -200,7 +205,7 @@ def assess_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     documents = documents.drop("log_perplexity", "keep")
     ids = broadcast_if_small(trusted_ids.select("doc_id").where("doc_id IS NOT NULL"))
     trusted = documents.select("doc_id", "text", "lang").join(ids, "doc_id", "left_semi")
-    model = spark.sparkContext.broadcast(fit_perplexity_model(trusted))
+    model = spark.sparkContext.broadcast(fit_perplexity_model(trusted.where(F.xxhash64("doc_id") % 2 == 0)))
     limits = materialize(language_limits(trusted.withColumn("log_perplexity", log_perplexity(F.col("text"), model)),
                                          quantile, slack), "perplexity-limits")
     pooled = limits.where("lang IS NULL").first()
