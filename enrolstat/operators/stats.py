@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Statistics in the order they are reported.
@@ -40,12 +40,17 @@ def summary_wide(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation as an aggregate, held to [-1, 1] against rounding.
+    NULL when either side is constant; rows where one is NULL are skipped."""
+    raw = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).cast("double")
+    return F.when(raw.isNotNull(), F.greatest(F.least(raw, F.lit(1.0)), F.lit(-1.0)))
+
+
 def pearson(df: DataFrame, x: str, y: str, out: str = "correlation") -> DataFrame:
     """Unweighted Pearson correlation over rows where both are non-null.
 
     NULL for fewer than two rows or when either column is constant.
     """
     pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    return pairs.agg(
-        F.try_divide(F.covar_samp(x, y),
-                     F.stddev_samp(x) * F.stddev_samp(y)).cast("double").alias(out))
+    return pairs.agg(correlation(F.col(x), F.col(y)).alias(out))

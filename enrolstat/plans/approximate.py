@@ -30,10 +30,12 @@ def approx_pincode_count(e: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
                   .alias("approx_pincode_count"))
 
 
-def approx_districts_per_state(e: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct districts per state; small counts come out exact."""
+def approx_districts_per_state(e: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct districts per state.  The sketch keeps few values as
+    they are, so small counts come out exact."""
     return e.groupBy("state").agg(
-        F.approx_count_distinct("district", rsd).cast("double").alias("approx_district_count"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("district", sketch_bits)).cast("double")
+         .alias("approx_district_count"))
 
 
 def approx_age_quantiles_by_state(e: DataFrame,

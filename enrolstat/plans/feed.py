@@ -253,7 +253,9 @@ def feed_correction_report(lines: DataFrame) -> DataFrame:
     rows = valid_rows(lines)
     resent = (rows.filter(F.col("file_name").endswith(RESENT_SUFFIX))
                   .withColumn("file_name",
-                              F.regexp_replace("file_name", r"_resent\.csv$", ".csv")))
+                              F.regexp_replace("file_name", r"_resent\.csv$", ".csv"))
+                  .join(lines.select("file_name").distinct(), "file_name", "left_semi"))
+
     def sums(df: DataFrame, prefix: str) -> DataFrame:
         return df.groupBy("file_name", "state").agg(
             F.count(F.lit(1)).alias(f"{prefix}_lines"),
@@ -271,7 +273,8 @@ def feed_correction_report(lines: DataFrame) -> DataFrame:
 _CORRECTIONS_CTE = r"""
 , resent AS (SELECT regexp_replace(file_name, '_resent\.csv$', '.csv') AS file_name, state,
                     generated, rejected
-             FROM v WHERE file_name LIKE '%\_resent.csv' ESCAPE '\'),
+             FROM v WHERE file_name LIKE '%\_resent.csv' ESCAPE '\'
+               AND regexp_replace(file_name, '_resent\.csv$', '.csv') IN (SELECT file_name FROM enrolment_feed_lines)),
 originals AS (SELECT DISTINCT regexp_replace(file_name, '_resent\.csv$', '.csv') AS file_name
               FROM enrolment_feed_lines WHERE file_name LIKE '%\_resent.csv' ESCAPE '\'),
 old AS (SELECT file_name, state, count(*) AS n, sum(generated) AS g, sum(rejected) AS r

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrolstat.operators import buckets as B
-from enrolstat.operators.stats import (SUMMARY_STATISTICS, pearson, summary_aggregates,
+from enrolstat.operators.stats import (SUMMARY_STATISTICS, correlation, pearson, summary_aggregates,
                                        summary_wide)
 from enrolstat.plans.totals import DEFAULT_REJECTION_STATES
 
@@ -60,7 +60,7 @@ def statistics_report(e: DataFrame,
     wanted = sorted(set(states))
     keep = (F.col("mobile_number") > 0) & F.col("age").isNotNull()
     x, y = F.when(keep, F.col("age")), F.when(keep, F.col("mobile_number"))
-    corr = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).cast("double")
+    corr = correlation(x, y)
     state = F.col("state")
     aggs = summary_aggregates(SUMMARY_COLUMNS)
     aggs += [corr.alias("_corr"),

@@ -62,13 +62,14 @@ def load_external_table(spark: SparkSession, rows: DataFrame | str, database: st
 
     The table is created at ``location`` if absent.  Text is quoted only when
     needed and surrounding spaces are kept, so empty text is written as
-    ``""`` and reads back as ``''``; only the marker ``\\N`` reads as NULL.
+    ``""`` and reads back as ``''``.  NULL is written as a marker with commas,
+    which no parsed field can hold, and only a line feed ends a row.
     """
     create_database(spark, database)
     name = f"{_ident(database)}.{_ident(table)}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_columns_ddl()}) USING csv "
-        f"OPTIONS (sep ',', dateFormat 'yyyyMMdd', nullValue '\\\\N', quote '\"', escape '\"', "
+        f"OPTIONS (sep ',', dateFormat 'yyyyMMdd', nullValue ',null,', lineSep '\\n', quote '\"', escape '\"', "
         f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
         f"COMMENT 'Enrolment rows parsed from delivered feed lines' "
         f"LOCATION {_literal(location)}")
@@ -102,15 +103,16 @@ def create_day_partitioned_table(spark: SparkSession, rows: DataFrame, database:
 def _insert_by_day(rows: DataFrame, name: str, replace_all: bool) -> None:
     spark = rows.sparkSession
     ordered = rows.select(*[c for c in ENROLMENT_COLUMNS if c != "reg_date"], "reg_date")
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "static" if replace_all else "dynamic")
-    try:
-        # Rebalance groups rows of a day into few files; adaptive execution
-        # splits a day that holds a large share of all rows across writers.
-        ordered.hint("rebalance", "reg_date").write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
+    location = (spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()["data_type"])
+    # The mode is set on this write alone: a session-wide setting could be
+    # changed by a parallel load, which would then remove all other days.
+    # Rebalance groups rows of a day into few files; adaptive execution splits
+    # a day that holds a large share of all rows across writers.
+    (ordered.hint("rebalance", "reg_date").write.mode("overwrite")
+            .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+            .partitionBy("reg_date").parquet(location))
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
 
 
 def replace_days(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:

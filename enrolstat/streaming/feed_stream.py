@@ -113,7 +113,9 @@ def _read_batches(spark: SparkSession, out_dir: str, empty_schema: str) -> DataF
     """Rows of the latest attempt of every batch written under ``out_dir``."""
     try:
         df = spark.read.option("basePath", out_dir).parquet(out_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise   # a folder that cannot be read is not an empty one
         return spark.createDataFrame([], empty_schema + ", batch_id int, attempt string")
     latest = (df.select("batch_id", "attempt").distinct()
                 .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))

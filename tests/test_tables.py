@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from enrolstat.sources import catalog
 from enrolstat.schema import ENROLMENT_COLUMNS
@@ -73,3 +74,14 @@ def test_replace_days_touches_only_the_feed_days(spark, scratch_dir):
         by_day[r[0]] += 1
     assert by_day[dt.date(2020, 1, 2)] == 1
     assert by_day[dt.date(2020, 1, 1)] == 3 and by_day[dt.date(2020, 1, 4)] == 2
+
+
+def test_external_table_keeps_control_characters_and_null_like_text(spark, scratch_dir):
+    """A carriage return inside a field and the text \\N, both made up, survive."""
+    from enrolstat.schema import ENROLMENT_COLUMNS
+    from enrolstat.sources import catalog
+    from enrolstat.session import unique_name
+    source = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/enrolment_counts.parquet").limit(3)
+    rows = source.select(*ENROLMENT_COLUMNS).withColumn("district", F.lit("New\rTown")).withColumn("state", F.lit("\\N"))
+    loaded = catalog.load_external_table(spark, rows, unique_name("edge"), "rows", f"{scratch_dir}/rows")
+    assert {(r["district"], r["state"]) for r in loaded.collect()} == {("New\rTown", "\\N")} and loaded.count() == 3
