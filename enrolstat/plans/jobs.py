@@ -341,13 +341,18 @@ def stream_feed_ingest(spark, data_dir):
     return S.ingested_rows(spark, out)
 
 
-def incremental_feed_load(spark, data_dir):
-    """The enrolment table plus every newly delivered file, each loaded once."""
-    out, ckpt = _stream_paths(spark, "incremental-load")
+def incremental_feed_load(spark, data_dir, work_dir=None):
+    """The enrolment table plus every newly delivered line, each loaded once.
+
+    ``work_dir`` keeps the loaded rows and the progress: a later call with the
+    same folder loads only what has been delivered since.  Without it the load
+    starts anew.
+    """
+    root = work_dir or new_work_dir(spark, "incremental-load")
     lines = S.read_line_stream(
         spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
-    S.run_until_caught_up(S.start_incremental_load(lines, out, ckpt))
-    return _e(spark, data_dir).unionByName(S.loaded_rows(spark, out))
+    S.run_until_caught_up(S.start_incremental_load(lines, f"{root}/out", f"{root}/checkpoint"))
+    return _e(spark, data_dir).unionByName(S.loaded_rows(spark, f"{root}/out"))
 
 
 def stream_state_running_totals(spark, data_dir):

@@ -3,10 +3,10 @@
 Lines are read as a stream of files in arrival order.  Each job:
 
 * parses lines with the same rules as the batch loader;
-* drops copies of a delivered line that reach the job within a week of each
-  other; the watermark runs on the time each micro-batch is processed, so no
-  line is ever too late to count however out of order files land, and the
-  de-duplication state holds only the keys of the last week;
+* drops lines that an earlier micro-batch has brought, however long ago: the
+  keys of all lines are kept in a table by day of arrival, and as copies of a
+  line share their time of arrival, a batch is compared only with the days that
+  it holds lines of;
 * writes each micro-batch with ``foreachBatch`` into a new folder
   ``batch_id=N/attempt=T``; if a batch runs again after a restart, its new
   attempt is written beside the old one and readers keep only the latest
@@ -17,8 +17,8 @@ Lines are read as a stream of files in arrival order.  Each job:
 
 Aggregating jobs write per-batch partial aggregates (small, exact and
 independent of arrival order); the report reads them back and combines the
-partials.  Only the running state totals keep keyed state across batches, as
-a streaming aggregation.
+partials.  The running state totals are written anew after each batch, from
+those of the batch before.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -36,8 +36,8 @@ from enrolstat.plans import feed as _feed_sql
 from enrolstat.schema import ENROLMENT_COLUMNS, FEED_LINE_SCHEMA, LINE_KEY, MANIFEST_SCHEMA
 from enrolstat.sources.feed import OUTCOME_VALID, parse_lines, parsed_for_storage
 
-# How long after a line is first processed a copy of it is still recognised.
-DEDUPE_WINDOW = "7 days"
+# Files of line keys that a batch writes for each day of arrival.
+KEY_FILES_PER_DAY = 4
 # A line is on time when it arrives within this many hours of its day's end.
 ON_TIME_HOURS = 48
 # An announced file is overdue when no line arrived within this many hours.
@@ -71,12 +71,37 @@ def read_manifest_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def distinct_line_stream(lines: DataFrame, window: str = DEDUPE_WINDOW) -> DataFrame:
-    """Each delivered line once: copies share file_name and line_no."""
-    return (lines.withColumn("_seen_at", F.current_timestamp())
-                 .withWatermark("_seen_at", window)
-                 .dropDuplicatesWithinWatermark(LINE_KEY)
-                 .drop("_seen_at"))
+def _read_if_there(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """None if nothing is at ``path``; a folder that cannot be read is an error."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+_SEEN_SCHEMA = "file_name string, line_no bigint, arrival_day date, batch_id bigint"
+
+
+def _seen_dir(out_dir: str) -> str:
+    return f"{out_dir}-seen-lines"
+
+
+def _new_lines(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """Each line of ``batch`` once, without those that earlier batches brought,
+    with its ``arrival_day`` (in UTC).  A batch that runs again does not see the
+    keys that it wrote before."""
+    day = F.floor(F.unix_seconds("received_at") / 86400)
+    batch = batch.withColumn("arrival_day", F.date_from_unix_date(F.coalesce(day, F.lit(0)).cast("int")))
+    days = ",".join(str(r[0]) for r in batch.select("arrival_day").distinct().collect())
+    reader = batch.sparkSession.read.schema(_SEEN_SCHEMA).option("basePath", seen_dir)
+    seen = _read_if_there(reader, f"{seen_dir}/arrival_day={{{days}}}") if days else None
+    if seen is not None:
+        seen = seen.filter(F.col("batch_id") < batch_id).select(*[F.col(c).alias(f"_{c}") for c in LINE_KEY])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINE_KEY]
+        batch = batch.join(seen, same, "left_anti")
+    return batch.dropDuplicates(LINE_KEY)
 
 
 def _attempt() -> str:
@@ -90,19 +115,31 @@ def _attempt_dir(out_dir: str, batch_id: int) -> str:
 
 
 def _batch_writer(out_dir: str, build: Callable[[DataFrame], DataFrame],
-                  partition_by: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
+                  ) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        build(batch).write.mode("errorifexists").parquet(_attempt_dir(out_dir, batch_id))
+    return write
+
+
+def _new_line_writer(out_dir: str, build: Callable[[DataFrame, int], DataFrame],
+                     partition_by: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
+    """Writes what ``build`` makes of a batch's new lines, and their keys.  If
+    either write fails, the batch runs again and does both anew."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = build(batch).write.mode("errorifexists")
-        if partition_by:
-            out = out.partitionBy(*partition_by)
-        out.parquet(_attempt_dir(out_dir, batch_id))
+        lines = _new_lines(batch, batch_id, _seen_dir(out_dir)).persist()
+        try:
+            (build(lines.drop("arrival_day"), batch_id).write.mode("errorifexists")
+                .partitionBy(*partition_by).parquet(_attempt_dir(out_dir, batch_id)))
+            (lines.select(*LINE_KEY, "arrival_day", F.lit(batch_id).cast("bigint").alias("batch_id"))
+                .repartition("arrival_day", F.pmod(F.xxhash64(*LINE_KEY), F.lit(KEY_FILES_PER_DAY)))
+                .write.mode("append").partitionBy("arrival_day", "batch_id").parquet(_seen_dir(out_dir)))
+        finally:
+            lines.unpersist()
     return write
 
 
-def _start(stream: DataFrame, write, checkpoint: str, name: str, available_now: bool = True,
-           output_mode: str = "append"):
-    w = (stream.writeStream.outputMode(output_mode)
-               .option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, write, checkpoint: str, name: str, available_now: bool = True):
+    w = (stream.writeStream.option("checkpointLocation", checkpoint)
                .queryName(name)
                .foreachBatch(write))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -111,11 +148,8 @@ def _start(stream: DataFrame, write, checkpoint: str, name: str, available_now:
 
 def _read_batches(spark: SparkSession, out_dir: str, empty_schema: str) -> DataFrame:
     """Rows of the latest attempt of every batch written under ``out_dir``."""
-    try:
-        df = spark.read.option("basePath", out_dir).parquet(out_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise   # a folder that cannot be read is not an empty one
+    df = _read_if_there(spark.read.option("basePath", out_dir), out_dir)
+    if df is None:
         return spark.createDataFrame([], empty_schema + ", batch_id int, attempt string")
     latest = (df.select("batch_id", "attempt").distinct()
                 .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
@@ -124,12 +158,13 @@ def _read_batches(spark: SparkSession, out_dir: str, empty_schema: str) -> DataF
 
 # Ingest: valid rows appended, invalid lines quarantined.
 
-def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                 name: str = "feed_ingest"):
     """Parse arriving lines; write valid rows, quarantined and blank lines
-    under ``out_dir/batch_id=N/outcome=...``."""
-    parsed = parsed_for_storage(parse_lines(distinct_line_stream(lines), dedupe=False))
-    return _start(parsed, _batch_writer(out_dir, lambda b: b, ("outcome",)),
-                  checkpoint, "feed_ingest", available_now)
+    under ``out_dir/batch_id=N/attempt=T/outcome=...``."""
+    def parsed(new: DataFrame, batch_id: int) -> DataFrame:
+        return parsed_for_storage(parse_lines(new, dedupe=False))
+    return _start(lines, _new_line_writer(out_dir, parsed, ("outcome",)), checkpoint, name, available_now)
 
 
 _INGEST_SCHEMA = ("file_name string, line_no bigint, line string, reason string, "
@@ -152,60 +187,56 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
               .select(*LINE_KEY, "line", "reason"))
 
 
-# Incremental load: each delivered file once, recorded in a ledger.
+# Incremental load: the ingest above, with a record of what was loaded.
 
 def start_incremental_load(lines: DataFrame, out_dir: str, checkpoint: str,
                            available_now: bool = True):
-    """Append the lines of newly delivered files; skip files already loaded.
-
-    ``out_dir/rows/batch_id=N`` holds the parsed lines of batch N and
-    ``out_dir/loaded_files/batch_id=N`` the files it loaded.  A replayed batch
-    sees only the ledger of earlier batches and rewrites its own folders, so
-    a restart neither loses nor repeats a file.
-    """
-    spark = lines.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ledger = _read_batches(spark, f"{out_dir}/loaded_files", "file_name string")
-        earlier = ledger.filter(F.col("batch_id") < batch_id).select("file_name")
-        fresh = batch.join(earlier, "file_name", "left_anti")
-        attempt = _attempt()
-        rows_dir = f"{out_dir}/rows/batch_id={batch_id}/attempt={attempt}"
-        (parsed_for_storage(parse_lines(fresh))
-            .write.mode("errorifexists").partitionBy("outcome").parquet(rows_dir))
-        # A batch of files that were all loaded before writes no data files.
-        (spark.read.schema(_INGEST_SCHEMA).parquet(rows_dir).select("file_name").distinct()
-            .write.mode("errorifexists")
-            .parquet(f"{out_dir}/loaded_files/batch_id={batch_id}/attempt={attempt}"))
-    return _start(lines, write, checkpoint, "incremental_feed_load", available_now)
+    """Append the rows of newly delivered files.  A file that is delivered again
+    adds nothing; one that arrives in parts is loaded part by part."""
+    return start_ingest(lines, out_dir, checkpoint, available_now, "incremental_feed_load")
 
 
 def loaded_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Valid rows appended by the incremental load: the 13 columns."""
-    return ingested_rows(spark, f"{out_dir}/rows").select(*ENROLMENT_COLUMNS)
+    return ingested_rows(spark, out_dir).select(*ENROLMENT_COLUMNS)
+
+
+def loaded_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The files loaded so far and how many lines each had, of any kind."""
+    seen = _read_if_there(spark.read.schema(_SEEN_SCHEMA), _seen_dir(out_dir))
+    if seen is None:
+        seen = spark.createDataFrame([], _SEEN_SCHEMA)
+    # A batch that ran twice has left its keys twice.
+    return seen.groupBy("file_name").agg(F.count_distinct("line_no").alias("lines"))
+
+
+# Running totals per state.
 
+_TOTALS = ("lines", "generated", "rejected")
+_TOTALS_SCHEMA = "state string, lines bigint, generated bigint, rejected bigint"
+
+
+def _valid(new: DataFrame) -> DataFrame:
+    return parse_lines(new, dedupe=False).filter(~F.col("blank") & F.col("reason").isNull())
 
-# Running totals per state, kept as streaming state.
 
 def start_state_totals(lines: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True):
-    """Running lines, generated and rejected per state over valid lines, kept
-    as streaming state; each batch writes the states it changed."""
-    parsed = parse_lines(distinct_line_stream(lines), dedupe=False)
-    valid = parsed.filter(~F.col("blank") & F.col("reason").isNull())
-    totals = valid.groupBy("state").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("generated").alias("generated"),
-        F.sum("rejected").alias("rejected"))
-    return _start(totals, _batch_writer(out_dir, lambda b: b), checkpoint,
-                  "state_running_totals", available_now, output_mode="update")
-
-
-def state_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest running totals of every state."""
-    df = _read_batches(spark, out_dir,
-                       "state string, lines bigint, generated bigint, rejected bigint")
-    latest = df.groupBy("state").agg(F.max_by(
-        F.struct("lines", "generated", "rejected"), "batch_id").alias("t"))
+    """Running lines, generated and rejected per state over valid lines; each
+    batch adds its own to the totals of the batch before and writes them all."""
+    def totals(new: DataFrame, batch_id: int) -> DataFrame:
+        before = state_totals(new.sparkSession, out_dir, batch_id)
+        own = _valid(new).select("state", F.lit(1).cast("bigint").alias("lines"), "generated", "rejected")
+        return own.unionByName(before).groupBy("state").agg(*[F.sum(c).alias(c) for c in _TOTALS])
+    return _start(lines, _new_line_writer(out_dir, totals), checkpoint, "state_running_totals", available_now)
+
+
+def state_totals(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
+    """The latest running totals of every state, or those before a batch."""
+    df = _read_batches(spark, out_dir, _TOTALS_SCHEMA)
+    if before_batch is not None:
+        df = df.filter(F.col("batch_id") < before_batch)
+    latest = df.groupBy("state").agg(F.max_by(F.struct(*_TOTALS), "batch_id").alias("t"))
     return latest.select("state", "t.lines", "t.generated", "t.rejected")
 
 
@@ -213,7 +244,7 @@ def state_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _on_time(received_at: str = "received_at", day: str = "reg_date") -> F.Column:
     cutoff = (F.unix_date(day).cast("bigint") + 1) * 86400 + ON_TIME_HOURS * 3600
-    return F.unix_seconds(received_at) <= cutoff
+    return F.unix_micros(received_at) <= cutoff * 1_000_000
 
 
 def start_daily_cutoff(lines: DataFrame, out_dir: str, checkpoint: str,
@@ -221,16 +252,13 @@ def start_daily_cutoff(lines: DataFrame, out_dir: str, checkpoint: str,
     """Per batch and enrolment day: sums of lines that arrived within 48 hours
     of the day's end, and a count of the lines that did not.  No per-day
     state is kept, so a day past its cutoff holds none."""
-    parsed = parse_lines(distinct_line_stream(lines), dedupe=False)
-    valid = parsed.filter(~F.col("blank") & F.col("reason").isNull())
-
-    def partials(batch: DataFrame) -> DataFrame:
+    def partials(new: DataFrame, batch_id: int) -> DataFrame:
         on_time = _on_time()
-        return batch.groupBy("reg_date").agg(
+        return _valid(new).groupBy("reg_date").agg(
             F.sum(F.when(on_time, F.col("generated"))).alias("generated"),
             F.sum(F.when(on_time, F.col("rejected"))).alias("rejected"),
             count_if(~on_time).alias("late_lines"))
-    return _start(valid, _batch_writer(out_dir, partials), checkpoint,
+    return _start(lines, _new_line_writer(out_dir, partials), checkpoint,
                   "daily_totals_late_cutoff", available_now)
 
 
@@ -250,13 +278,11 @@ def daily_totals_with_cutoff(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_hourly_arrivals(lines: DataFrame, out_dir: str, checkpoint: str,
                           available_now: bool = True):
     """Per batch, distinct lines per file and one-hour arrival window."""
-    distinct = distinct_line_stream(lines)
-
-    def partials(batch: DataFrame) -> DataFrame:
-        return (batch.groupBy(F.window("received_at", "1 hour").start.alias("window_start"),
-                              "file_name")
-                     .agg(F.count(F.lit(1)).alias("lines")))
-    return _start(distinct, _batch_writer(out_dir, partials), checkpoint,
+    def partials(new: DataFrame, batch_id: int) -> DataFrame:
+        return (new.groupBy(F.window("received_at", "1 hour").start.alias("window_start"),
+                            "file_name")
+                   .agg(F.count(F.lit(1)).alias("lines")))
+    return _start(lines.select(*LINE_KEY, "received_at"), _new_line_writer(out_dir, partials), checkpoint,
                   "hourly_arrivals", available_now)
 
 
@@ -295,7 +321,7 @@ def overdue_files(spark: SparkSession, arrivals_dir: str, manifest_dir: str,
     manifest = (_read_batches(spark, manifest_dir, "file_name string, delivered_at timestamp")
                 .groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at")))
     j = manifest.join(arrivals, "file_name", "left")
-    late = (F.unix_seconds("arrived_at") - F.unix_seconds("delivered_at")) > hours * 3600
+    late = (F.unix_micros("arrived_at") - F.unix_micros("delivered_at")) > hours * 3_600_000_000
     return (j.filter(F.col("arrived_at").isNull() | late)
              .select("file_name", "delivered_at", "arrived_at"))
 

@@ -50,6 +50,12 @@ def _key_rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _forget_commit(ckpt, batch_id):
+    """Remove the commit of a batch, with its checksum file."""
+    os.remove(f"{ckpt}/commits/{batch_id}")
+    os.remove(f"{ckpt}/commits/.{batch_id}.crc")
+
+
 def test_ingest_resumes_after_stop_and_replay(spark, odd_lines, scratch_dir):
     landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
     staged = _land(spark, odd_lines, landing, 4)
@@ -61,7 +67,7 @@ def test_ingest_resumes_after_stop_and_replay(spark, odd_lines, scratch_dir):
     # Forget the last commit, as if the job died after writing its output.
     commits = sorted(int(f) for f in os.listdir(f"{ckpt}/commits") if f.isdigit())
     S.run_until_caught_up(S.start_ingest(S.read_line_stream(spark, landing, 1), out, ckpt))
-    os.remove(f"{ckpt}/commits/{commits[-1] + len(staged) - 2}")
+    _forget_commit(ckpt, commits[-1] + len(staged) - 2)
     S.run_until_caught_up(S.start_ingest(S.read_line_stream(spark, landing, 1), out, ckpt))
     assert _key_rows(S.ingested_rows(spark, out)) == _key_rows(P.valid_rows(odd_lines))
     assert _key_rows(S.quarantined(spark, out)) == _key_rows(P.quarantined_lines(odd_lines))
@@ -133,3 +139,54 @@ def test_running_totals_resume_from_saved_state(spark, odd_lines, scratch_dir):
         F.sum("rejected").alias("rejected"))
     assert 0 < partial < valid.count()
     assert _key_rows(S.state_totals(spark, out)) == _key_rows(want)
+
+
+# Made-up lines of one delivered file.
+_FIELDS = "20160601,A Registrar,An Agency,Goa,North Goa,Bardez,403001,F,30,{},1,0,0"
+
+
+def _deliver(spark, landing, name, numbers):
+    """One landing file with the given lines of the delivered file."""
+    import datetime
+    at = datetime.datetime(2016, 6, 2, 10)
+    (spark.createDataFrame([("one.csv", n, _FIELDS.format(n), at) for n in numbers],
+                           "file_name string, line_no bigint, line string, received_at timestamp")
+     .coalesce(1).write.parquet(f"{landing}-{name}"))
+    os.makedirs(landing, exist_ok=True)
+    part, = (f for f in os.listdir(f"{landing}-{name}") if f.endswith(".parquet"))
+    shutil.copy(f"{landing}-{name}/{part}", f"{landing}/{name}.parquet")
+
+
+def test_parts_and_copies_of_a_file_count_each_line_once(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    starts = {"ingest": S.start_ingest, "load": S.start_incremental_load, "states": S.start_state_totals,
+              "daily": S.start_daily_cutoff, "hourly": S.start_hourly_arrivals}
+
+    def run():
+        for name, start in starts.items():
+            lines = S.read_line_stream(spark, landing, 1)
+            S.run_until_caught_up(start(lines, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-ckpt"))
+
+    _deliver(spark, landing, "first", [1, 2, 3])
+    run()
+    _deliver(spark, landing, "second", [3, 4, 5, 5, 6])    # a second part, with copies
+    run()
+    for name in starts:      # as if the job died after writing its last batch
+        _forget_commit(f"{scratch_dir}/{name}-ckpt", 1)
+    _deliver(spark, landing, "third", [1, 2, 6])           # nothing but copies
+    run()
+
+    rows = S.ingested_rows(spark, f"{scratch_dir}/ingest")
+    assert sorted(r.line_no for r in rows.collect()) == [1, 2, 3, 4, 5, 6]
+    assert sorted(r.generated for r in S.loaded_rows(spark, f"{scratch_dir}/load").collect()) == [1, 2, 3, 4, 5, 6]
+    assert _key_rows(S.loaded_files(spark, f"{scratch_dir}/load")) == [("one.csv", 6)]
+    assert _key_rows(S.state_totals(spark, f"{scratch_dir}/states")) == [("Goa", 6, 21, 6)]
+    assert [r[1:] for r in _key_rows(S.daily_totals_with_cutoff(spark, f"{scratch_dir}/daily"))] == [(21, 6, 0)]
+    assert [r[1:] for r in _key_rows(S.hourly_arrivals(spark, f"{scratch_dir}/hourly"))] == [(1, 6)]
+
+
+def test_second_call_with_the_same_folder_loads_nothing_twice(spark, root, scratch_dir):
+    from enrolstat.plans import jobs
+    data_dir = os.path.join(root, "sf0.001")
+    first = jobs.incremental_feed_load(spark, data_dir, scratch_dir).count()
+    assert jobs.incremental_feed_load(spark, data_dir, scratch_dir).count() == first
