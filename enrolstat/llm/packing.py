@@ -141,7 +141,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1,
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTokens(tokenizer_path)   # goes with the task, so later stages have the memory
+        known = WordTokens(tokenizer_path)
         packer = Packer(TaskContext.get().partitionId(), windows, step_tokens)
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded(batch["text"], known)):
@@ -149,5 +149,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1,
             yield from packer.take()
         packer.finish()
         yield from packer.take()
+        del known, packer
+        pa.system_memory_pool().release_unused()   # the worker process lives on
 
     return documents.select("doc_id", "text").mapInArrow(pack, PIECES)
