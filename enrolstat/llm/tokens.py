@@ -3,7 +3,8 @@
 Merging the bytes of a word into tokens is the costly part of tokenizing, and
 most words of a corpus repeat.  A task therefore keeps the ids of the words it
 has met and merges each new word once.  Words meet at white space, across which
-the supported tokenizers never merge.
+the supported tokenizers never merge.  Special strings, the tokens added to a
+vocabulary, are never torn apart: a word that holds one is encoded whole.
 """
 
 from __future__ import annotations
@@ -51,6 +52,13 @@ def whole_words(path: str) -> dict[str, int]:
             if found.ids == [i] and text[:1] == " " and text[1:].isalpha()}
 
 
+def _any_of(added: list) -> re.Pattern:
+    """Finds any of the added tokens; case is of no account for those that are
+    looked for in normalized text."""
+    return re.compile("|".join(f"(?i:{re.escape(t.content)})" if t.normalized else re.escape(t.content)
+                               for t in added) or r"(?!)")
+
+
 class WordTokens:
     """Ids of words, as little-endian 32-bit integers, merged once per word.
 
@@ -62,6 +70,10 @@ class WordTokens:
         self.tokenizer = load_tokenizer(path)
         normalizer = self.tokenizer.normalizer
         self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        added = list(self.tokenizer.get_added_tokens_decoder().values())
+        self.special = _any_of(added)
+        # These reach beyond a word, so texts that hold one are encoded whole.
+        self.wide = _any_of([t for t in added if t.lstrip or t.rstrip or re.search(r"\s", t.content)])
         self.marks: dict[str, bytes] = {}
         self.line_break = self.encode("\n")
         self.table = {w: np.uint32(i).astype("<u4").tobytes() for w, i in (proven or {}).items()}
@@ -84,14 +96,17 @@ class WordTokens:
 
     def _body(self, word: str) -> str:
         """The word without its case, where that is of no account, and without
-        the punctuation at its end, which is always a token run of its own."""
+        the punctuation at its end, which is a token run of its own unless a
+        special string reaches into it."""
+        if self.special.search(word):
+            return word
         body = word.rstrip(_PUNCTUATION)
         if not body[-1:].isalpha():
             return word
         return body.lower() if self.folds_case and body.isascii() and body.lstrip("\n").isalpha() else body
 
     def _merge(self, words: set[str]) -> None:
-        plain = [w for w in words if w.isalpha() or w[:1] == "\n" and w[1:].isalpha()]
+        plain = [w for w in words if (w.isalpha() or w[:1] == "\n" and w[1:].isalpha()) and not self.special.search(w)]
         groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
         spaced = ["".join([w if w[0] == "\n" else " " + w for w in g]) for g in groups]
         odd = words.difference(plain)
@@ -134,7 +149,7 @@ def encoded(texts: pa.Array, known: WordTokens) -> Iterator[list[bytes]]:
     memory at once.  A null counts as an empty text.
     """
     for _, some in text_slices(texts, SPLIT_BYTES):
-        split = [split_words(t) for t in some]
+        split = [None if known.wide.search(t) else split_words(t) for t in some]
         known.learn(set().union(*filter(None, split)))
         for text, words in zip(some, split):
             if words is None:

@@ -51,6 +51,12 @@ def test_token_counts_equal_the_tokenizer(spark):
     assert sorted(map(repr, [tuple(r)[:3] for r in found])) == sorted(map(repr, expected))
 
 
+def test_special_strings_between_single_spaces_are_one_token(spark):
+    path, _ = tokenizer("byte_bpe_50k.json")
+    found = token_counts.token_counts(rows(spark, [(1, "one <|endoftext|> two")]), path).first()
+    assert found["n_tokens"] == 4
+
+
 def test_packing_is_a_round_trip_without_padding(spark):
     path, plain = tokenizer("word_bpe_49k.json")
     texts = [(i, t) for i, t in TEXTS if i not in (None, 106)]
