@@ -1,8 +1,8 @@
-"""Personal data in texts, and the words near it that would give it away.
+"""Personal data in texts, and the words beside it that would give it away.
 
-Email, IP, card and phone numbers are found by their form.  A word that stands
-near one such value again and again, and seldom elsewhere, tells a reader who is
-meant even after the value is gone.  How much it tells is measured over the
+Email, IP, card and phone numbers are found by their form.  A word that occurs in
+the same documents as one such value again and again, and seldom in others, tells
+a reader who is meant even after the value is gone.  How much it tells is measured over the
 whole corpus: the information that the word carries about the value, as a share
 of all the information that naming the value would give.  Words beyond one
 threshold are generalised, beyond a higher one removed.
@@ -30,13 +30,10 @@ _PATTERNS = {
 }
 _WORD = r"\p{L}{3,}"
 
-# Words up to this many characters before and after a value count as near it.
-NEAR_CHARS = 48
 
-
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: Column | str) -> Column:
     """All matches of a pattern in a text: value, start and end in characters."""
-    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, F.lit(pattern), -1)
     none = F.from_json(F.lit('{"at": 0, "found": []}'),
                        "at int, found array<struct<value: string, start: int, end: int>>")
 
@@ -93,6 +90,16 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _words(text: Column) -> Column:
+    """The different words of a text, as they are written."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
+
+
+def _terms(text: Column) -> Column:
+    """The different words of a text, whatever their case."""
+    return F.array_distinct(F.transform(_words(text), F.lower))
+
+
 def find_disclosures(documents: DataFrame, generalise_at: float = 0.7, remove_at: float = 0.9,
                      min_documents: int = 3) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): its personal data and the words
@@ -100,50 +107,62 @@ def find_disclosures(documents: DataFrame, generalise_at: float = 0.7, remove_at
 
     Returns doc_id, ``row_key`` (a hash of doc_id and text), ``found`` (as
     ``personal_data`` gives it) and ``terms``, spans of words with ``removed``.  A
-    word discloses a value near it if it does so in at least ``min_documents``
-    documents and its information about the value reaches ``generalise_at`` of
-    the value's own.  Every word of every text counts.  A null or empty text
+    word discloses a value if both occur in at least ``min_documents`` documents
+    together and its information about the value reaches ``generalise_at`` of the
+    value's own.  Every word of every text counts, and a disclosing word is found
+    wherever it stands in a document that names the value.  A null or empty text
     has no spans; repeated rows have equal ones.
     """
     text = F.col("text")
-    near = F.transform(F.col("found"), lambda m: F.struct(
-        F.sha2(F.lower(m["value"]), 256).alias("entity"),
-        F.greatest(m["start"] - NEAR_CHARS, F.lit(0)).alias("from"), m["start"].alias("start"), m["end"].alias("end"),
-        F.substring(text, F.greatest(m["start"] - NEAR_CHARS, F.lit(0)) + 1,
-                    F.least(m["start"], F.lit(NEAR_CHARS))).alias("before"),
-        F.substring(text, m["end"] + 1, F.lit(NEAR_CHARS)).alias("after")))
-    rows = materialize(documents.select("doc_id", "text").withColumn("found", personal_data(text))
-                       .select("doc_id", _row_key().alias("row_key"), "found", near.alias("near")), "personal-data")
-
-    # Words near each value; one that the edge of the stretch may have cut is left out.
-    value = rows.where(F.size("near") > 0).select("row_key", F.inline("near"))
-    before = F.filter(located(F.col("before"), _WORD), lambda w: (w["start"] > 0) | (F.col("from") == 0))
-    after = F.filter(located(F.col("after"), _WORD), lambda w: w["end"] < NEAR_CHARS)
-    moved = F.concat(F.transform(before, lambda w: F.struct(
-        F.lower(w["value"]).alias("term"), (w["start"] + F.col("from")).alias("start"), (w["end"] + F.col("from")).alias("end"))),
-        F.transform(after, lambda w: F.struct(
-            F.lower(w["value"]).alias("term"), (w["start"] + F.col("end")).alias("start"), (w["end"] + F.col("end")).alias("end"))))
-    mentions = materialize(value.select("row_key", "entity", moved.alias("words"))
-                           .select("row_key", "entity", F.inline("words")), "near-words")
-
-    # How often a value is named, a word used, and both together.
-    pairs = (mentions.groupBy("entity", "term", "row_key").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("documents"))
-             .where(F.col("documents") >= min_documents))
-    pairs = materialize(pairs, "word-pairs")
-    named = value.groupBy("entity").agg(F.count("*").alias("named"))
-    word = F.explode(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))).alias("term")
-    used = (documents.select(word).join(broadcast_if_small(pairs.select("term").distinct()), "term", "left_semi")
-            .groupBy("term").agg(F.count("*").alias("used")))
-    total = value.agg(F.count("*").alias("n")).first()["n"]
-    chance = F.col("named") / F.lit(float(max(total, 1) + 1))
-    share = 1 + F.log(F.least(F.col("together") / F.col("used"), F.lit(1.0))) / -F.log(chance)
-    disclosing = (pairs.join(named, "entity").join(used, "term").withColumn("share", share)
+    keyed = documents.select("doc_id", "text", _row_key().alias("row_key"))
+    rows = materialize(keyed.withColumn("found", personal_data(text))
+                       .select("doc_id", "row_key", "found",
+                               F.when(F.size("found") > 0, _terms(text)).alias("words")), "personal-data")
+
+    # Values named in too few documents have no disclosing words.
+    entities = F.array_distinct(F.transform("found", lambda m: F.sha2(F.lower(m["value"]), 256)))
+    value = (rows.where(F.size("found") > 0).select("row_key", F.explode(entities).alias("entity"))
+             .groupBy("row_key", "entity").agg(F.count("*").alias("copies")))
+    named = materialize(value.groupBy("entity").agg(F.sum("copies").alias("named"), F.count("*").alias("documents"))
+                        .where(F.col("documents") >= min_documents).drop("documents"), "values")
+    value = materialize(value.join(broadcast_if_small(named), "entity"), "named-values")
+    mentions = (rows.join(broadcast_if_small(value.select("row_key").distinct()), "row_key", "left_semi")
+                .select("row_key", F.explode("words").alias("term")))
+
+    # In how many documents a word is used at all.
+    common = mentions.groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("term")
+    common = materialize(common, "words")
+    used = materialize(documents.select(F.explode(_terms(text)).alias("term"))
+                       .join(broadcast_if_small(common), "term", "left_semi")
+                       .groupBy("term").agg(F.count("*").alias("used")), "word-uses")
+
+    # Even if it stood in all documents that name the value, a word used in too
+    # many others could not disclose it: such pairs are left out before counting.
+    chance = F.col("named") / F.lit(float(rows.count() + 1))
+    possible = F.col("named") / F.col("used") >= 0.999 * F.pow(chance, F.lit(1 - generalise_at))
+    pairs = materialize(mentions.join(broadcast_if_small(used), "term").join(value, "row_key").where(possible),
+                        "word-pairs")
+    share = 1 + F.log(F.col("together") / F.col("used")) / -F.log(chance)
+    disclosing = (pairs.groupBy("entity", "term", "named", "used")
+                  .agg(F.count("*").alias("together"), F.round(F.sum(1 / F.col("copies"))).alias("documents"))
+                  .where(F.col("documents") >= min_documents).withColumn("share", share)
                   .where(F.col("share") >= generalise_at)
                   .select("entity", "term", (F.col("share") >= remove_at).alias("removed")))
-    terms = (mentions.join(disclosing, ["entity", "term"])
-             .groupBy("row_key", "start", "end").agg(F.max("removed").alias("removed"))
-             .groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "removed"))).alias("terms")))
+    told = materialize(pairs.join(disclosing, ["entity", "term"])
+                       .groupBy("row_key", "term").agg(F.max("removed").alias("removed"))
+                       .groupBy("row_key").agg(F.collect_list("term").alias("told"),
+                                               F.collect_list(F.when(F.col("removed"), F.col("term"))).alias("gone")),
+                       "disclosing-words")
+
+    # All places of these words, but for those inside the values themselves.
+    written = F.filter(_words(text), lambda w: F.array_contains("told", F.lower(w)))
+    places = located(text, F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(written, "|"), F.lit(r")(?!\p{L})")))
+    outside = F.filter(places, lambda w: ~F.exists("found", lambda m: (m["start"] < w["end"]) & (w["start"] < m["end"])))
+    terms = F.transform(outside, lambda w: F.struct(
+        w["start"].alias("start"), w["end"].alias("end"), F.array_contains("gone", F.lower(w["value"])).alias("removed")))
+    found = rows.join(told, "row_key").select("row_key", "found", "told", "gone").dropDuplicates(["row_key"])
+    terms = (keyed.select("row_key", "text").join(broadcast_if_small(found), "row_key")
+             .select("row_key", terms.alias("terms")).dropDuplicates(["row_key"]))
     none = F.from_json(F.lit("[]"), "array<struct<start: int, end: int, removed: boolean>>")
     return (rows.select("doc_id", "row_key", "found").join(terms, "row_key", "left")
             .withColumn("terms", F.coalesce("terms", none)))

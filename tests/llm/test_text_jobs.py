@@ -120,6 +120,14 @@ def test_words_that_disclose_are_removed(spark):
     assert clean[10] == "the letter and [EMAIL] the letter"
 
 
+def test_disclosing_words_are_removed_far_from_the_value(spark):
+    far = " the letter" * 50
+    texts = [(k, f"ann@mail.example wrote{far} Goldsmith{far} goldsmith, goldsmiths") for k in range(6)]
+    texts += [(10 + k, f"bob{k}@mail.example wrote{far} goldsmiths") for k in range(40)]
+    clean = {r["doc_id"]: r["text"] for r in disclosure.sanitise(rows(spark, texts + texts[:2])).collect()}
+    assert clean[0] == f"[EMAIL] wrote{far} {far} , goldsmiths" and clean[10] == f"[EMAIL] wrote{far} goldsmiths"
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = prose(3, 40)
     bench = rows(spark, [(7, " ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
