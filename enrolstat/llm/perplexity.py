@@ -31,7 +31,8 @@ BITS = 6
 SLICE_BYTES = 1 << 19
 # A text of this many characters counts half towards its deviation.
 STEADY_CHARS = 200
-# With this many texts of a language, its limits move out by their full distance.
+# With this many different texts of a language, its limits move out by their full
+# distance, and count as much as those of all languages together.
 FEW_TEXTS = 10
 
 
@@ -175,19 +176,27 @@ def language_limits(trusted: DataFrame, quantile: float, slack: float) -> DataFr
     usual log perplexity of ``trusted`` texts and the least and greatest
     deviation from it that is accepted: two quantiles, moved outwards by
     ``slack`` times their distance.  Few texts say little about how far good
-    ones go, so the fewer there are, the further out the limits move."""
+    ones go, so the fewer there are, the further out the limits move, and the
+    more they follow those of all languages.  Copies of a text count once."""
     scored = materialize(trusted.where("log_perplexity IS NOT NULL")
-                         .select("lang", "log_perplexity", F.char_length("text").alias("chars")), "trusted-scores")
+                         .select("lang", "log_perplexity", F.char_length("text").alias("chars"),
+                                 F.xxhash64("text").alias("key")).dropDuplicates(["lang", "key"]), "trusted-scores")
     each = F.explode(F.array_distinct(F.array("lang", F.lit(None).cast("string")))).alias("lang")
     scored = scored.select(each, "log_perplexity", "chars")
     usual = scored.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10000).alias("usual"))
     low, high = F.element_at("q", 1), F.element_at("q", 2)
-    return (scored.join(broadcast_if_small(usual), scored["lang"].eqNullSafe(usual["lang"])).drop(usual["lang"])
-            .groupBy("lang", "usual")
-            .agg(F.percentile_approx(_deviation(), [1 - quantile, quantile], 10000).alias("q"),
-                 (slack + FEW_TEXTS / F.count("*")).alias("slack"))
-            .select("lang", "usual", (low - F.col("slack") * (high - low)).alias("least"),
-                    (high + F.col("slack") * (high - low)).alias("most")))
+    own = materialize(
+        scored.join(broadcast_if_small(usual), scored["lang"].eqNullSafe(usual["lang"])).drop(usual["lang"])
+        .groupBy("lang", "usual")
+        .agg(F.percentile_approx(_deviation(), [1 - quantile, quantile], 10000).alias("q"),
+             (slack + FEW_TEXTS / F.count("*")).alias("slack"),
+             (F.count("*") / (F.count("*") + FEW_TEXTS)).alias("weight"))
+        .select("lang", "usual", "weight", (low - F.col("slack") * (high - low)).alias("least"),
+                (high + F.col("slack") * (high - low)).alias("most")), "own-limits")
+    pooled = own.where("lang IS NULL").select(F.col("least").alias("_least"), F.col("most").alias("_most"))
+    weight = F.when(F.col("lang").isNull(), 1.0).otherwise(F.col("weight"))
+    return own.crossJoin(F.broadcast(pooled)).select("lang", "usual", *[
+        (weight * F.col(c) + (1 - weight) * F.col(f"_{c}")).alias(c) for c in ("least", "most")])
 
 
 def assess_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995,

@@ -167,6 +167,16 @@ def test_quality_keeps_prose_and_rejects_symbols(spark):
     assert (keep[1000], keep[1001], keep[1002]) == (False, False, True)
 
 
+def test_one_trusted_text_does_not_reject_its_language(spark):
+    made = [(k, " ".join(prose(k, 80)) + ".", "xx") for k in range(200)]
+    made += [(1000 + k, " ".join(prose(1000 + max(k, 4), 80)) + ".", "yy") for k in range(40)]
+    data = rows(spark, made, "doc_id long, text string, lang string")
+    # The first five texts of the rare language are copies of one.
+    trusted = data.where("doc_id < 150 OR doc_id BETWEEN 1000 AND 1004").select("doc_id")
+    kept = perplexity.assess_quality(data, trusted).where("keep AND lang = 'yy'").count()
+    assert kept >= 36
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(5)
     made = [(k, [float(x) for x in v]) for k, v in enumerate(rng.normal(size=(600, 16)))]
