@@ -79,21 +79,25 @@ def _grams(texts: pa.Array, classes: np.ndarray):
 
 def count_grams(texts: DataFrame) -> DataFrame:
     """Occurrences (``n``) of every n-gram (``gram``) of highest order in the
-    column ``text``.  Tasks add up their own text before anything is shuffled."""
+    column ``text``, for each ``half`` (0 or 1).  Tasks add up their own text
+    before anything is shuffled."""
     classes = character_classes()
 
     def count(batches):
         seen, total = np.empty(0, np.uint32), np.empty(0)
         for batch in batches:
-            for _, _, grams in _grams(batch["text"], classes):
-                found, n = np.unique(grams, return_counts=True)
+            halves = batch["half"].to_numpy().astype(np.uint32) << np.uint32(BITS * ORDER)
+            for row, lengths, grams in _grams(batch["text"], classes):
+                found, n = np.unique(grams | np.repeat(halves[row:row + len(lengths)], lengths), return_counts=True)
                 seen, place = np.unique(np.concatenate([seen, found]), return_inverse=True)
                 total = np.bincount(place, np.concatenate([total, n]))
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int64)), pa.array(total.astype(np.int64))],
                                          ["gram", "n"])
 
-    return (texts.select("text").mapInArrow(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    size = 1 << BITS * ORDER
+    return (texts.select("text", F.col("half").cast("int")).mapInArrow(count, "gram long, n long")
+            .groupBy("gram").agg(F.sum("n").alias("n"))
+            .select((F.col("gram") % size).alias("gram"), F.floor(F.col("gram") / size).alias("half"), "n"))
 
 
 @dataclass
@@ -103,10 +107,10 @@ class PerplexityModel:
     classes: np.ndarray
 
 
-def fit_perplexity_model(trusted: DataFrame) -> PerplexityModel:
-    """Learn from all of ``trusted`` (text).  Without any text every character
-    is equally likely."""
-    level = materialize(count_grams(trusted), "gram-counts")
+def fit_perplexity_model(counts: DataFrame) -> PerplexityModel:
+    """Learn from the ``counts`` (gram, n) of trusted text.  Without any text every
+    character is equally likely."""
+    level = materialize(counts.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
     levels = {ORDER: level}
     for order in range(ORDER - 1, 0, -1):
         # A shorter n-gram counts once for each different character before it.
@@ -164,38 +168,52 @@ def log_perplexity(text: Column, model: Broadcast) -> Column:
     return surprise(text)
 
 
-def _deviation(usual: Column | str = "usual", chars: Column | str = "chars") -> Column:
-    """How far the perplexity lies from the usual one; less for short texts,
-    whose mean rests on few characters."""
-    usual, chars = (F.col(c) if isinstance(c, str) else c for c in (usual, chars))
-    return (F.col("log_perplexity") - usual) * chars / (chars + STEADY_CHARS)
+def _deviation(log_perplexity: Column | str, usual: Column | str, chars: Column | str = "chars") -> Column:
+    """How far a perplexity lies from the usual one; less for short texts, whose
+    mean rests on few characters."""
+    log_perplexity, usual, chars = (F.col(c) if isinstance(c, str) else c for c in (log_perplexity, usual, chars))
+    return (log_perplexity - usual) * chars / (chars + STEADY_CHARS)
 
 
 def language_limits(trusted: DataFrame, quantile: float, slack: float) -> DataFrame:
-    """Per ``lang``, and once for all languages together (``lang`` null), the
-    usual log perplexity of ``trusted`` texts and the least and greatest
-    deviation from it that is accepted: two quantiles, moved outwards by
-    ``slack`` times their distance.  Few texts say little about how far good
-    ones go, so the fewer there are, the further out the limits move, and the
-    more they follow those of all languages.  Copies of a text count once."""
-    scored = materialize(trusted.where("log_perplexity IS NOT NULL")
-                         .select("lang", "log_perplexity", F.char_length("text").alias("chars"),
+    """Per ``lang``, and once for all languages together (``lang`` null), what is
+    usual among ``trusted`` texts and how far from it is accepted.
+
+    ``learned`` is the log perplexity of a text by a model that has learned it,
+    ``fresh`` by one that has not; equally good new text lies between the two.
+    ``least`` is therefore the lowest accepted deviation from the usual
+    ``learned`` one, and ``most`` the highest from the usual ``fresh`` one.  Both
+    are quantiles, moved outwards by ``slack`` times the distance between the low
+    and the high one.  Few texts say little about how far good ones go, so the
+    fewer there are, the further out the limits move, and the more they follow
+    those of all languages.  Copies of a text count once.
+    """
+    scored = materialize(trusted.where("learned IS NOT NULL")
+                         .select("lang", "learned", "fresh", F.char_length("text").alias("chars"),
                                  F.xxhash64("text").alias("key")).dropDuplicates(["lang", "key"]), "trusted-scores")
     each = F.explode(F.array_distinct(F.array("lang", F.lit(None).cast("string")))).alias("lang")
-    scored = scored.select(each, "log_perplexity", "chars")
-    usual = scored.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10000).alias("usual"))
-    low, high = F.element_at("q", 1), F.element_at("q", 2)
+    scored = scored.select(each, "learned", "fresh", "chars")
+    usual = scored.groupBy("lang").agg(*[F.percentile_approx(c, 0.5, 10000).alias(f"usual_{c}")
+                                         for c in ("learned", "fresh")])
+
+    def spread(name: str) -> Column:
+        return F.percentile_approx(_deviation(name, f"usual_{name}"), [1 - quantile, quantile], 10000)
+
+    def moved(name: str, end: int) -> Column:
+        low, high = F.element_at(name, 1), F.element_at(name, 2)
+        return (high if end > 0 else low) + end * F.col("slack") * (high - low)
+
     own = materialize(
         scored.join(broadcast_if_small(usual), scored["lang"].eqNullSafe(usual["lang"])).drop(usual["lang"])
-        .groupBy("lang", "usual")
-        .agg(F.percentile_approx(_deviation(), [1 - quantile, quantile], 10000).alias("q"),
+        .groupBy("lang", "usual_learned", "usual_fresh")
+        .agg(spread("learned").alias("learned"), spread("fresh").alias("fresh"),
              (slack + FEW_TEXTS / F.count("*")).alias("slack"),
              (F.count("*") / (F.count("*") + FEW_TEXTS)).alias("weight"))
-        .select("lang", "usual", "weight", (low - F.col("slack") * (high - low)).alias("least"),
-                (high + F.col("slack") * (high - low)).alias("most")), "own-limits")
+        .select("lang", "usual_learned", "usual_fresh", "weight", moved("learned", -1).alias("least"),
+                moved("fresh", 1).alias("most")), "own-limits")
     pooled = own.where("lang IS NULL").select(F.col("least").alias("_least"), F.col("most").alias("_most"))
     weight = F.when(F.col("lang").isNull(), 1.0).otherwise(F.col("weight"))
-    return own.crossJoin(F.broadcast(pooled)).select("lang", "usual", *[
+    return own.crossJoin(F.broadcast(pooled)).select("lang", "usual_learned", "usual_fresh", *[
         (weight * F.col(c) + (1 - weight) * F.col(f"_{c}")).alias(c) for c in ("least", "most")])
 
 
@@ -205,25 +223,35 @@ def assess_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     and ``keep``.
 
     Documents whose doc_id is in ``trusted_ids`` are trusted.  The model learns
-    from half of them and the limits from all, since text that the model has
-    learned surprises it less than equally good new text.  A language without trusted text, or a null one, is held
-    to the limits of all languages together.  A null or empty text is not
-    kept.  Columns of the two new names are replaced.
+    from all of them.  Since text that a model has learned surprises it less than
+    equally good new text, each half of them is also scored by a model of the
+    other half, to set the limits; copies of a text are in the same half.  A
+    language without trusted text, or a null one, is held to the limits of all
+    languages together.  A null or empty text is not kept.  Columns of the two
+    new names are replaced.
     """
-    spark = documents.sparkSession
+    context = documents.sparkSession.sparkContext
     documents = documents.drop("log_perplexity", "keep")
+    text, half = F.col("text"), F.pmod(F.xxhash64("text"), F.lit(2))
     ids = broadcast_if_small(trusted_ids.select("doc_id").where("doc_id IS NOT NULL"))
-    trusted = documents.select("doc_id", "text", "lang").join(ids, "doc_id", "left_semi")
-    model = spark.sparkContext.broadcast(fit_perplexity_model(trusted.where(F.xxhash64("doc_id") % 2 == 0)))
-    limits = materialize(language_limits(trusted.withColumn("log_perplexity", log_perplexity(F.col("text"), model)),
-                                         quantile, slack), "perplexity-limits")
+    trusted = documents.select("doc_id", "text", "lang", half.alias("half")).join(ids, "doc_id", "left_semi")
+    counts = materialize(count_grams(trusted), "half-counts")
+    model = context.broadcast(fit_perplexity_model(counts))
+    others = [context.broadcast(fit_perplexity_model(counts.where(F.col("half") != k))) for k in (0, 1)]
+    fresh = F.coalesce(*[log_perplexity(F.when(F.col("half") == k, text), other) for k, other in enumerate(others)])
+    limits = materialize(language_limits(trusted.select("text", "lang", log_perplexity(text, model).alias("learned"),
+                                                        fresh.alias("fresh")), quantile, slack), "perplexity-limits")
+    for other in others:
+        other.unpersist()
     pooled = limits.where("lang IS NULL").first()
-    bounds = {c: F.coalesce(F.col(f"limit.{c}"), F.lit(pooled[c] if pooled else None).cast("double"))
-              for c in ("usual", "least", "most")}
+    names = ("usual_learned", "usual_fresh", "least", "most")
+    bounds = {c: F.coalesce(F.col(f"limit.{c}"), F.lit(pooled[c] if pooled else None).cast("double")) for c in names}
     own = broadcast_if_small(limits.where("lang IS NOT NULL").select(
-        F.col("lang").alias("_lang"), F.struct("usual", "least", "most").alias("limit")))
-    kept = _deviation(bounds["usual"], F.char_length("text")).between(bounds["least"], bounds["most"])
-    return (documents.withColumn("log_perplexity", log_perplexity(F.col("text"), model))
+        F.col("lang").alias("_lang"), F.struct(*names).alias("limit")))
+    chars = F.char_length("text")
+    kept = ((_deviation("log_perplexity", bounds["usual_learned"], chars) >= bounds["least"])
+            & (_deviation("log_perplexity", bounds["usual_fresh"], chars) <= bounds["most"]))
+    return (documents.withColumn("log_perplexity", log_perplexity(text, model))
             .join(own, F.col("lang") == F.col("_lang"), "left")
             .withColumn("keep", F.coalesce(kept, F.lit(False)))
             .select(*documents.columns, "log_perplexity", "keep"))

@@ -177,6 +177,16 @@ def test_one_trusted_text_does_not_reject_its_language(spark):
     assert kept >= 36
 
 
+def test_every_trusted_text_is_learned(spark):
+    made = [(k, " ".join(prose(k, 80)) + ".", "xx") for k in range(60)]
+    made += [(1000 + k, " ".join(prose(k, 80, letters)) + ".", letters)
+             for k in range(8) for letters in ("mnop", "qrst", "uvwx", "ijkl", "yzij", "klqr")]
+    data = rows(spark, made, "doc_id long, text string, lang string")
+    trusted = data.where("doc_id <= 1000").select("doc_id")   # one text of each rare language
+    found = perplexity.assess_quality(data, trusted).where("doc_id >= 1000").collect()
+    assert all(r["log_perplexity"] < 3 for r in found) and sum(r["keep"] for r in found) >= 44
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(5)
     made = [(k, [float(x) for x in v]) for k, v in enumerate(rng.normal(size=(600, 16)))]
