@@ -186,11 +186,12 @@ def language_limits(trusted: DataFrame, quantile: float, slack: float) -> DataFr
     are quantiles, moved outwards by ``slack`` times the distance between the low
     and the high one.  Few texts say little about how far good ones go, so the
     fewer there are, the further out the limits move, and the more they follow
-    those of all languages.  Copies of a text count once.
+    those of all languages.  Copies of a text (``key``, of ``chars`` characters)
+    count once, and its two scores may be in different rows.
     """
-    scored = materialize(trusted.where("learned IS NOT NULL")
-                         .select("lang", "learned", "fresh", F.char_length("text").alias("chars"),
-                                 F.xxhash64("text").alias("key")).dropDuplicates(["lang", "key"]), "trusted-scores")
+    scored = materialize(trusted.groupBy("lang", "key", "chars").agg(F.max("learned").alias("learned"),
+                                                                     F.max("fresh").alias("fresh"))
+                         .where("learned IS NOT NULL"), "trusted-texts")
     each = F.explode(F.array_distinct(F.array("lang", F.lit(None).cast("string")))).alias("lang")
     scored = scored.select(each, "learned", "fresh", "chars")
     usual = scored.groupBy("lang").agg(*[F.percentile_approx(c, 0.5, 10000).alias(f"usual_{c}")
@@ -236,13 +237,19 @@ def assess_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     ids = broadcast_if_small(trusted_ids.select("doc_id").where("doc_id IS NOT NULL"))
     trusted = documents.select("doc_id", "text", "lang", half.alias("half")).join(ids, "doc_id", "left_semi")
     counts = materialize(count_grams(trusted), "half-counts")
+
+    def scores(texts: DataFrame, model: Broadcast, name: str) -> DataFrame:
+        return materialize(texts.select("lang", F.xxhash64("text").alias("key"), F.char_length("text").alias("chars"),
+                                        log_perplexity(text, model).alias(name)), "trusted-scores")
+
+    scored = []
+    for k in (0, 1):   # one model at a time, as every executor stores each
+        other = context.broadcast(fit_perplexity_model(counts.where(F.col("half") != k)))
+        scored.append(scores(trusted.where(F.col("half") == k), other, "fresh"))
+        other.destroy()
     model = context.broadcast(fit_perplexity_model(counts))
-    others = [context.broadcast(fit_perplexity_model(counts.where(F.col("half") != k))) for k in (0, 1)]
-    fresh = F.coalesce(*[log_perplexity(F.when(F.col("half") == k, text), other) for k, other in enumerate(others)])
-    limits = materialize(language_limits(trusted.select("text", "lang", log_perplexity(text, model).alias("learned"),
-                                                        fresh.alias("fresh")), quantile, slack), "perplexity-limits")
-    for other in others:
-        other.unpersist()
+    scored = scored[0].unionByName(scored[1]).unionByName(scores(trusted, model, "learned"), allowMissingColumns=True)
+    limits = materialize(language_limits(scored, quantile, slack), "perplexity-limits")
     pooled = limits.where("lang IS NULL").first()
     names = ("usual_learned", "usual_fresh", "least", "most")
     bounds = {c: F.coalesce(F.col(f"limit.{c}"), F.lit(pooled[c] if pooled else None).cast("double")) for c in names}
