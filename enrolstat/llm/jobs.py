@@ -7,6 +7,7 @@ have at the same path; it defaults to the environment variable TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,19 @@ from pyspark.sql import functions as F
 from enrolstat.llm import for_texts
 from enrolstat.llm.decontamination import contaminated_documents
 from enrolstat.llm.disclosure import disclosure_report
+from enrolstat.llm.filter_audit import audit_orders, count_failures
 from enrolstat.llm.jaccard_join import similar_documents
 from enrolstat.llm.language import fit_language_model, predict_language
 from enrolstat.llm.neighbours import nearest_neighbours
 from enrolstat.llm.packing import pack_documents
 from enrolstat.llm.perplexity import assess_quality
 from enrolstat.llm.perspectives import rotate_perspectives
+from enrolstat.llm.source_mix import mix_sources
 from enrolstat.llm.token_counts import token_counts
 from enrolstat.llm.toxicity import expected_severity, fit_severity_model
+from enrolstat.llm.vector_codes import encode_vectors, fit_codebooks
+from enrolstat.operators.joins import broadcast_if_small
+from enrolstat.session import materialize
 
 # Labelled documents of each grade that the severity model is fitted to.
 GRADE_SAMPLE = 4000
@@ -107,3 +113,31 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other, whatever the way there."""
     return similar_documents(_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources."""
+    return mix_sources(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors, those of all with the
+    same label, and a checksum of the codebooks."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors)
+    if books is None:
+        return vectors.where("false").select("vec_id", F.lit("").alias("code"), *[F.lit(0).cast("long").alias(c) for c in (
+            "error", "label_error")], F.lit("").alias("codebooks_sha256"))
+    coded = materialize(encode_vectors(vectors, books), "vector-codes")
+    longest = F.lit((1 << 63) - 1)
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(
+        F.least(F.sum(F.col("error").cast("decimal(38,0)")), longest).cast("long").alias("label_error"))
+    numbers = ",".join(str(x) for part in books.parts for x in part.ravel())
+    return coded.join(broadcast_if_small(labels), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language in each of their orders."""
+    return audit_orders(count_failures(spark, f"{data_dir}/documents.parquet", _table(spark, data_dir, "labels")))
