@@ -5,6 +5,7 @@ smaller id.  Which document that is can change while files arrive, so they are
 read as a stream, a few at a time.  State that is kept for every text holds the
 smallest id so far and what the documents with it fail.  When a smaller id
 arrives, what was counted for them is taken back and counted again as a copy.
+Some hundreds of texts share a key of the state, as Python is called once per key.
 
 What arrives in counters is small: documents by part of the corpus, by the set of
 filters that they fail and by label.  Any order of the filters follows from these.
@@ -27,10 +28,15 @@ from enrolstat.streaming.feed_stream import single_file_source
 
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
+# Texts that share a key of the state, on average, and files that share a store of it.
+TEXTS_PER_KEY = 500
+FILES_PER_STORE = 64
 _SPACE = r"\x20\x09-\x0D"
 
-_CELL = "part string, failed int, good boolean, toxic boolean, n long"
-_STATE = "doc_id long, parts array<string>, failed array<int>, good array<boolean>, toxic array<boolean>, n array<long>"
+# Bits of ``marks``: what a document fails, and its labels.
+GOOD, TOXIC = 32, 64
+_CHANGES = "part string, marks int, n long"
+_STATE = "text_key array<binary>, doc_id array<long>, part array<string>, marks array<int>, n array<long>"
 
 
 def failed_alone(text: Column) -> Column:
@@ -58,36 +64,35 @@ def _gathered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in frames:
         rows["n"] = 1
         if not rows["text_key"].is_unique:
-            least = rows.groupby("text_key")["doc_id"].transform("min")
-            same = ["text_key", rows["doc_id"] == least, "part", "failed", "good", "toxic"]
-            grouped = rows.assign(first=same[1]).groupby(["text_key", "first", *same[2:]], as_index=False)
-            rows = grouped.agg(doc_id=("doc_id", "min"), n=("n", "sum"))
-        yield rows[["text_key", "doc_id", "part", "failed", "good", "toxic", "n"]]
+            rows["first"] = rows["doc_id"] == rows.groupby("text_key")["doc_id"].transform("min")
+            rows = rows.groupby(["state_key", "text_key", "first", "part", "marks"], as_index=False).agg(
+                doc_id=("doc_id", "min"), n=("n", "sum"))
+        yield rows[["state_key", "text_key", "doc_id", "part", "marks", "n"]]
 
 
 def _settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What newly arrived documents with one text change in the counters."""
-    least, first = None, {}
-    if state.exists:
-        least, *cells = state.get
-        first = dict(zip(zip(*cells[:4]), cells[4]))
+    """What newly arrived documents change in the counters."""
+    # For each text, the smallest id and the documents that have it, by part and marks.
+    texts: dict[bytes, tuple[int, Counter]] = {}
+    for text, doc_id, part, marks, n in zip(*state.get) if state.exists else ():
+        texts.setdefault(text, (doc_id, Counter()))[1][part, marks] += n
     changes: Counter = Counter()
     for rows in frames:
-        for doc_id, part, failed, good, toxic, n in zip(*(rows[c].tolist() for c in rows.columns if c != "text_key")):
+        for text, doc_id, part, marks, n in zip(*(rows[c].tolist() for c in ("text_key", "doc_id", "part", "marks", "n"))):
+            least, first = texts.get(text, (None, {}))
             if least is None or doc_id < least:
-                for (p, f, g, t), m in first.items():
-                    changes[p, f, g, t] -= m
-                    changes[p, f | COPY, g, t] += m
-                least, first = doc_id, {}
+                for (p, m), before in first.items():
+                    changes[p, m] -= before
+                    changes[p, m | COPY] += before
+                least, first = texts[text] = doc_id, Counter()
             if doc_id == least:
-                first[part, failed, good, toxic] = first.get((part, failed, good, toxic), 0) + n
-                changes[part, failed, good, toxic] += n
+                first[part, marks] += n
+                changes[part, marks] += n
             else:
-                changes[part, failed | COPY, good, toxic] += n
-    state.update((least, *map(list, zip(*first)), list(first.values())))
-    changed = [(*cell, n) for cell, n in changes.items() if n]
-    if changed:
-        yield pd.DataFrame(changed, columns=["part", "failed", "good", "toxic", "n"])
+                changes[part, marks | COPY] += n
+    kept = [(text, least, *cell, n) for text, (least, first) in texts.items() for cell, n in first.items()]
+    state.update(tuple(map(list, zip(*kept))))
+    yield pd.DataFrame([(*cell, n) for cell, n in changes.items()], columns=["part", "marks", "n"])
 
 
 def count_failures(spark: SparkSession, documents_path: str, labels: DataFrame, batches: int = 4) -> DataFrame:
@@ -102,42 +107,51 @@ def count_failures(spark: SparkSession, documents_path: str, labels: DataFrame,
     """
     home = new_work_dir(spark, "filter-audit")
     changes_dir = f"{home}/changes"
-    session = _streaming_session(spark)
+    table = spark.read.parquet(documents_path)
+    files = len(table.inputFiles())
+    session = _streaming_session(spark, files)
     (labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id"))
-     .agg(*[F.coalesce(F.max(F.col(c) == 1), F.lit(False)).alias(flag) for c, flag in (("quality", "good"), ("toxic", "toxic"))])
+     .agg((F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0))
+           + F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0))).alias("labels"))
      .write.parquet(f"{home}/labels"))
-    spark.createDataFrame([], _CELL).write.parquet(f"{changes_dir}/batch=-1")
+    spark.createDataFrame([], _CHANGES).write.parquet(f"{changes_dir}/batch=-1")
 
-    table = session.read.parquet(documents_path)
     stream = (session.readStream.schema(table.schema)
-              .option("maxFilesPerTrigger", max(1, math.ceil(len(table.inputFiles()) / batches)))
+              .option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
               .parquet(single_file_source(documents_path)))
-    read = stream.select(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_key"), "doc_id",
-                         F.coalesce("lang", F.lit("")).alias("part"), failed_alone(F.col("text")).alias("failed"))
-    rows = read.join(session.read.parquet(f"{home}/labels"), F.col("doc_id") == F.col("_id"), "left").select(
-        "text_key", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "part", "failed",
-        *[F.coalesce(flag, F.lit(False)).alias(flag) for flag in ("good", "toxic")])
-    changes = (rows.mapInPandas(_gathered, f"text_key binary, doc_id long, {_CELL}").groupBy("text_key")
-               .applyInPandasWithState(_settle, _CELL, _STATE, "update", GroupStateTimeout.NoTimeout))
+    texts = stream.select(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_key"), "doc_id",
+                          F.coalesce("lang", F.lit("")).alias("part"), failed_alone(F.col("text")).alias("failed"))
+    rows = texts.join(session.read.parquet(f"{home}/labels"), F.col("doc_id") == F.col("_id"), "left").select(
+        F.pmod(F.xxhash64("text_key"), F.lit(table.count() // TEXTS_PER_KEY + 1)).alias("state_key"), "text_key",
+        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "part",
+        (F.col("failed") + F.coalesce("labels", F.lit(0))).alias("marks"))
+    changes = (rows.mapInPandas(_gathered, f"state_key long, text_key binary, doc_id long, {_CHANGES}").groupBy("state_key")
+               .applyInPandasWithState(_settle, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("part", "failed", "good", "toxic").agg(F.sum("n").alias("n"))
+        (batch.groupBy("part", "marks").agg(F.sum("n").alias("n"))
          .write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}"))
 
     (changes.writeStream.outputMode("update").option("checkpointLocation", f"{home}/progress")
      .trigger(availableNow=True).foreachBatch(write).start().awaitTermination())
-    found = spark.read.schema(f"{_CELL}, batch long").parquet(changes_dir)
-    return found.groupBy("part", "failed", "good", "toxic").agg(F.sum("n").alias("n")).where("n > 0")
+    found = spark.read.schema(f"{_CHANGES}, batch long").parquet(changes_dir)
+    marks = F.col("marks")
+    return found.groupBy("part", "marks").agg(F.sum("n").alias("n")).where("n > 0").select(
+        "part", marks.bitwiseAND(GOOD - 1).alias("failed"), (marks.bitwiseAND(GOOD) > 0).alias("good"),
+        (marks.bitwiseAND(TOXIC) > 0).alias("toxic"), "n")
 
 
-def _streaming_session(spark: SparkSession) -> SparkSession:
-    """A session of its own, whose texts' state may exceed the memory."""
+def _streaming_session(spark: SparkSession, files: int) -> SparkSession:
+    """A session of its own, in which the texts' state may exceed the memory.  It is
+    spread over one store per core at least, and more for many files: a stream keeps
+    their number, so it cannot be left to adaptive execution."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", max(spark.sparkContext.defaultParallelism, files // FILES_PER_STORE))
     state = "spark.sql.streaming.stateStore"
     session.conf.set(f"{state}.providerClass",
                      "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    session.conf.set(f"{state}.rocksdb.boundedMemoryUsage", "true")
-    session.conf.set(f"{state}.rocksdb.changelogCheckpointing.enabled", "true")
+    for name, value in (("boundedMemoryUsage", "true"), ("changelogCheckpointing.enabled", "true"), ("allowFAllocate", "false")):
+        session.conf.set(f"{state}.rocksdb.{name}", value)
     return session
 
 
