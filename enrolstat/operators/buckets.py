@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrolstat.functions import pct
@@ -54,16 +54,8 @@ def acceptance_by_bucket(e: DataFrame, buckets: int = 10,
 def acceptance_from_ages(per_age: DataFrame, buckets: int = 10,
                          group: Sequence[str] = ()) -> DataFrame:
     """acceptance_by_bucket over a table already reduced by ages_of."""
-    if buckets < 1:
-        raise ValueError("buckets must be at least 1")
-    # The bounds are scalar subqueries: computed once over the small table and
-    # used as values, with no join.
-    lo = per_age.agg(F.min("age")).scalar()
-    width = per_age.agg(
-        F.ceil((F.max("age") - F.min("age")) / F.lit(buckets)).cast("bigint")).scalar()
-    idx = F.when(width == 0, F.lit(1)).otherwise(
-        F.greatest(F.lit(1), F.ceil((F.col("age") - lo) / width)))
-    placed = per_age.withColumn("bucket", idx.cast("bigint"))
+    lo, width = _scalar_bounds(per_age, buckets)
+    placed = in_buckets(per_age, buckets)
     agg = (placed.groupBy(*group, "bucket")
                  .agg(F.sum("g").alias("g"), F.sum("r").alias("r")))
     low = lo + (F.col("bucket") - 1) * width
@@ -74,3 +66,20 @@ def acceptance_from_ages(per_age: DataFrame, buckets: int = 10,
         F.concat_ws("_", low.cast("string"), high.cast("string")).alias("age_group"),
         pct("g", F.col("g") + F.col("r")).alias("percentage_summary"),
     )
+
+
+def _scalar_bounds(per_age: DataFrame, buckets: int) -> tuple[Column, Column]:
+    """Least age and bucket width as scalar subqueries: computed once over the
+    small table and used as values, with no join."""
+    if buckets < 1:
+        raise ValueError("buckets must be at least 1")
+    width = F.ceil((F.max("age") - F.min("age")) / F.lit(buckets)).cast("bigint")
+    return per_age.agg(F.min("age")).scalar(), per_age.agg(width).scalar()
+
+
+def in_buckets(per_age: DataFrame, buckets: int = 10) -> DataFrame:
+    """A table reduced by ages_of, with the number of each age's ``bucket``."""
+    lo, width = _scalar_bounds(per_age, buckets)
+    idx = F.when(width == 0, F.lit(1)).otherwise(
+        F.greatest(F.lit(1), F.ceil((F.col("age") - lo) / width)))
+    return per_age.withColumn("bucket", idx.cast("bigint"))

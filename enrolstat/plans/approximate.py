@@ -32,9 +32,11 @@ def approx_pincode_count(e: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
 
 def approx_districts_per_state(e: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct districts per state.  The sketch keeps few values as
-    they are, so small counts come out exact."""
+    they are, so small counts come out exact.  It skips empty text, which is a
+    name like any other here, so every name is given a first character."""
+    name = F.concat(F.lit("="), F.col("district"))
     return e.groupBy("state").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("district", sketch_bits)).cast("double")
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, sketch_bits)).cast("double")
          .alias("approx_district_count"))
 
 

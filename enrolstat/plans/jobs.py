@@ -8,10 +8,11 @@ buckets, the listed states) are those of the reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from enrolstat.plans import (activity, approximate, coverage, feed, gender, models, quality,
+from enrolstat.plans import (activity, approximate, audits, changes, coverage, deliveries, feed, gender, models, quality,
                              statistics, totals)
-from enrolstat.session import new_work_dir, unique_name
+from enrolstat.session import materialize, new_work_dir, unique_name
 from enrolstat.sources import catalog, tables
 from enrolstat.sources import feed as feed_parse
 from enrolstat.sources.tables import table_path
@@ -225,6 +226,30 @@ def agency_day_anomalies(spark, data_dir):
     return activity.agency_day_anomalies(_e(spark, data_dir))
 
 
+def acceptance_change_by_state(spark, data_dir):
+    return changes.acceptance_change_by_state(_e(spark, data_dir))
+
+
+def district_age_profile_drift(spark, data_dir):
+    return changes.district_age_profile_drift(_e(spark, data_dir))
+
+
+def state_card_forecast(spark, data_dir):
+    return changes.state_card_forecast(_e(spark, data_dir))
+
+
+def agency_rejections_vs_expected(spark, data_dir):
+    return audits.agency_rejections_vs_expected(_e(spark, data_dir))
+
+
+def card_audit_sample(spark, data_dir):
+    return audits.card_audit_sample(_e(spark, data_dir))
+
+
+def public_release_table(spark, data_dir):
+    return audits.public_release_table(_e(spark, data_dir))
+
+
 # Quality
 def dedupe_enrolment_rows(spark, data_dir):
     return quality.dedupe_enrolment_rows(_e(spark, data_dir))
@@ -256,6 +281,19 @@ def pincode_directory_check(spark, data_dir):
         _e(spark, data_dir), tables.pincode_directory(spark, data_dir))
 
 
+def standardise_district_names(spark, data_dir):
+    """The enrolment table with official district names; the spellings that were
+    corrected, and those left for review, are listed in a new shared folder."""
+    e = _e(spark, data_dir)
+    names = materialize(quality.official_district_names(e, tables.pincode_directory(spark, data_dir)), "district-names")
+    out = new_work_dir(spark, "district-spellings")
+    names.where("official IS NOT NULL").write.parquet(f"{out}/corrected")
+    names.where("official IS NULL").drop("official").write.parquet(f"{out}/review")
+    print(f"district spellings: {spark.read.parquet(f'{out}/corrected').count()} corrected, "
+          f"{spark.read.parquet(f'{out}/review').count()} for review, listed at {out}")
+    return quality.with_official_districts(e, names)
+
+
 def place_name_components(spark, data_dir):
     return quality.place_name_components(
         _e(spark, data_dir), tables.pincode_directory(spark, data_dir))
@@ -295,6 +333,14 @@ def latest_resend_wins(spark, data_dir):
     return feed.latest_resend_wins(_lines(spark, data_dir))
 
 
+def near_copy_files(spark, data_dir):
+    return deliveries.near_copy_files(_lines(spark, data_dir))
+
+
+def daily_totals_as_known(spark, data_dir):
+    return deliveries.daily_totals_as_known(_lines(spark, data_dir))
+
+
 def feed_vs_table_by_day(spark, data_dir):
     return feed.feed_vs_table_by_day(_e(spark, data_dir), _lines(spark, data_dir))
 
@@ -326,6 +372,38 @@ def overwrite_days_from_feed(spark, data_dir, table):
     return catalog.replace_days(spark, table, feed_rows)
 
 
+def agency_settlement(spark, data_dir):
+    """The cards to credit each agency with at each month's end, posted anew."""
+    return settle_agencies(spark, data_dir, new_work_dir(spark, "settlement"))
+
+
+def settle_agencies(spark, data_dir, ledger, through=None):
+    """Post the months that ``ledger``, a lasting folder, does not have yet, and
+    return all that it has.
+
+    ``through`` is the last month to post, by its first day; without it all months
+    are posted that the tables reach.  A month is posted once its rows are stored and
+    it is entered among the posted ones; what an interrupted run has left does not
+    count, and posted months are never written again.
+    """
+    changes_due = deliveries.settlement_changes(_lines(spark, data_dir), tables.feed_manifest(spark, data_dir))
+    return catalog.post_months(changes_due if through is None else changes_due.where(
+        F.col("posting_month") <= F.lit(through).cast("date")), ledger)
+
+
+def release_complete_deliveries(spark, data_dir, table):
+    """Bring complete deliveries into the day-partitioned enrolment ``table``: all
+    rows of a registrar's day are replaced once all its announced files are there
+    whole.  Other deliveries change nothing; they are listed with the files at
+    fault in a new shared folder.  Running it again gives the same table."""
+    lines = _lines(spark, data_dir)
+    files = materialize(deliveries.delivery_files(lines, tables.feed_manifest(spark, data_dir)), "delivery-files")
+    held = new_work_dir(spark, "held-deliveries")
+    files.where("NOT complete AND status <> 'ok'").drop("complete").write.parquet(held)
+    print(f"files that hold back deliveries: {spark.read.parquet(held).count()}, listed at {held}")
+    return catalog.replace_slices(spark, table, deliveries.released_rows(lines, files), files.where("complete"))
+
+
 # Streaming jobs: each reads the feed table as a stream, runs until it has
 # caught up, and returns the result read back from its output.
 def _stream_paths(spark, purpose):
@@ -341,18 +419,21 @@ def stream_feed_ingest(spark, data_dir):
     return S.ingested_rows(spark, out)
 
 
-def incremental_feed_load(spark, data_dir, work_dir=None):
+def incremental_feed_load(spark, data_dir):
+    """The enrolment table plus every delivered line, loaded anew."""
+    return continue_feed_load(spark, data_dir, new_work_dir(spark, "incremental-load"))
+
+
+def continue_feed_load(spark, data_dir, work_dir):
     """The enrolment table plus every newly delivered line, each loaded once.
 
     ``work_dir`` keeps the loaded rows and the progress: a later call with the
-    same folder loads only what has been delivered since.  Without it the load
-    starts anew.
+    same folder loads only what has been delivered since.
     """
-    root = work_dir or new_work_dir(spark, "incremental-load")
     lines = S.read_line_stream(
         spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
-    S.run_until_caught_up(S.start_incremental_load(lines, f"{root}/out", f"{root}/checkpoint"))
-    return _e(spark, data_dir).unionByName(S.loaded_rows(spark, f"{root}/out"))
+    S.run_until_caught_up(S.start_incremental_load(lines, f"{work_dir}/out", f"{work_dir}/checkpoint"))
+    return _e(spark, data_dir).unionByName(S.loaded_rows(spark, f"{work_dir}/out"))
 
 
 def stream_state_running_totals(spark, data_dir):

@@ -8,7 +8,7 @@ that a data team can decide what to fix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrolstat.functions import fold_spacing_and_case
@@ -97,6 +97,48 @@ def pincode_directory_check(e: DataFrame, directory: DataFrame) -> DataFrame:
              .select("pincode", "state", "district", "issue", "rows"))
 
 
+def official_district_names(e: DataFrame, directory: DataFrame) -> DataFrame:
+    """Every (state, district) spelling that the directory does not have, with the
+    ``official`` name that most of its rows' postal codes point to.
+
+    Only codes that the directory places in the same state count.  ``official`` is
+    null, and the spelling one for review, if there are none or two names lead.
+    """
+    pairs = e.groupBy("state", "district", "pincode").agg(F.count("*").alias("rows"))
+    known = broadcast_if_small(directory.select("state", "district").distinct())
+    places = broadcast_if_small(directory.select("pincode", "state", F.col("district").alias("_name")))
+    other = pairs.join(known, ["state", "district"], "left_anti").join(places, ["pincode", "state"], "left")
+    votes = other.groupBy("state", "district", "_name").agg(F.sum("rows").alias("rows"))
+    most = F.max("rows").over(Window.partitionBy("state", "district"))
+    leading = (votes.where("_name IS NOT NULL").withColumn("_most", most).where("rows = _most")
+               .groupBy("state", "district").agg(F.count("*").alias("_leaders"), F.min("_name").alias("_name")))
+    return (votes.groupBy("state", "district").agg(F.sum("rows").alias("rows")).join(leading, ["state", "district"], "left")
+            .select("state", "district", "rows", F.when(F.col("_leaders") == 1, F.col("_name")).alias("official")))
+
+
+def with_official_districts(e: DataFrame, names: DataFrame) -> DataFrame:
+    """Every enrolment row under its district's official name, with the name as
+    stored in ``reported_district``; ``names`` is the result of official_district_names."""
+    corrected = broadcast_if_small(names.where("official IS NOT NULL").select("state", "district", "official"))
+    return e.join(corrected, ["state", "district"], "left").select(
+        *[F.coalesce("official", "district").alias(c) if c == "district" else F.col(c) for c in ENROLMENT_COLUMNS],
+        F.col("district").alias("reported_district"))
+
+
+STANDARDISE_DISTRICT_NAMES_SQL = """
+WITH votes AS (
+  SELECT e.state, e.district, d.district AS name, count(*) AS n
+  FROM enrolment_counts e JOIN pincode_directory d ON d.pincode = e.pincode AND d.state = e.state
+  WHERE NOT EXISTS (SELECT 1 FROM pincode_directory k WHERE k.state = e.state AND k.district = e.district)
+  GROUP BY 1, 2, 3),
+best AS (SELECT *, max(n) OVER (PARTITION BY state, district) AS most FROM votes),
+names AS (SELECT state, district, min(name) AS official FROM best WHERE n = most GROUP BY 1, 2 HAVING count(*) = 1)
+SELECT e.reg_date, e.registrar, e.private_agency, e.state, coalesce(n.official, e.district) AS district, e.sub_district,
+       e.pincode, e.gender, e.age, e.generated, e.rejected, e.mobile_number, e.email_id, e.district AS reported_district
+FROM enrolment_counts e LEFT JOIN names n ON n.state = e.state AND n.district = e.district
+"""
+
+
 def place_name_components(e: DataFrame, directory: DataFrame) -> DataFrame:
     """Groups of (state, district) spellings linked by shared known postal codes.
 

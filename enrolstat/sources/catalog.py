@@ -14,8 +14,12 @@ leaves one copy, and every row passes the parser before it is written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from enrolstat.operators.joins import broadcast_if_small
 from enrolstat.schema import ENROLMENT_COLUMNS, ENROLMENT_FIELDS
+from enrolstat.session import materialize, read_or_empty, unique_name
 
 PREVIEW_ROWS = 25
 
@@ -125,6 +129,48 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     return spark.table(table).select(*ENROLMENT_COLUMNS)
 
 
+def replace_slices(spark: SparkSession, table: str, rows: DataFrame, slices: DataFrame) -> DataFrame:
+    """Replace all rows of the given ``slices`` (reg_date, registrar) of a
+    day-partitioned table by ``rows``; all other rows stay.
+
+    Only days with such a slice are written again.  Their new contents are stored
+    first, so a failure while they are put together leaves the table as it was.
+    """
+    slices = broadcast_if_small(slices.select("reg_date", "registrar").distinct())
+    days = slices.select("reg_date").distinct()
+    stay = (spark.table(table).join(broadcast_if_small(days), "reg_date", "left_semi")
+            .join(slices, ["reg_date", "registrar"], "left_anti"))
+    new = materialize(stay.select(*ENROLMENT_COLUMNS).unionByName(rows.select(*ENROLMENT_COLUMNS)), "replaced-days")
+    empty = [r[0] for r in days.join(new.select("reg_date").distinct(), "reg_date", "left_anti").collect()]
+    _insert_by_day(new, table, replace_all=False)
+    known = {r[0] for r in spark.table(table).select("reg_date").distinct().collect()} if empty else set()
+    nothing = ", ".join(f"CAST(NULL AS {t.simpleString()})" for n, t in ENROLMENT_FIELDS if n != "reg_date")
+    for day in known.intersection(empty):   # a dynamic overwrite leaves days without new rows alone
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (reg_date = DATE '{day}') SELECT {nothing} WHERE false")
+    return spark.table(table).select(*ENROLMENT_COLUMNS)
+
+
+def post_months(rows: DataFrame, ledger: str) -> DataFrame:
+    """Add to the folder ``ledger`` those ``rows`` whose posting_month it does not
+    have yet, and return all of its rows.
+
+    Each call stores its rows under a name of its own and then enters the months
+    with that name; rows of a call that did not get so far are never read.
+    """
+    spark = rows.sparkSession
+    entry = "posting_month date, posting string"
+    posted = read_or_empty(spark, f"{ledger}/posted", entry)
+    new = rows.join(F.broadcast(posted.select("posting_month")), "posting_month", "left_anti")
+    posting = unique_name("posting")
+    new.write.parquet(f"{ledger}/rows/posting={posting}")
+    stored = spark.read.schema(rows.schema).parquet(f"{ledger}/rows/posting={posting}")
+    months = stored.select("posting_month", F.lit(posting).alias("posting")).distinct()
+    months.coalesce(1).write.mode("append").parquet(f"{ledger}/posted")
+    every = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("posting", T.StringType())])).parquet(f"{ledger}/rows")
+    valid = spark.read.schema(entry).parquet(f"{ledger}/posted")
+    return every.join(F.broadcast(valid), ["posting_month", "posting"], "left_semi").select(*rows.columns)
+
+
 def preview(df: DataFrame, n: int = PREVIEW_ROWS, order_by=None) -> DataFrame:
     """n rows as a quick look at a loaded table: any n, or the first n under
     ``order_by`` (column names or expressions), planned as a bounded top-n."""

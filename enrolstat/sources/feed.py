@@ -122,19 +122,21 @@ def line_counts(lines: DataFrame) -> DataFrame:
                  count_if(F.col("blank")).alias("blank"))
 
 
-def strict_rows(lines: DataFrame) -> DataFrame:
-    """Like valid_rows, but any malformed non-blank line fails the whole job.
+def without_malformed(parsed: DataFrame) -> DataFrame:
+    """The same lines, but any malformed non-blank one fails the whole job.
 
     The check sits in a filter, which column pruning cannot remove, so it
     runs whatever columns the caller selects.
     """
-    p = parse_lines(lines).filter(~F.col("blank"))
-    check = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed feed line "), F.col("file_name"), F.lit(":"),
-                               F.col("line_no").cast("string"), F.lit(" ("),
-                               F.col("reason"), F.lit(")"))))
-    return (p.filter(check)
-             .select(*LINE_KEY, *[name for name, _ in ENROLMENT_FIELDS]))
+    place = F.concat_ws(":", "file_name", F.col("line_no").cast("string"))
+    return parsed.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(
+        F.concat(F.lit("malformed feed line "), place, F.lit(" ("), F.col("reason"), F.lit(")")))))
+
+
+def strict_rows(lines: DataFrame) -> DataFrame:
+    """Like valid_rows, but any malformed non-blank line fails the whole job."""
+    return (without_malformed(parse_lines(lines)).filter(~F.col("blank"))
+            .select(*LINE_KEY, *[name for name, _ in ENROLMENT_FIELDS]))
 
 
 # Outcome of a parsed line, as written by write_parsed_lines.
@@ -159,31 +161,42 @@ def parsed_for_storage(parsed: DataFrame) -> DataFrame:
         outcome(parsed).alias("outcome"))
 
 
-def write_parsed_lines(lines: DataFrame, path: str) -> None:
+def write_parsed_lines(lines: DataFrame, path: str, dedupe: bool = True, strict: bool = False) -> None:
     """Parse once and write every distinct line under ``path/outcome=...``.
 
     Valid rows, quarantined lines and blank-line keys land in one pass over
-    the input, without caching it.  ``path`` must not exist yet.
+    the input, without caching it.  ``path`` must not exist yet.  Without
+    ``dedupe`` repeated lines stay; with ``strict`` a malformed one fails the job.
     """
-    (parsed_for_storage(parse_lines(lines))
+    parsed = parse_lines(lines, dedupe)
+    (parsed_for_storage(without_malformed(parsed) if strict else parsed)
         .write.mode("errorifexists").partitionBy("outcome").parquet(path))
 
 
+STORED_SCHEMA = ("file_name string, line_no bigint, line string, reason string, "
+                  + ", ".join(f"{name} {dtype.simpleString()}" for name, dtype in ENROLMENT_FIELDS) + ", outcome string")
+
+
+def _read_parsed(spark, path: str) -> DataFrame:
+    """With a given schema, as an empty feed leaves no file to take it from."""
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
+
+
 def read_valid(spark, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = _read_parsed(spark, path)
     return (df.filter(F.col("outcome") == OUTCOME_VALID)
               .select(*LINE_KEY, *[name for name, _ in ENROLMENT_FIELDS]))
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = _read_parsed(spark, path)
     return (df.filter(F.col("outcome") == OUTCOME_INVALID)
               .select(*LINE_KEY, "line", "reason"))
 
 
 def read_outcome_counts(spark, path: str) -> DataFrame:
     """One row: valid, invalid and blank lines written under ``path``."""
-    df = spark.read.parquet(path)
+    df = _read_parsed(spark, path)
     o = F.col("outcome")
     return df.agg(count_if(o == OUTCOME_VALID).alias("valid"),
                   count_if(o == OUTCOME_INVALID).alias("invalid"),
@@ -194,9 +207,10 @@ def read_text_lines(spark, path: str) -> DataFrame:
     """Lines of delimited text files as (file_name, line_no, line, received_at).
 
     The line number is not known to a split text scan, so it is NULL and
-    copies of a line stay separate rows; file loads keep repeated rows.
+    copies of a line stay separate rows; file loads keep repeated rows.  Only a
+    line feed ends a line: a carriage return inside one is part of its text.
     """
-    raw = spark.read.text(path)
+    raw = spark.read.text(path, lineSep="\n")
     return raw.select(F.col("_metadata.file_path").alias("file_name"),
                       F.lit(None).cast("bigint").alias("line_no"),
                       F.col("value").alias("line"),
@@ -212,13 +226,7 @@ def ingest_csv(spark, path: str, strict: bool = True) -> DataFrame:
     ``quarantined_csv_lines``).
     """
     p = parse_lines(read_text_lines(spark, path), dedupe=False).filter(~F.col("blank"))
-    if strict:
-        check = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("malformed line in "), F.col("file_name"),
-                                   F.lit(" ("), F.col("reason"), F.lit("): "), F.col("line"))))
-        p = p.filter(check)
-    else:
-        p = p.filter(F.col("reason").isNull())
+    p = without_malformed(p) if strict else p.filter(F.col("reason").isNull())
     return p.select(*[name for name, _ in ENROLMENT_FIELDS])
 
 

@@ -34,7 +34,7 @@ from pyspark.sql.utils import AnalysisException
 from enrolstat.functions import count_if
 from enrolstat.plans import feed as _feed_sql
 from enrolstat.schema import ENROLMENT_COLUMNS, FEED_LINE_SCHEMA, LINE_KEY, MANIFEST_SCHEMA
-from enrolstat.sources.feed import OUTCOME_VALID, parse_lines, parsed_for_storage
+from enrolstat.sources.feed import OUTCOME_VALID, STORED_SCHEMA, parse_lines, parsed_for_storage
 
 # Files of line keys that a batch writes for each day of arrival.
 KEY_FILES_PER_DAY = 4
@@ -146,11 +146,13 @@ def _start(stream: DataFrame, write, checkpoint: str, name: str, available_now:
     return w.start()
 
 
-def _read_batches(spark: SparkSession, out_dir: str, empty_schema: str) -> DataFrame:
-    """Rows of the latest attempt of every batch written under ``out_dir``."""
-    df = _read_if_there(spark.read.option("basePath", out_dir), out_dir)
+def _read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """Rows of the latest attempt of every batch written under ``out_dir``.  A batch
+    without rows may have left no file, so the schema is given."""
+    schema += ", batch_id int, attempt string"
+    df = _read_if_there(spark.read.schema(schema).option("basePath", out_dir), out_dir)
     if df is None:
-        return spark.createDataFrame([], empty_schema + ", batch_id int, attempt string")
+        return spark.createDataFrame([], schema)
     latest = (df.select("batch_id", "attempt").distinct()
                 .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
     return df.join(latest, ["batch_id", "attempt"], "left_semi")
@@ -167,22 +169,15 @@ def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now:
     return _start(lines, _new_line_writer(out_dir, parsed, ("outcome",)), checkpoint, name, available_now)
 
 
-_INGEST_SCHEMA = ("file_name string, line_no bigint, line string, reason string, "
-                  "reg_date date, registrar string, private_agency string, state string, "
-                  "district string, sub_district string, pincode string, gender string, "
-                  "age bigint, generated bigint, rejected bigint, mobile_number bigint, "
-                  "email_id bigint, outcome string")
-
-
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Valid rows written so far: file_name, line_no and the 13 fields."""
-    df = _read_batches(spark, out_dir, _INGEST_SCHEMA)
+    df = _read_batches(spark, out_dir, STORED_SCHEMA)
     return (df.filter(F.col("outcome") == OUTCOME_VALID)
               .select(*LINE_KEY, *ENROLMENT_COLUMNS))
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = _read_batches(spark, out_dir, _INGEST_SCHEMA)
+    df = _read_batches(spark, out_dir, STORED_SCHEMA)
     return (df.filter(F.col("outcome") == "invalid")
               .select(*LINE_KEY, "line", "reason"))
 

@@ -1,6 +1,7 @@
 """Reports paired with the DuckDB statement of what they return."""
 
-from enrolstat.plans import activity, coverage, feed, gender, jobs, quality, statistics, totals
+from enrolstat.plans import (activity, audits, changes, coverage, deliveries, feed, gender, jobs, quality,
+                             statistics, totals)
 from enrolstat.streaming import feed_stream
 
 # (job, SQL, ordered): ordered results are compared row by row.
@@ -83,6 +84,15 @@ CHECKED = {
     "enrolments_with_directory_places": (jobs.enrolments_with_directory_places,
                                          quality.ENROLMENTS_WITH_DIRECTORY_PLACES_SQL, False),
     "pincode_directory_check": (jobs.pincode_directory_check, quality.PINCODE_DIRECTORY_CHECK_SQL, False),
+    "near_copy_files": (jobs.near_copy_files, deliveries.NEAR_COPY_FILES_SQL, False),
+    "daily_totals_as_known": (jobs.daily_totals_as_known, deliveries.DAILY_TOTALS_AS_KNOWN_SQL, False),
+    "agency_settlement": (jobs.agency_settlement, deliveries.AGENCY_SETTLEMENT_SQL, False),
+    "acceptance_change_by_state": (jobs.acceptance_change_by_state, changes.ACCEPTANCE_CHANGE_BY_STATE_SQL, False),
+    "district_age_profile_drift": (jobs.district_age_profile_drift, changes.DISTRICT_AGE_PROFILE_DRIFT_SQL, False),
+    "standardise_district_names": (jobs.standardise_district_names, quality.STANDARDISE_DISTRICT_NAMES_SQL, False),
+    "agency_rejections_vs_expected": (jobs.agency_rejections_vs_expected,
+                                      audits.AGENCY_REJECTIONS_VS_EXPECTED_SQL, False),
+    "public_release_table": (jobs.public_release_table, audits.PUBLIC_RELEASE_TABLE_SQL, False),
     "ingest_lines_quarantine": (jobs.ingest_lines_quarantine, feed.INGEST_LINES_QUARANTINE_SQL, False),
     "feed_manifest_reconciliation": (jobs.feed_manifest_reconciliation,
                                      feed.FEED_MANIFEST_RECONCILIATION_SQL, False),

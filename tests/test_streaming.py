@@ -188,5 +188,5 @@ def test_parts_and_copies_of_a_file_count_each_line_once(spark, scratch_dir):
 def test_second_call_with_the_same_folder_loads_nothing_twice(spark, root, scratch_dir):
     from enrolstat.plans import jobs
     data_dir = os.path.join(root, "sf0.001")
-    first = jobs.incremental_feed_load(spark, data_dir, scratch_dir).count()
-    assert jobs.incremental_feed_load(spark, data_dir, scratch_dir).count() == first
+    first = jobs.continue_feed_load(spark, data_dir, scratch_dir).count()
+    assert jobs.continue_feed_load(spark, data_dir, scratch_dir).count() == first
