@@ -1,8 +1,8 @@
 """The training-data jobs over a folder of Parquet tables.
 
 Each job reads the tables it needs from ``<data_dir>/<table>.parquet``.  Those
-that tokenize take the folder of the tokenizer files, which every executor must
-have at the same path; it defaults to the environment variable TOKENIZER_DIR.
+that tokenize read a tokenizer file in the folder that the environment variable
+TOKENIZER_DIR names, which every executor must have at the same path.
 """
 
 from __future__ import annotations
@@ -54,14 +54,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "held_out", "found.*"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of at most 2048 tokens."""
-    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which have more than 1024 tokens."""
-    return token_counts(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return token_counts(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
 def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     found = {r["grade"]: r["n"] for r in labels.groupBy("grade").agg(F.count("*").alias("n")).collect()}
     share = F.create_map(*[F.lit(x) for grade, n in found.items() for x in (grade, min(1.0, GRADE_SAMPLE / n))]) \
         if found else F.lit(None)
-    sample = labels.where(F.rand(seed=1) < share[F.col("grade")]) if found else labels
+    sample = labels.where(F.crc32(F.col("doc_id").cast("string")) / float(1 << 32) < share[F.col("grade")]) if found else labels
     model = fit_severity_model(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     return (documents.select("doc_id", expected_severity(F.col("text"), model).alias("expected_severity"))
             .withColumn("toxic", F.col("expected_severity") >= TOXIC_FROM))

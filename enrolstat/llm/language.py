@@ -122,19 +122,19 @@ def _logistic(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-3 * np.clip(margin, -10, 10)))
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = 800) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, per_language: int = 800) -> LanguageModel | None:
     """Learn from ``labelled`` (text, lang); rows without either are left out.
 
     The machines are fitted on the driver to a sample of about
-    ``per_language`` texts of each language, drawn with a fixed seed.  Raises
-    ValueError if no language has a text.
+    ``per_language`` texts of each language, chosen by a checksum of the text.
+    None if no language has a text.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL AND text rlike '\\\\p{L}'")
     found = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not found:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     shares = F.create_map(*[F.lit(x) for name, n in found.items() for x in (name, min(1.0, per_language / n))])
-    chosen = F.rand(seed=1) < shares[F.col("lang")]
+    chosen = F.crc32("text") / float(1 << 32) < shares[F.col("lang")]
 
     def describe(batches):
         for batch in batches:
@@ -165,16 +165,20 @@ def fit_language_model(labelled: DataFrame, per_language: int = 800) -> Language
                          weights[-1].astype(np.float64))
 
 
-def predict_language(text: Column, model: LanguageModel) -> Column:
+def predict_language(text: Column, model: LanguageModel | None) -> Column:
     """Struct of ``lang_pred`` and ``score`` (0 to 1) for each whole text.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, as is any text
+    if there is no model.
     """
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    if model is None:
+        return unknown
+
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = model.predict(texts)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)],
                                           ["lang_pred", "score"])
 
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)

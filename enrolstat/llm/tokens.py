@@ -23,8 +23,14 @@ MAX_WORDS = 500_000
 SPLIT_BYTES = 250_000
 _JOINED = 64
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-# White space before a space or line break belongs to one run with it.
-_RUN = re.compile(r"\s[ \n]")
+# White space that forms tokens of its own, unlike a single space, a line break or a
+# blank line; and all such pairs of ASCII characters but two line breaks.
+_RUN = re.compile(r"\s | \s|[^\S\n]\n|\n\n(?!\S)")
+_PAIRS = [a + b for a in " \t\n\r\x0b\x0c" for b in " \t\n\r\x0b\x0c" if " " in a + b or b == "\n" != a]
+# Python takes these for white space, tokenizers do not.
+_CONTROL = re.compile(r"[\x1c-\x1f]")
+# A word with the white space character before it, or the white space before that.
+_PIECE = re.compile(r"\s?\S+|\s+(?!\S)")
 
 
 def load_tokenizer(path: str):
@@ -56,14 +62,14 @@ def _any_of(added: list) -> re.Pattern:
     """Finds any of the added tokens; case is of no account for those that are
     looked for in normalized text."""
     return re.compile("|".join(f"(?i:{re.escape(t.content)})" if t.normalized else re.escape(t.content)
-                               for t in added) or r"(?!)")
+                               for t in added) or r"\A(?!)")
 
 
 class WordTokens:
     """Ids of words, as little-endian 32-bit integers, merged once per word.
 
-    A word stands for itself with one space before it, or, if it begins with a
-    line break, with that break.
+    A word stands for itself with one space before it, or, if it begins with
+    white space, with that.
     """
 
     def __init__(self, path: str, proven: dict[str, int] | None = None):
@@ -75,6 +81,7 @@ class WordTokens:
         # These reach beyond a word, so texts that hold one are encoded whole.
         self.wide = _any_of([t for t in added if t.lstrip or t.rstrip or re.search(r"\s", t.content)])
         self.marks: dict[str, bytes] = {}
+        self.ends: dict[str, bool] = {}
         self.line_break = self.encode("\n")
         self.table = {w: np.uint32(i).astype("<u4").tobytes() for w, i in (proven or {}).items()}
 
@@ -83,35 +90,47 @@ class WordTokens:
 
     def learn(self, words: set[str]) -> None:
         """Make sure that the table holds every given word."""
-        new = {w for w in words if w not in self.table}
+        new = words.difference(self.table)
         if len(self.table) + len(new) > MAX_WORDS:
             self.table = {w: t for w, t in self.table.items() if w in words}
-        bodies = {w: b for w in new if (b := self._body(w)) != w}
-        self._merge({b for b in new.difference(bodies).union(bodies.values()) if b not in self.table})
+        whole = {w for w in new if self.special.search(w)} if self.special.search(" ".join(new)) else set()
+        simple = {w for w in new if w.isalpha() and (not self.folds_case or w.islower())} - whole
+        bodies = {w: self._body(w) for w in new - simple - whole}
+        self._merge(simple.union(bodies.values()).difference(self.table))
+        for word in whole:
+            self.table[word] = self.encode(_spaced(word))
         for word, body in bodies.items():
-            end = word[len(body):]
-            if end not in self.marks:
-                self.marks[end] = self.encode(end) if end else b""
-            self.table[word] = self.table[body] + self.marks[end]
+            if body != word:
+                end = word[len(body):]
+                if end not in self.marks:
+                    self.marks[end] = self.encode(end) if end else b""
+                self.table[word] = self.table[body] + self.marks[end]
 
     def _body(self, word: str) -> str:
         """The word without its case, where that is of no account, and without
-        the punctuation at its end, which is a token run of its own unless a
-        special string reaches into it."""
-        if self.special.search(word):
-            return word
+        the punctuation at its end, which is a token run of its own."""
         body = word.rstrip(_PUNCTUATION)
-        if not body[-1:].isalpha():
+        if not body[-1:].isalpha() or body != word and not self._ends_run(body[-1]):
             return word
         return body.lower() if self.folds_case and body.isascii() and body.lstrip("\n").isalpha() else body
 
+    def _ends_run(self, letter: str) -> bool:
+        """Whether punctuation after a letter is apart from it.  It is not where the
+        normalized letter ends in an accent, as that of a dotted capital I does."""
+        if letter not in self.ends:
+            text = letter + "."
+            if self.tokenizer.normalizer is not None:
+                text = self.tokenizer.normalizer.normalize_str(text)
+            self.ends[letter] = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[-1][1] == (len(text) - 1, len(text))
+        return self.ends[letter]
+
     def _merge(self, words: set[str]) -> None:
-        plain = [w for w in words if (w.isalpha() or w[:1] == "\n" and w[1:].isalpha()) and not self.special.search(w)]
+        plain = [w for w in words if w.isalpha() or w[:1] == "\n" and w[1:].isalpha()]
         groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
-        spaced = ["".join([w if w[0] == "\n" else " " + w for w in g]) for g in groups]
         odd = words.difference(plain)
         breaks = 0 if self.folds_case else 1   # line breaks are tokens unless white space is dropped
-        for group, found in zip(groups, self.tokenizer.encode_batch(spaced, add_special_tokens=False)):
+        joined = ["".join(map(_spaced, g)) for g in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch(joined, add_special_tokens=False)):
             ids, part = np.array(found.ids, "<u4").tobytes(), found.word_ids
             parts = np.cumsum([1 + breaks * (w[0] == "\n") for w in group])
             if part and part[-1] + 1 == parts[-1]:
@@ -120,7 +139,12 @@ class WordTokens:
             else:
                 odd.update(group)
         for word in odd:
-            self.table[word] = self.encode(word if word[:1] == "\n" or not word else " " + word)
+            self.table[word] = self.encode(_spaced(word))
+
+
+def _spaced(word: str) -> str:
+    """A word as it stands in a text: with a space, or the white space it begins with."""
+    return word if word[:1].isspace() else " " + word
 
 
 _CACHE: dict[str, WordTokens] = {}
@@ -133,13 +157,22 @@ def word_tokens(path: str, proven: dict[str, int] | None = None) -> WordTokens:
     return _CACHE[path]
 
 
-def split_words(text: str) -> list[str] | None:
-    """The text, after a line break put before it, as words that can be encoded
-    alone; none if runs of white space would be torn apart."""
-    text = "\n" + text
-    if _RUN.search(text):
+def split_words(text: str, special: re.Pattern) -> list[str] | None:
+    """The text, after a line break, as words that can be encoded alone.
+
+    White space of several characters is a word, but for the last of them, which
+    belongs to what follows.  None if the text has to be encoded whole, as one with
+    such white space and a ``special`` string is: nothing follows there.
+    """
+    lines = "\n\n" in text
+    run = _RUN.search(text) if lines or not text.isascii() else any(pair in text for pair in _PAIRS)
+    pieces = run or text[:1].isspace()
+    if (lines or run) and special.search(text) or pieces and _CONTROL.search(text):
         return None
-    return text.replace("\n", " \n").split(" ")[1:]
+    if not pieces:
+        return ("\n" + text.replace("\n", " \n")).split(" ")
+    pieces = ["\n", *_PIECE.findall(text)] if text[0].isspace() else _PIECE.findall("\n" + text)
+    return [w[1:] if w[0] == " " and not w[1:2].isspace() else w for w in pieces]
 
 
 def encoded(texts: pa.Array, known: WordTokens) -> Iterator[list[bytes]]:
@@ -149,7 +182,7 @@ def encoded(texts: pa.Array, known: WordTokens) -> Iterator[list[bytes]]:
     memory at once.  A null counts as an empty text.
     """
     for _, some in text_slices(texts, SPLIT_BYTES):
-        split = [None if known.wide.search(t) else split_words(t) for t in some]
+        split = [None if known.wide.search(t) else split_words(t, known.special) for t in some]
         known.learn(set().union(*filter(None, split)))
         for text, words in zip(some, split):
             if words is None:

@@ -12,11 +12,12 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from enrolstat.llm import decontamination, disclosure, jaccard_join, language, neighbours, packing
-from enrolstat.llm import perplexity, perspectives, token_counts, toxicity
+from enrolstat.llm import perplexity, perspectives, token_counts, tokens, toxicity
 
 ODD = [(None, "a row without an id but with words"), (101, None), (102, ""), (103, " \n\t "), (104, "one"),
        (105, "x" * 200_000), (106, "same words here"), (106, "same words here")]
@@ -57,6 +58,24 @@ def test_special_strings_between_single_spaces_are_one_token(spark):
     assert found["n_tokens"] == 4
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_any_text_has_the_tokens_of_the_library(name):
+    path, plain = tokenizer(name)
+    known = tokens.WordTokens(path, tokens.whole_words(path))
+    rng = random.Random(8)
+    parts = ["word", "The", "İ", "TÜRKİYE", "é", "e\u0301", "\u0301", "12", "3.5", ".", "!!", "'s", "it's", "<|endoftext|>", "<|ENDOFTEXT|>",
+             "<|end", "你好", "ß", "a_b", "#", "—", "\u200d", "😀", "ΑΣ", "²", "x" * 30]
+    spaces = [" "] * 12 + ["\n"] * 3 + ["\n\n", "  ", "   ", "\n\n\n", " \n", "\n ", "\t", "\t ", "\r\n", "\x0b", "\x1c", "\x85", "\u3000"]
+    texts = ["", " ", "The end ", "one ", "\n\n", None] + [
+        "".join(rng.choice(spaces) * (rng.random() < 0.6) + rng.choice(parts) for _ in range(rng.randint(0, 12)))
+        + rng.choice(["", "", " ", "\n", "  ", "\n\n"]) for _ in range(15_000)]
+    for at in range(0, len(texts), 500):
+        some = texts[at:at + 500]
+        for text, ids in zip(some, tokens.encoded(pa.array(some), known)):
+            found = np.frombuffer(b"".join(ids)[len(known.line_break):], "<u4").tolist()
+            assert found == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def test_packing_is_a_round_trip_without_padding(spark):
     path, plain = tokenizer("word_bpe_49k.json")
     texts = [(i, t) for i, t in TEXTS if i not in (None, 106)]
