@@ -101,7 +101,7 @@ def _terms(text: Column) -> Column:
 
 
 def find_disclosures(documents: DataFrame, generalise_at: float = 0.7, remove_at: float = 0.9,
-                     min_documents: int = 3) -> DataFrame:
+                     min_documents: int = 3, least_bits: float = 1.0, evidence_bits: float = 15.0) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): its personal data and the words
     that disclose it.
 
@@ -109,7 +109,10 @@ def find_disclosures(documents: DataFrame, generalise_at: float = 0.7, remove_at
     ``personal_data`` gives it) and ``terms``, spans of words with ``removed``.  A
     word discloses a value if both occur in at least ``min_documents`` documents
     together and its information about the value reaches ``generalise_at`` of the
-    value's own.  Every word of every text counts, and a disclosing word is found
+    value's own.  That information must also be ``least_bits`` at least, which twice
+    the chance of meeting the value are, and ``evidence_bits`` over all documents
+    that have both: a word tells nothing of a value that is in most documents, and
+    rare words meet a value by chance.  Every word of every text counts, and a disclosing word is found
     wherever it stands in a document that names the value.  A null or empty text
     has no spans; repeated rows have equal ones.
     """
@@ -139,14 +142,17 @@ def find_disclosures(documents: DataFrame, generalise_at: float = 0.7, remove_at
     # Even if it stood in all documents that name the value, a word used in too
     # many others could not disclose it: such pairs are left out before counting.
     chance = F.col("named") / F.lit(float(rows.count() + 1))
-    possible = F.col("named") / F.col("used") >= 0.999 * F.pow(chance, F.lit(1 - generalise_at))
+    most = F.least(F.lit(1.0), F.col("named") / F.col("used"))
+    possible = (most >= 0.999 * F.pow(chance, F.lit(1 - generalise_at))) & (most >= 0.999 * 2 ** least_bits * chance)
     pairs = materialize(mentions.join(broadcast_if_small(used), "term").join(value, "row_key").where(possible),
                         "word-pairs")
     share = 1 + F.log(F.col("together") / F.col("used")) / -F.log(chance)
     disclosing = (pairs.groupBy("entity", "term", "named", "used")
                   .agg(F.count("*").alias("together"), F.round(F.sum(1 / F.col("copies"))).alias("documents"))
                   .where(F.col("documents") >= min_documents).withColumn("share", share)
-                  .where(F.col("share") >= generalise_at)
+                  .withColumn("bits", F.log2(F.col("together") / F.col("used") / chance))
+                  .where((F.col("share") >= generalise_at) & (F.col("bits") >= least_bits)
+                         & (F.col("bits") * F.col("documents") >= evidence_bits))
                   .select("entity", "term", (F.col("share") >= remove_at).alias("removed")))
     told = materialize(pairs.join(disclosing, ["entity", "term"])
                        .groupBy("row_key", "term").agg(F.max("removed").alias("removed"))
@@ -170,7 +176,8 @@ def find_disclosures(documents: DataFrame, generalise_at: float = 0.7, remove_at
 
 def sanitise(documents: DataFrame, **thresholds) -> DataFrame:
     """``documents`` (doc_id, text and any others) with personal data replaced by
-    its kind, as in ``[EMAIL]``, and disclosing words by ``[WORD]`` or nothing."""
+    its kind, as in ``[EMAIL]``, and disclosing words by ``[WORD]`` or nothing.
+    Other columns stay, whatever their names."""
     found = find_disclosures(documents, **thresholds).where((F.size("found") > 0) | (F.size("terms") > 0))
     labels = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     spans = F.sort_array(F.concat(
@@ -180,19 +187,20 @@ def sanitise(documents: DataFrame, **thresholds) -> DataFrame:
                                                 F.when(t["removed"], "").otherwise("[WORD]").alias("label")))))
     cuts = materialize(found.select(F.col("row_key").alias("_key"), spans.alias("_spans")).dropDuplicates(["_key"]),
                        "cuts")
-    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    text, none = F.col("row.text"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def add(state: Column, span: Column) -> Column:
-        kept = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
         label = F.when(span["start"] >= state["at"], span["label"]).otherwise("")   # else it overlaps the last
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
                         F.concat(state["text"], kept, label).alias("text"))
 
     done = F.aggregate("_spans", none, add)
-    rest = F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))
-    return (documents.withColumn("_key", _row_key()).join(broadcast_if_small(cuts), "_key", "left")
-            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(done["text"], rest)))
-            .select(*documents.columns))
+    rest = F.substring(text, done["at"] + 1, F.char_length(text))
+    clean = F.when(F.col("_spans").isNull(), text).otherwise(F.concat(done["text"], rest))
+    return (documents.select(F.struct(*documents.columns).alias("row"), _row_key().alias("_key"))
+            .join(broadcast_if_small(cuts), "_key", "left")
+            .select(F.col("row").withField("text", clean).alias("row")).select("row.*"))
 
 
 def disclosure_report(documents: DataFrame) -> DataFrame:

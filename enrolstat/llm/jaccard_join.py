@@ -10,12 +10,13 @@ Equal sets count as one throughout.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrolstat.llm.texthash import shingle_sets
@@ -195,16 +196,37 @@ def _meetings(rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["shingle", "n_shingles", "set_key"])
 
 
-def _in_tiles(rows: DataFrame, group: str) -> DataFrame:
+def _in_tiles(rows: DataFrame, group: str, percent: int) -> DataFrame:
     """Rows with ``tile``: 0, or for a group beyond BLOCK_ROWS one copy for each
-    pair of blocks that the row's own block is in."""
-    large = (rows.groupBy(group).agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_ROWS)
-             .select(group, F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda k: F.least(own, k) * F.col("blocks") + F.greatest(own, k))
-    tiles = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(pairs)
-    return (rows.join(broadcast_if_small(large), group, "left").withColumn("tile", F.explode(tiles)).drop("blocks"))
+    tile that the row is compared in.
+
+    Such a group is cut into bands of size, so wide that a set can only be similar to
+    those of its own band and of the next ones, and a band into blocks.  A tile has
+    two blocks, of one band or of neighbours.
+    """
+    width = math.log(1.001 * max(100 / percent, 1.1))
+    banded = rows.withColumn("_band", F.floor(F.log(F.col("n_shingles").cast("double")) / width).cast("long"))
+    blocks = banded.groupBy(group, "_band").agg(F.count("*").alias("n"))
+    large = (blocks.groupBy(group).agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(
+        F.struct("_band", F.ceil(F.col("n") / BLOCK_ROWS).alias("n")))).alias("_blocks"))
+        .where(F.col("n") > BLOCK_ROWS).drop("n"))
+    band = F.col("_band")
+    own = F.pmod(F.xxhash64("set_key"), F.col("_blocks")[band])
+
+    def others(of: Column) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.coalesce(F.try_element_at("_blocks", of), F.lit(0)))
+
+    def tile(low: Column, first: Column, second: Column, step: int) -> Column:
+        return F.shiftleft(2 * low + step + 1, 48) + F.shiftleft(first, 24) + second
+
+    # Each sequence ends with one number too many, so that a band without blocks has none.
+    within = F.transform(others(band), lambda k: tile(band, F.least(own, k), F.greatest(own, k), 0))
+    above = F.transform(others(band + 1), lambda k: tile(band, own, k, 1))
+    below = F.transform(others(band - 1), lambda k: tile(band - 1, k, own, 1))
+    every = F.concat(*[F.slice(t, 1, F.size(t) - 1) for t in (within, above, below)])
+    return (banded.join(broadcast_if_small(large), group, "left")
+            .withColumn("tile", F.explode(F.when(F.col("_blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(every)))
+            .drop("_band", "_blocks"))
 
 
 def _likely_links(meeting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -232,7 +254,7 @@ def _likely_links(meeting: DataFrame, sets: DataFrame, percent: int) -> DataFram
             yield pa.RecordBatch.from_arrays([pa.array(names[tied]), pa.array(names[root[tied]])], ["a", "b"])
 
     bitmaps = sets.where("bitmap IS NOT NULL").groupBy("set_key").agg(F.first("bitmap").alias("bitmap"))
-    return (_in_tiles(meeting, "shingle").join(bitmaps, "set_key")
+    return (_in_tiles(meeting, "shingle", percent).join(bitmaps, "set_key")
             .select("shingle", "tile", "n_shingles", "set_key", "bitmap")
             .repartition("shingle", "tile").sortWithinPartitions("shingle", "tile", "n_shingles", "set_key")
             .mapInArrow(compare, "a long, b long").distinct())
@@ -240,7 +262,7 @@ def _likely_links(meeting: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 def _exact_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets of each cluster; ``members``
-    has cluster, set_key and a text of the set."""
+    has cluster, set_key, n_shingles and a text of the set."""
     def compare(batches):
         for rows, starts in _whole_groups(batches, ["cluster", "tile"]):
             keys, links = rows["set_key"].to_numpy(), []
@@ -263,7 +285,7 @@ def _exact_links(members: DataFrame, size: int, percent: int) -> DataFrame:
                             links.append((own[k], own[other]))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return (_in_tiles(members, "cluster").select("cluster", "tile", "set_key", "text")
+    return (_in_tiles(members, "cluster", percent).select("cluster", "tile", "set_key", "text")
             .repartition("cluster", "tile").sortWithinPartitions("cluster", "tile", "set_key")
             .mapInArrow(compare, "a long, b long"))
 
@@ -285,7 +307,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     clusters = connected_components(likely).select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
 
     # One text for each set in a cluster.
-    rows = sets.join(clusters, "set_key").groupBy("set_key", "cluster").agg(F.min("row_key").alias("row_key"))
+    rows = (sets.join(clusters, "set_key").groupBy("set_key", "cluster", "n_shingles")
+            .agg(F.min("row_key").alias("row_key")))
     members = (documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
                .join(broadcast_if_small(rows), "row_key").dropDuplicates(["set_key"]))
     links = materialize(_exact_links(members, size, percent), "similar-sets")
@@ -295,8 +318,10 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     smallest = smallest.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     least = smallest.groupBy("component").agg(F.min("least").alias("component_id"))
     of_set = smallest.join(least, "component").select("set_key", "component_id")
-    return (sets.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    # Documents without words would all meet on one key, for nothing.
+    found = sets.where("n_shingles > 0").join(of_set, "set_key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return found.unionByName(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def one_of_each_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from enrolstat.llm.navigable_graph import BLOCK, Graph, build
 from enrolstat.session import materialize
 
-INDEX = "size int, shard int, members binary, vectors binary, layers array<binary>"
+INDEX = "size int, band int, shard int, members binary, vectors binary, layers array<binary>"
 
 # A shard of this many vectors takes some tens of megabytes while it is built.
 SHARD_ROWS = 8192
@@ -33,22 +33,27 @@ def valid_vectors(table: DataFrame) -> DataFrame:
 def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row for each shard of ``vectors`` (vec_id, embedding), all different:
     the ids and vectors in the graph's order, and each layer's neighbours as one
-    flat array.  Vectors of different length go to different shards."""
-    shards = vectors.count() // shard_rows + 1
+    flat array.  Vectors of different size go to different shards, as do those whose
+    lengths differ many times over: beside very long ones, a graph could not tell
+    the others apart."""
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    vectors = vectors.select("vec_id", "embedding", F.size("embedding").alias("size"),
+                             F.coalesce(F.floor(F.log2(length) / 3), F.lit(0)).cast("int").alias("band"))
+    shards = vectors.groupBy("size", "band").agg((F.floor(F.count("*") / shard_rows) + 1).alias("shards"))
 
     def index(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         own = np.array(rows["embedding"].tolist(), np.float64)
         order, graph = build(own)
-        return pd.DataFrame([{"size": key[0], "shard": key[1],
+        return pd.DataFrame([{"size": key[0], "band": key[1], "shard": key[2],
                               "members": rows["vec_id"].to_numpy(np.int64)[order].tobytes(),
                               "vectors": own[order].tobytes(), "layers": graph.stored()}])
 
-    return (vectors.withColumn("size", F.size("embedding"))
-            .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-            .groupBy("size", "shard").applyInPandas(index, INDEX))
+    return (vectors.join(F.broadcast(shards), ["size", "band"])
+            .withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards").cast("int"))
+            .groupBy("size", "band", "shard").applyInPandas(index, INDEX))
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, width: int = 96) -> DataFrame:
+def search_index(index: DataFrame, queries: DataFrame, k: int, width: int = 256) -> DataFrame:
     """The nearest vectors found in each shard: query_id, vec_id, score.
 
     ``queries`` has query_id and embedding.  Each shard gives ``k`` vectors for
@@ -75,11 +80,11 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, width: int = 96)
         return pd.concat(found)
 
     shards = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    places = index.groupBy("size").agg(F.collect_list("shard").alias("shards"))
+    places = index.groupBy("size").agg(F.collect_list(F.struct("band", "shard")).alias("shards"))
     asked = (queries.withColumn("size", F.size("embedding")).join(F.broadcast(places), "size")
              .withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
-             .select("query_id", "embedding", "size", "part", F.explode("shards").alias("shard")))
-    keys = ["size", "shard", "part"]
+             .select("query_id", "embedding", "size", "part", F.inline("shards")))
+    keys = ["size", "band", "shard", "part"]
     return (shards.groupBy(*keys).cogroup(asked.groupBy(*keys))
             .applyInPandas(search, "query_id long, vec_id long, score double"))
 

@@ -255,10 +255,11 @@ def assess_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     bounds = {c: F.coalesce(F.col(f"limit.{c}"), F.lit(pooled[c] if pooled else None).cast("double")) for c in names}
     own = broadcast_if_small(limits.where("lang IS NOT NULL").select(
         F.col("lang").alias("_lang"), F.struct(*names).alias("limit")))
-    chars = F.char_length("text")
+    text = F.col("row.text")
+    chars = F.char_length(text)
     kept = ((_deviation("log_perplexity", bounds["usual_learned"], chars) >= bounds["least"])
             & (_deviation("log_perplexity", bounds["usual_fresh"], chars) <= bounds["most"]))
-    return (documents.withColumn("log_perplexity", log_perplexity(text, model))
-            .join(own, F.col("lang") == F.col("_lang"), "left")
+    return (documents.select(F.struct(*documents.columns).alias("row")).withColumn("log_perplexity", log_perplexity(text, model))
+            .join(own, F.col("row.lang") == F.col("_lang"), "left")
             .withColumn("keep", F.coalesce(kept, F.lit(False)))
-            .select(*documents.columns, "log_perplexity", "keep"))
+            .select("row.*", "log_perplexity", "keep"))

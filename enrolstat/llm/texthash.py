@@ -83,7 +83,10 @@ def words(data: np.ndarray, rows: np.ndarray, separators: bytes = WHITE_SPACE,
     if not len(starts):
         return np.empty(0, np.uint64), starts, np.zeros(len(rows), np.int64)
     place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    hashes = np.add.reduceat(value[data[starts[0]:]] * _PLACE[place & 1023], starts - starts[0])
+    factor = _PLACE[place & 1023]
+    far = np.flatnonzero(place >= len(_PLACE))
+    factor[far] = mix(place[far].astype(np.uint64)) | np.uint64(1)
+    hashes = np.add.reduceat(value[data[starts[0]:]] * factor, starts - starts[0])
     return mix(hashes), starts, np.searchsorted(starts, rows)
 
 

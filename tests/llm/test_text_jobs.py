@@ -121,6 +121,43 @@ def test_similar_documents_match_brute_force(spark):
     assert sorted(i for i in kept if i is not None) == sorted(set(group.values()))
 
 
+def test_long_words_that_differ_far_apart_are_told_apart(spark):
+    word = "".join(random.Random(9).choices("abcdefgh", k=3000))
+    swapped = word[:5] + word[1029] + word[6:1029] + word[5] + word[1030:]
+    assert word[5] != word[1029]
+    found = jaccard_join.similar_documents(rows(spark, [(1, word), (2, swapped), (3, word)])).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(1, 1), (2, 2), (3, 1)}
+
+
+def test_large_groups_in_tiles_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 8)
+    shared = prose(11, 400)
+    texts = [(k, " ".join(shared[:20 + 3 * k] + [f"own{k}"])) for k in range(120)]
+    found = jaccard_join.similar_documents(rows(spark, texts)).collect()
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for _, t in texts]
+    group = list(range(120))
+    for a, b in combinations(range(120), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
+def test_a_value_in_most_texts_removes_no_ordinary_word(spark):
+    texts = [(k, f"write to ann@mail.example about the {'red green blue'.split()[k % 3]} letter") for k in range(20)]
+    clean = {r["doc_id"]: r["text"] for r in disclosure.sanitise(rows(spark, texts)).collect()}
+    assert clean == {k: t.replace("ann@mail.example", "[EMAIL]") for k, t in texts}
+
+
+def test_other_columns_stay_whatever_their_names(spark):
+    names = ["_key", "limit", "row", "_spans", "_lang", "key", "half", "found", "row_key", "n"]
+    data = spark.createDataFrame([(k, " ".join(prose(k, 80)) + f" a{k}@b.example", "xx", *names) for k in range(40)],
+                                 ["doc_id", "text", "lang", *names])
+    for kept in (disclosure.sanitise(data), perplexity.assess_quality(data, data.select("doc_id")),
+                 jaccard_join.one_of_each_group(data)):
+        assert kept.columns[:13] == data.columns and {tuple(r[3:13]) for r in kept.collect()} == {tuple(names)}
+
+
 def test_personal_data_matches_plain_patterns(spark):
     text = ("a@b.c_d@e.f 1.2.3.4.5 999.1.1.1 é 4111 1111-1111 1111 +1 (234) 567-8901 +12 x@y "
             "4111111111111112 / 001.02.3.4")
@@ -224,6 +261,20 @@ def test_neighbours_reach_brute_force(spark):
     assert right >= 0.9 * total
 
 
+@pytest.mark.parametrize("longest", [1, 100_000])
+def test_neighbours_of_random_vectors_in_several_shards(spark, longest, monkeypatch):
+    monkeypatch.setattr(neighbours.build_index, "__defaults__", (2500,))
+    vectors = np.random.default_rng(6).normal(size=(6000, 64))
+    vectors[17] *= longest
+    data = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(data, F.col("vec_id") % 20 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    asked = np.arange(0, 6000, 20)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(found[q] & set(b.tolist())) / 20 for q, b in zip(asked, best)]) >= 0.9
+
+
 def test_each_speaker_learns_from_own_words(spark):
     turns = [(1, 0, "system", "Scene."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Yes"), (1, 2, "bob", "Yes"),
              (1, 70, "ann", None), (None, 0, "ann", "lost"), (2, 0, None, "alone")]
