@@ -1,15 +1,15 @@
 """Benchmark passages in documents, also in another order, by string tiling.
 
-Runs of neighbouring words that a document shares with a benchmark item seed
-the matches.  The longest match is marked in both texts, then the longest one
-that touches no marked word, and so on.  The share of the item's words that end
-up marked tells how much of it the document gives away, in whatever order.
+Runs of neighbouring words tell which documents share something with which
+benchmark items.  For each such pair the longest common run is marked in both
+texts, then the longest one that touches no marked word, and so on.  The share of
+the item's words that end up marked tells how much of it the document gives away,
+in whatever order.  Common runs are found by their Karp-Rabin hashes, which need no
+more memory than the texts, however often these repeat themselves.
 """
 
 from __future__ import annotations
 
-from heapq import heapify, heappop, heappush
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from enrolstat.llm.texthash import NOT_ALPHANUMERIC, byte_slices, windows, words
 
-# Benchmark text that is sent to every task at once; more is taken in turns.
+# Benchmark text in one lookup table; a larger benchmark has several.
 BLOCK_CHARS = 20_000_000
 
+_BASE = 0x9E3779B97F4A7C15
+
 OVERLAPS = "array<struct<item_id: long, coverage: double, tiles: int>>"
 
 
@@ -28,33 +30,61 @@ def _lower(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(texts.cast(pa.large_string()))
 
 
-def tile(at: np.ndarray, item_at: np.ndarray, shortest: int, size: int) -> list[tuple[int, int, int]]:
-    """Longest-first, non-overlapping matches (start, start in item, length).
+class _Runs:
+    """The words of a text, by their hashes, and which of them are marked."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.words = hashes
+        powers, back = (np.cumprod(np.r_[np.uint64(1), np.full(len(hashes), pow(_BASE, way, 1 << 64), np.uint64)])
+                        for way in (1, -1))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+        self.back = back
+        self.marked = np.zeros(len(hashes), bool)
+
+    def free(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all runs of ``length`` unmarked words, and where they start."""
+        before = np.concatenate([[0], np.cumsum(self.marked)])
+        at = np.flatnonzero(before[length:] == before[:len(before) - length])
+        return (self.sums[at + length] - self.sums[at]) * self.back[at], at
+
+
+def tile(document: np.ndarray, item: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
+    """Longest-first, non-overlapping matches (start, start in item, length) of at
+    least ``shortest`` words, which are given by their hashes.
 
-    ``at`` and ``item_at`` pair the places where the same ``shortest`` words
-    begin in the document and in the item of ``size`` words.  Of equally long
-    matches, the first in the item goes first, then the first in the document.
+    Of equally long matches, the first in the item goes first, with the first free
+    place in the document.
     """
-    order = np.lexsort((at, at - item_at))
-    at, item_at = at[order], item_at[order]
-    breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(item_at) != 1)) + 1
-    firsts = np.concatenate([[0], breaks])
-    lengths = np.diff(np.concatenate([firsts, [len(at)]])) + shortest - 1
-    runs = [(-int(n), int(item_at[k]), int(at[k])) for k, n in zip(firsts, lengths)]
-    heapify(runs)
-    taken, item_taken, tiles = set(), np.zeros(size, bool), []
-    while runs:
-        length, j, i = heappop(runs)
-        free = [not item_taken[j + k] and i + k not in taken for k in range(-length)]
-        if all(free):
-            tiles.append((i, j, -length))
-            item_taken[j:j - length] = True
-            taken.update(range(i, i - length))
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]]).astype(np.int8)))
-        for a, b in zip(edges[::2], edges[1::2]):
-            if b - a >= shortest:
-                heappush(runs, (int(a - b), j + int(a), i + int(a)))
+    text, wanted, tiles = _Runs(document), _Runs(item), []
+    longest = min(len(document), len(item))
+    while longest >= shortest:
+        low = shortest - 1          # the longest length that is known to match
+        while low < longest:
+            middle = (low + longest + 1) // 2
+            if np.isin(wanted.free(middle)[0], text.free(middle)[0]).any():
+                low = middle
+            else:
+                longest = middle - 1
+        if longest < shortest:
+            break
+        hashes, at = text.free(longest)
+        order = np.argsort(hashes, kind="stable")
+        hashes, at = hashes[order], at[order]
+        runs, item_at = wanted.free(longest)
+        first, end = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, "right")
+        tried: dict[int, int] = {}
+        for j, a, b in zip(item_at.tolist(), first.tolist(), end.tolist()):
+            if a == b or wanted.marked[j:j + longest].any():
+                continue
+            k = tried.get(a, a)
+            while k < b and text.marked[at[k]:at[k] + longest].any():
+                k += 1
+            if k < b:
+                i = int(at[k])
+                tiles.append((i, j, longest))
+                text.marked[i:i + longest] = wanted.marked[j:j + longest] = True
+            tried[a] = k
+        longest -= 1
     return tiles
 
 
@@ -63,8 +93,9 @@ def benchmark_overlaps(text: Column, benchmark: DataFrame, threshold: float = 0.
     """The benchmark items of which a whole text covers at least ``threshold``.
 
     ``benchmark`` has item_id and text.  Matches have at least ``shortest``
-    words; case and punctuation do not count.  An item that is null or has
-    fewer words is never found, and a null or empty text covers nothing.
+    words; case and punctuation do not count.  An item of fewer words is found where
+    all of them follow each other.  One that is null or has no words is never found,
+    and a null or empty text covers nothing.
     """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
@@ -75,45 +106,46 @@ def benchmark_overlaps(text: Column, benchmark: DataFrame, threshold: float = 0.
 
 
 def _overlaps(text: Column, items: pa.Table, threshold: float, shortest: int) -> Column:
-    ids, sizes, seeds, seed_item, seed_at = items["item_id"].to_pylist(), [], [], [], []
+    ids, found = items["item_id"].to_pylist(), []
     for _, data, rows in byte_slices(_lower(items["text"])):
         hashes, _, at = words(data, rows, NOT_ALPHANUMERIC)
-        for a, b in zip(at[:-1], at[1:]):
-            own = windows(hashes[a:b], shortest)
-            seeds.append(own)
-            seed_item.append(np.full(len(own), len(sizes)))
-            seed_at.append(np.arange(len(own)))
-            sizes.append(int(b - a))
-    seeds, seed_item, seed_at = (np.concatenate(x) if x else np.empty(0, np.int64)
-                                 for x in (seeds, seed_item, seed_at))
-    order = np.argsort(seeds, kind="stable")
-    seeds, seed_item, seed_at = seeds[order], seed_item[order], seed_at[order]
+        found += [hashes[a:b] for a, b in zip(at[:-1], at[1:])]
+    sizes = np.array([len(w) for w in found])
+    # By length of their runs: those in any item, and how often each item has them.
+    seeds = {}
+    for length in range(1, shortest + 1):
+        own = [k for k, n in enumerate(sizes) if min(n, shortest) == length]
+        runs = [np.unique(windows(found[k], length), return_counts=True) for k in own]
+        if own:
+            run, times = (np.concatenate(x) for x in zip(*runs))
+            order = np.argsort(run, kind="stable")
+            seeds[length] = run[order], np.repeat(own, [len(r) for r, _ in runs])[order], times[order]
+
+    def shared(hashes: np.ndarray, length: int) -> np.ndarray:
+        """Items that enough runs of a text are also in to reach the threshold."""
+        run, item, times = seeds[length]
+        own = np.unique(windows(hashes, length))
+        first, end = np.searchsorted(run, own), np.searchsorted(run, own, "right")
+        many = end - first
+        place = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+        most = np.bincount(item[place], times[place], len(sizes)) * length
+        return np.flatnonzero((most >= threshold * sizes) & (most > 0))
 
     @F.arrow_udf(OVERLAPS)
     def overlaps(texts: pa.Array) -> pa.Array:
         out = [[] for _ in range(len(texts))]
-        for row, data, rows in byte_slices(_lower(texts)) if len(seeds) else ():
+        for row, data, rows in byte_slices(_lower(texts)) if seeds else ():
             hashes, _, at = words(data, rows, NOT_ALPHANUMERIC)
-            runs = windows(hashes, shortest)
-            first = np.searchsorted(seeds, runs)
-            hits = np.flatnonzero(seeds[np.minimum(first, len(seeds) - 1)] == runs)
-            of = np.searchsorted(at, hits, "right") - 1
-            inside = hits + shortest <= at[of + 1]
-            hits, of = hits[inside], of[inside]
-            many = np.searchsorted(seeds, runs[hits], "right") - first[hits]
-            seed = np.repeat(first[hits] - np.cumsum(many) + many, many) + np.arange(many.sum())
-            hits, of = np.repeat(hits, many), np.repeat(of, many)
-            order = np.lexsort((seed_item[seed], of))
-            hits, of, seed = hits[order], of[order], seed[order]
-            cuts = np.flatnonzero(np.diff(of) | np.diff(seed_item[seed])) + 1
-            for own in np.split(np.arange(len(hits)), cuts) if len(hits) else ():
-                item = seed_item[seed[own[0]]]
-                if len(np.unique(seed_at[seed[own]])) * shortest < threshold * sizes[item]:
-                    continue
-                tiles = tile(hits[own], seed_at[seed[own]], shortest, sizes[item])
-                coverage = sum(n for _, _, n in tiles) / sizes[item]
-                if coverage >= threshold:
-                    out[row + of[own[0]]].append({"item_id": ids[item], "coverage": coverage, "tiles": len(tiles)})
+            for length, (run, _, _) in seeds.items():
+                runs = windows(hashes, length)
+                met = np.flatnonzero(run[np.minimum(np.searchsorted(run, runs), len(run) - 1)] == runs)
+                for k in np.unique(np.searchsorted(at, met, "right") - 1):
+                    own = hashes[at[k]:at[k + 1]]
+                    for item in shared(own, length):
+                        tiles = tile(own, found[item], length)
+                        coverage = sum(n for _, _, n in tiles) / int(sizes[item])
+                        if tiles and coverage >= threshold:
+                            out[row + k].append({"item_id": ids[item], "coverage": coverage, "tiles": len(tiles)})
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()),
                                                  ("tiles", pa.int32())])))
 

@@ -14,7 +14,8 @@ NARRATOR = "system"
 UNNAMED = "unknown"
 END = "<|end|>\n"
 
-# A longer dialogue becomes several rows, each for this many turn numbers.
+# A longer dialogue becomes several rows, each to learn from this many turn numbers.
+# The same number before them is there to be read, not to be learned from.
 TURNS_PER_PART = 64
 
 
@@ -31,7 +32,8 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     conv_id, speaker, part, text, ``loss_spans`` (start and end of what to learn
     from, in characters, each with its end marker) and n_turns.  Parts number
     stretches of ``turns_per_part`` turn numbers, so no row grows with a
-    dialogue's length; a part without own turns has no spans.  Rows that are
+    dialogue's length.  Each begins with the turns of the stretch before it, which
+    have no spans and do not count in n_turns; a part without own turns has no spans.  Rows that are
     repeated count once, turns of one number follow by speaker and text, a null
     turn comes first, a null text is empty, and rows without conv_id are left
     out, as they belong to no dialogue.
@@ -39,9 +41,11 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     rows = (turns.where("conv_id IS NOT NULL")
             .select("conv_id", "turn", F.coalesce("role", F.lit(UNNAMED)).alias("name"), _plain(F.col("text")).alias("said"))
             .dropDuplicates())
-    parts = (rows.withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)))
-             .groupBy("conv_id", "part")
-             .agg(F.sort_array(F.collect_list(F.struct("turn", "name", "said"))).alias("turns")))
+    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
+    uses = F.array(F.struct(part.alias("part"), F.lit(True).alias("new")), F.struct((part + 1).alias("part"), F.lit(False).alias("new")))
+    parts = (rows.select("*", F.inline(uses)).groupBy("conv_id", "part")
+             .agg(F.sort_array(F.collect_list(F.struct("turn", "name", "said", "new"))).alias("turns"),
+                  F.count_if("new").cast("int").alias("n_turns")).where("n_turns > 0"))
     speakers = (turns.where("conv_id IS NOT NULL")
                 .select("conv_id", F.coalesce("role", F.lit(UNNAMED)).alias("speaker"))
                 .where(F.col("speaker") != NARRATOR).distinct())
@@ -50,7 +54,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         own = turn["name"] == F.col("speaker")
         head = (F.when(own, F.lit("<|assistant|>\n")).when(turn["name"] == NARRATOR, F.lit("<|system|>\n"))
                 .otherwise(F.concat(F.lit("<|user name="), _plain(turn["name"]), F.lit("|>\n"))))
-        return F.struct(own.alias("own"), head.alias("head"), F.concat(turn["said"], F.lit(END)).alias("body"))
+        return F.struct((own & turn["new"]).alias("own"), head.alias("head"), F.concat(turn["said"], F.lit(END)).alias("body"))
 
     def add(state: Column, seg: Column) -> Column:
         start = state["at"] + F.char_length(seg["head"])
@@ -64,4 +68,4 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
             .select("conv_id", "speaker", "part",
                     F.array_join(F.transform("segments", lambda s: F.concat(s["head"], s["body"])), "").alias("text"),
                     F.aggregate("segments", none, add)["spans"].alias("loss_spans"),
-                    F.size("turns").alias("n_turns")))
+                    "n_turns"))

@@ -1,8 +1,8 @@
 """Toxicity as an ordered grade, by cumulative-link regression on words.
 
 The model gives each text one severity, the sum of the weights of the words
-and word beginnings in it (which catch inflected forms), and sets a rising threshold between each grade and the next.  All grades
-share the word weights, so the rare high grades learn from the common low ones.
+and word beginnings in it (which catch inflected forms), and sets a rising
+threshold between each grade and the next.  All grades share the word weights, so the rare high grades learn from the common low ones.
 """
 
 from __future__ import annotations
@@ -74,12 +74,13 @@ def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, size
     return w[:size], w[size:]
 
 
-def fit_severity_model(labelled: DataFrame, max_words: int = 200, min_texts: int = 5) -> SeverityModel:
+def fit_severity_model(labelled: DataFrame, evidence: float = 20.0, min_texts: int = 5) -> SeverityModel:
     """Learn from ``labelled`` (text, grade), whole grades from 0 upwards.
 
     The fit runs on the driver over the distinct words of every given text, so
-    pass a bounded sample.  Of the words in at least ``min_texts`` texts, the
-    ``max_words`` that go furthest with the grade become features.  Rows
+    pass a bounded sample.  Of the words in at least ``min_texts`` texts, those that
+    go with the grade become features: their texts' mean grade is further from that
+    of all than chance would bring, by a squared deviation of ``evidence``.  Rows
     without a text or grade are left out; with no grade above 0 left, every
     text is graded 0.
     """
@@ -104,8 +105,9 @@ def fit_severity_model(labelled: DataFrame, max_words: int = 200, min_texts: int
     vocabulary, features = np.unique(np.concatenate(texts), return_inverse=True)
     spread = np.bincount(features)
     lift = np.bincount(features, (grades - grades.mean())[rows])
-    lift = np.where(spread >= min_texts, lift ** 2 / spread, 0)
-    chosen = np.sort(np.argsort(-lift, kind="stable")[:max_words])
+    chosen = np.flatnonzero((spread >= min_texts) & (lift ** 2 >= evidence * spread * grades.var()))
+    if not len(chosen):
+        chosen = np.zeros(1, np.int64)
     place = np.full(len(vocabulary), -1)
     place[chosen] = np.arange(len(chosen))
     own = place[features] >= 0

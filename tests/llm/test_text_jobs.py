@@ -193,6 +193,32 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert {(r["doc_id"], r["item_id"], r["coverage"], r["tiles"]) for r in found} == {(1, 7, 1.0, 2), (3, 7, 1.0, 1)}
 
 
+def test_short_items_and_repeated_words_are_found(spark):
+    bench = rows(spark, [(1, "three short words"), (2, " ".join(["again"] * 1000)), (3, "")], "item_id long, text string")
+    texts = ODD + [(1, "with three SHORT words."), (2, "short words three"), (3, " ".join(["again"] * 100_000))]
+    found = decontamination.contaminated_documents(rows(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"], r["coverage"], r["tiles"]) for r in found} == {(1, 1, 1.0, 1), (3, 2, 1.0, 1)}
+
+
+def test_tiles_match_a_plain_search():
+    rng = random.Random(10)
+    for _ in range(300):
+        text, item = ([rng.randrange(4) for _ in range(rng.randint(1, n))] for n in (60, 30))
+        used, item_used, expected = set(), set(), []
+        while True:     # the longest run that is free in both, the first in the item, then in the text
+            runs = [(-n, j, i) for j in range(len(item)) for i in range(len(text))
+                    for n in range(3, min(len(item) - j, len(text) - i) + 1)
+                    if item[j:j + n] == text[i:i + n] and not item_used & set(range(j, j + n)) and not used & set(range(i, i + n))]
+            if not runs:
+                break
+            n, j, i = min(runs)
+            expected.append((i, j, -n))
+            used |= set(range(i, i - n))
+            item_used |= set(range(j, j - n))
+        hashes = np.random.default_rng(1).integers(1, 2**63, 4, dtype=np.uint64)
+        assert decontamination.tile(hashes[text], hashes[item], 3) == expected
+
+
 def test_languages_are_told_apart_on_held_out_text(spark):
     sounds = {"de": "abcdxyz", "en": "abcdefg", "fr": "mnopqrs", "es": "mnoptuv"}
     made = [(k, " ".join(prose(k * 7 + j, 30, s)), name) for k in range(60) for j, (name, s) in enumerate(sounds.items())]
@@ -284,4 +310,7 @@ def test_each_speaker_learns_from_own_words(spark):
     ann = found[1, "ann", 0]
     assert ann["text"] == ("<|system|>\nScene.<|end|>\n<|assistant|>\nHi < |end|><|end|>\n"
                            "<|user name=bob|>\nYes<|end|>\n")
+    later = found[1, "bob", 1]
+    assert later["text"].startswith("<|system|>\nScene.") and later["text"].endswith("<|user name=ann|>\n<|end|>\n")
+    assert later["loss_spans"] == [] and (later["n_turns"], ann["n_turns"]) == (1, 3)
     assert [ann["text"][s["start"]:s["end"]] for s in ann["loss_spans"]] == ["Hi < |end|><|end|>\n"]
