@@ -1,18 +1,20 @@
 """Quality by perplexity under an n-gram model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model over groups of four
-characters.  Characters are folded into 64 classes (capitals into one, digits
-into one, rarer marks and letters into a few), so the number of different
-n-grams is bounded whatever the size of the corpus, while their counts cover
-all trusted text.  Counts, context totals and the probabilities of shorter
-n-grams are tables sharded by n-gram, which joins bring together.  A text is
-rejected when its perplexity lies above what trusted text of its language
+characters, just as they are written.  Counts, context totals and the
+probabilities of shorter n-grams are tables sharded by n-gram, which joins bring
+together; they grow with the trusted text.  To score a text, its n-grams are joined
+with those of the model.  A task looks them up in one shard at a time, which holds
+all that follows certain characters, so that no task needs the whole model.
+
+A text is rejected when its perplexity lies above what trusted text of its language
 reaches, or below it, as that of endlessly repeated text can.
 """
 
 from __future__ import annotations
 
-import unicodedata
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +28,8 @@ from enrolstat.operators.joins import broadcast_if_small
 from enrolstat.session import materialize
 
 ORDER = 4
-BITS = 6
+# N-grams in one shard of the model, some 60 MB in every executor.
+SHARD_GRAMS = 4_000_000
 # Texts are looked up in slices of about this many bytes.
 SLICE_BYTES = 1 << 19
 # A text of this many characters counts half towards its deviation.
@@ -35,76 +38,113 @@ STEADY_CHARS = 200
 # distance, and count as much as those of all languages together.
 FEW_TEXTS = 10
 
+# Odd factors for the characters of an n-gram, the last one first.
+_FACTORS = np.random.default_rng(4).integers(1, 2**63, ORDER, dtype=np.uint64) | np.uint64(1)
+
+
+def _hashes(points: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
+    """Hash of the ``order`` characters that end at each place."""
+    total = np.zeros(len(at), np.uint64)
+    for k in range(order):
+        total += (points[at - k].astype(np.uint64) + np.uint64(1)) * _FACTORS[k]
+    return total
 
-def character_classes() -> np.ndarray:
-    """Class of every code point: white space, a to z, one for capitals, one for
-    digits, the full stop and the comma, 24 for other letters, 8 for other marks."""
-    classes = np.zeros(0x110000, np.uint8)
-    for point in range(0x110000):
-        char = chr(point)
-        kind = unicodedata.category(char)
-        if "a" <= char <= "z":
-            classes[point] = 1 + point - ord("a")
-        elif kind in ("Lu", "Lt"):
-            classes[point] = 27
-        elif kind[0] == "N":
-            classes[point] = 28
-        elif char in ".,":
-            classes[point] = 29 + (char == ",")
-        elif kind[0] in "LM":
-            classes[point] = 31 + point % 24
-        elif not char.isspace():
-            classes[point] = 55 + point % 8
-    return classes
-
-
-def _grams(texts: pa.Array, classes: np.ndarray):
-    """For some texts at a time: number of the first, length of each, and the
-    n-gram that ends at each character.  White space stands before a text."""
+
+def _characters(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For some texts at a time: number of the first, length of each, all code
+    points, and where each character is.  White space stands before a text."""
     for row, some in text_slices(texts, SLICE_BYTES):
         lead = " " * (ORDER - 1)
-        text = lead + lead.join(some)
-        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        kinds = classes[points].astype(np.uint32)
-        grams = np.zeros(len(kinds), np.uint32)
-        for k in range(ORDER):
-            grams[k:] |= kinds[:len(kinds) - k] << np.uint32(BITS * k)
+        points = np.frombuffer((lead + lead.join(some)).encode("utf-32-le", "surrogatepass"), np.uint32)
         lengths = np.array([len(t) for t in some])
-        inside = np.ones(len(kinds), bool)
+        inside = np.ones(len(points), bool)
         starts = np.cumsum(lengths + ORDER - 1) - lengths - ORDER + 1
         for k in range(ORDER - 1):
             inside[starts + k] = False
-        yield row, lengths, grams[inside]
+        yield row, lengths, points, np.flatnonzero(inside)
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
     """Occurrences (``n``) of every n-gram (``gram``) of highest order in the
-    column ``text``, for each ``half`` (0 or 1).  Tasks add up their own text
+    column ``text``, for each ``half`` (0 or 1).  Every slice of text adds up its own
     before anything is shuffled."""
-    classes = character_classes()
-
     def count(batches):
-        seen, total = np.empty(0, np.uint32), np.empty(0)
         for batch in batches:
-            halves = batch["half"].to_numpy().astype(np.uint32) << np.uint32(BITS * ORDER)
-            for row, lengths, grams in _grams(batch["text"], classes):
-                found, n = np.unique(grams | np.repeat(halves[row:row + len(lengths)], lengths), return_counts=True)
-                seen, place = np.unique(np.concatenate([seen, found]), return_inverse=True)
-                total = np.bincount(place, np.concatenate([total, n]))
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int64)), pa.array(total.astype(np.int64))],
-                                         ["gram", "n"])
-
-    size = 1 << BITS * ORDER
-    return (texts.select("text", F.col("half").cast("int")).mapInArrow(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n"))
-            .select((F.col("gram") % size).alias("gram"), F.floor(F.col("gram") / size).alias("half"), "n"))
-
-
-@dataclass
+            halves = batch["half"].to_numpy()
+            for row, lengths, points, at in _characters(batch["text"]):
+                half = np.repeat(halves[row:row + len(lengths)], lengths)
+                for k in (0, 1):
+                    own = at[half == k]
+                    _, first, n = np.unique(_hashes(points, own, ORDER), return_index=True, return_counts=True)
+                    letters = points[own[first][:, None] + np.arange(1 - ORDER, 1)]
+                    joined = letters.tobytes().decode("utf-32-le", "replace")
+                    grams = [joined[i:i + ORDER] for i in range(0, len(joined), ORDER)]
+                    yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(np.full(len(n), k, np.int32)),
+                                                      pa.array(n.astype(np.int64))], ["gram", "half", "n"])
+
+    return (texts.where("text IS NOT NULL").select("text", F.col("half").cast("int"))
+            .mapInArrow(count, "gram string, half int, n long").groupBy("gram", "half").agg(F.sum("n").alias("n")))
+
+
+@dataclass(frozen=True)
 class PerplexityModel:
-    """Log probability of the last character of every n-gram, and the classes."""
-    log_probability: np.ndarray
-    classes: np.ndarray
+    """A fitted model: ``grams`` has the log ``value`` of the probability of each
+    n-gram's last character after the others, and that of the share that a context
+    (``reserve``) keeps for characters not seen after it.  ``unknown`` is that of a
+    character never seen."""
+    grams: DataFrame
+    unknown: float
+    shards: int
+
+    def shard(self, k: int) -> PerplexityShard:
+        """All n-grams whose last but one character belongs to shard ``k``."""
+        last = F.when(F.col("reserve"), F.substring("gram", -1, 1)).otherwise(F.substring("gram", -2, 1))
+        single = (F.char_length("gram") == 1) & ~F.col("reserve")
+        own = self.grams.where(single | (F.ascii(last) % self.shards == k)).toArrow()
+        tables = {}
+        reserve, gram, value = (own[c].to_numpy() for c in ("reserve", "gram", "value"))
+        sizes = np.array([len(g) for g in gram], np.int64)
+        for kept in (False, True):
+            for order in range(1, ORDER + 1):
+                rows = np.flatnonzero((sizes == order) & (reserve == kept))
+                points = np.frombuffer("".join(gram[rows]).encode("utf-32-le"), np.uint32)
+                hashes = _hashes(points, np.arange(len(rows)) * order + order - 1, order)
+                by_hash = np.argsort(hashes)
+                tables[kept, order] = hashes[by_hash], value[rows][by_hash].astype(np.float32)
+        return PerplexityShard(tables, self.unknown, k, self.shards)
+
+
+@dataclass(frozen=True)
+class PerplexityShard:
+    tables: dict[tuple[bool, int], tuple[np.ndarray, np.ndarray]]
+    unknown: float
+    number: int
+    shards: int
+
+    def surprise(self, points: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Minus the log probability of each character after those before it; 0 for
+        characters that another shard knows about."""
+        total = np.zeros(len(at))
+        left = np.flatnonzero(points[at - 1] % self.shards == self.number)
+        for order in range(ORDER, 0, -1):
+            known, value = self._find(False, order, points, at[left])
+            total[left[known]] -= value
+            left = left[~known]
+            if order > 1:   # an unseen n-gram takes its context's reserved share of the shorter one's chance
+                known, value = self._find(True, order - 1, points, at[left] - 1)
+                total[left[known]] -= value
+        total[left] -= self.unknown
+        return total
+
+    def _find(self, reserve: bool, order: int, points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which places have an n-gram of the table, and the values of those."""
+        hashes, values = self.tables[reserve, order]
+        if not len(hashes):
+            return np.zeros(len(at), bool), np.empty(0)
+        wanted = _hashes(points, at, order)
+        place = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+        known = hashes[place] == wanted
+        return known, values[place[known]]
 
 
 def fit_perplexity_model(counts: DataFrame) -> PerplexityModel:
@@ -114,28 +154,35 @@ def fit_perplexity_model(counts: DataFrame) -> PerplexityModel:
     levels = {ORDER: level}
     for order in range(ORDER - 1, 0, -1):
         # A shorter n-gram counts once for each different character before it.
-        level = level.groupBy((F.col("gram") % (1 << BITS * order)).alias("gram")).agg(F.count("*").alias("n"))
-        levels[order] = level
+        level = level.groupBy(F.substring("gram", 2, order).alias("gram")).agg(F.count("*").alias("n"))
+        level = levels[order] = materialize(level, "gram-counts")
 
-    table = np.full(1, 1 / (1 << BITS), np.float32)
+    unseen, shorter, found = 1 / (levels[1].count() + 1), None, []
     for order in range(1, ORDER + 1):
-        seen, contexts = _discounted(levels[order], order)
-        # Unseen n-grams take their context's reserved share of the shorter one's chance.
-        reserved = np.ones(1 << BITS * (order - 1), np.float32)
-        reserved[contexts["context"].to_numpy()] = contexts["reserved"].to_numpy()
-        table = np.tile(table, (1 << BITS * order) // len(table))
-        table *= np.repeat(reserved, 1 << BITS)
-        table[seen["gram"].to_numpy()] += seen["p"].to_numpy()
-    return PerplexityModel(np.log(np.maximum(table, 1e-12, out=table), out=table).astype(np.float16),
-                           character_classes())
-
-
-def _discounted(level: DataFrame, order: int) -> tuple[pa.Table, pa.Table]:
-    """Discounted probability of the seen n-grams, and each context's reserve.
-
-    The three discounts, for n-grams seen once, twice and more often, follow
-    from how many are seen one to four times.
-    """
+        cut = _discount(levels[order])
+        level = levels[order].select("gram", "n", cut.alias("cut"), F.substring("gram", 1, order - 1).alias("context"),
+                                     F.substring("gram", 2, order - 1).alias("shorter"))
+        contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("reserved"))
+        seen = level.join(contexts, "context")
+        if order == 1:
+            seen = seen.withColumn("p", F.lit(unseen))
+            unseen *= next((r["reserved"] for r in contexts.collect()), 1.0)
+        else:
+            seen = seen.join(shorter.withColumnRenamed("gram", "shorter"), "shorter")
+            found.append(contexts.select(F.lit(True).alias("reserve"), F.col("context").alias("gram"), F.log("reserved").alias("value")))
+        p = (F.col("n") - F.col("cut")) / F.col("total") + F.col("reserved") * F.col("p")
+        shorter = materialize(seen.select("gram", p.alias("p")), "gram-chances")
+        found.append(shorter.select(F.lit(False).alias("reserve"), "gram", F.log("p").alias("value")))
+    grams = found[0]
+    for more in found[1:]:
+        grams = grams.unionByName(more)
+    grams = materialize(grams, "perplexity-model")
+    return PerplexityModel(grams, math.log(unseen), grams.count() // SHARD_GRAMS + 1)
+
+
+def _discount(level: DataFrame) -> Column:
+    """What is taken off the count of an n-gram that is seen once, twice or more
+    often.  The three discounts follow from how many are seen one to four times."""
     times = {r["n"]: r["grams"] for r in level.where("n <= 4").groupBy("n").agg(F.count("*").alias("grams")).collect()}
     n1, n2, n3, n4 = (times.get(k, 0) for k in (1, 2, 3, 4))
     if n1 and n2 and n3 and n4:
@@ -144,25 +191,43 @@ def _discounted(level: DataFrame, order: int) -> tuple[pa.Table, pa.Table]:
         cuts = [min(max(c, 0.1), k) for k, c in zip((0.9, 1.9, 2.9), cuts)]
     else:
         cuts = [0.5, 0.5, 0.5]
-    cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-    level = level.select("gram", "n", F.floor(F.col("gram") / (1 << BITS)).alias("context"), cut.alias("cut"))
-    contexts = level.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cut_off"))
-    seen = level.join(contexts, "context").select("gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
-    return seen.toArrow(), contexts.select("context", (F.col("cut_off") / F.col("total")).alias("reserved")).toArrow()
+    return F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
 
 
-def log_perplexity(text: Column, model: Broadcast) -> Column:
-    """Mean surprise of a character of each whole text, in nats; null for a text
-    that is null or empty.  ``model`` is a broadcast PerplexityModel, of some 32 MB."""
+def with_log_perplexity(texts: DataFrame, text: Column, model: PerplexityModel, name: str) -> DataFrame:
+    """``texts`` with the mean surprise of a character of each whole ``text``, in
+    nats, as ``name``; null for a text that is null or empty.
+
+    Every executor holds one shard of the model at a time.  If there are several,
+    what each says of a text is stored and then added up.
+    """
+    context = texts.sparkSession.sparkContext
+    if model.shards == 1:
+        return texts.withColumn(name, _mean_surprise(text, context.broadcast(model.shard(0))))
+    key, parts = F.struct(F.xxhash64(text), F.hash(text)), []
+    for k in range(model.shards):
+        shard = context.broadcast(model.shard(k))
+        parts.append(materialize(texts.select(key.alias("_text_key"), _mean_surprise(text, shard).alias("_part"))
+                                 .dropDuplicates(["_text_key"]), "surprise"))
+        shard.destroy()
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    total = every.groupBy("_text_key").agg(F.sum("_part").alias(name))
+    return texts.withColumn("_text_key", key).join(total, "_text_key", "left").drop("_text_key")
+
+
+def _mean_surprise(text: Column, shard: Broadcast) -> Column:
     @F.arrow_udf("double")
     def surprise(texts: pa.Array) -> pa.Array:
-        known, out = model.value, np.full(len(texts), np.nan)
-        for row, lengths, grams in _grams(texts, known.classes):
+        known, out = shard.value, np.full(len(texts), np.nan)
+        for row, lengths, points, at in _characters(texts):
             full = np.flatnonzero(lengths)
             if len(full):
+                # Every different n-gram of the slice is looked up once.
+                _, first, which = np.unique(_hashes(points, at, ORDER), return_index=True, return_inverse=True)
                 starts = (np.cumsum(lengths) - lengths)[full]
-                sums = np.add.reduceat(known.log_probability[grams], starts, dtype=np.float64)
-                out[row + full] = -sums / lengths[full]
+                out[row + full] = np.add.reduceat(known.surprise(points, at[first])[which], starts) / lengths[full]
         return pa.array(out, from_pandas=True)
 
     return surprise(text)
@@ -231,24 +296,21 @@ def assess_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     languages together.  A null or empty text is not kept.  Columns of the two
     new names are replaced.
     """
-    context = documents.sparkSession.sparkContext
     documents = documents.drop("log_perplexity", "keep")
-    text, half = F.col("text"), F.pmod(F.xxhash64("text"), F.lit(2))
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
     ids = broadcast_if_small(trusted_ids.select("doc_id").where("doc_id IS NOT NULL"))
     trusted = documents.select("doc_id", "text", "lang", half.alias("half")).join(ids, "doc_id", "left_semi")
     counts = materialize(count_grams(trusted), "half-counts")
 
-    def scores(texts: DataFrame, model: Broadcast, name: str) -> DataFrame:
-        return materialize(texts.select("lang", F.xxhash64("text").alias("key"), F.char_length("text").alias("chars"),
-                                        log_perplexity(text, model).alias(name)), "trusted-scores")
-
-    scored = []
-    for k in (0, 1):   # one model at a time, as every executor stores each
-        other = context.broadcast(fit_perplexity_model(counts.where(F.col("half") != k)))
-        scored.append(scores(trusted.where(F.col("half") == k), other, "fresh"))
-        other.destroy()
-    model = context.broadcast(fit_perplexity_model(counts))
-    scored = scored[0].unionByName(scored[1]).unionByName(scores(trusted, model, "learned"), allowMissingColumns=True)
+    def scores(texts: DataFrame, model: PerplexityModel, name: str) -> DataFrame:
+        return materialize(with_log_perplexity(texts, F.col("text"), model, name).select(
+            "lang", F.xxhash64("text").alias("key"), F.char_length("text").alias("chars"), name), "trusted-scores")
+
+    model = fit_perplexity_model(counts)
+    scored = scores(trusted, model, "learned")
+    for k in (0, 1):
+        other = fit_perplexity_model(counts.where(F.col("half") != k))
+        scored = scored.unionByName(scores(trusted.where(F.col("half") == k), other, "fresh"), allowMissingColumns=True)
     limits = materialize(language_limits(scored, quantile, slack), "perplexity-limits")
     pooled = limits.where("lang IS NULL").first()
     names = ("usual_learned", "usual_fresh", "least", "most")
@@ -259,7 +321,8 @@ def assess_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     chars = F.char_length(text)
     kept = ((_deviation("log_perplexity", bounds["usual_learned"], chars) >= bounds["least"])
             & (_deviation("log_perplexity", bounds["usual_fresh"], chars) <= bounds["most"]))
-    return (documents.select(F.struct(*documents.columns).alias("row")).withColumn("log_perplexity", log_perplexity(text, model))
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    return (with_log_perplexity(rows, text, model, "log_perplexity")
             .join(own, F.col("row.lang") == F.col("_lang"), "left")
             .withColumn("keep", F.coalesce(kept, F.lit(False)))
             .select("row.*", "log_perplexity", "keep"))

@@ -239,6 +239,55 @@ def test_severity_rises_over_ordered_grades(spark):
     assert all(abs(found[g] - g) < 0.5 for g in range(4)) and len(model.thresholds) == 3 and found[9] < 1
 
 
+def plain_kneser_ney(texts: list[str], asked: str, order: int = 4) -> float:
+    """Mean surprise of a character by the textbook formulas, with dictionaries."""
+    counts = {order: {}}
+    for text in texts:
+        text = " " * (order - 1) + text
+        for k in range(order, len(text) + 1):
+            gram = text[k - order:k]
+            counts[order][gram] = counts[order].get(gram, 0) + 1
+    for n in range(order - 1, 0, -1):
+        counts[n] = {}
+        for gram in counts[n + 1]:
+            counts[n][gram[1:]] = counts[n].get(gram[1:], 0) + 1
+    cuts = {}
+    for n, level in counts.items():
+        n1, n2, n3, n4 = (sum(c == k for c in level.values()) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 else 0
+        cuts[n] = ([min(max(c, 0.1), most) for c, most in zip((1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3), (0.9, 1.9, 2.9))]
+                   if n1 and n2 and n3 and n4 else [0.5] * 3)
+
+    def chance(gram: str) -> float:
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        level, shorter = counts[len(gram)], chance(gram[1:])
+        same = {g: c for g, c in level.items() if g[:-1] == gram[:-1]}
+        if not same:
+            return shorter
+        cut = {g: cuts[len(gram)][min(c, 3) - 1] for g, c in same.items()}
+        total = sum(same.values())
+        return (same.get(gram, 0) - cut.get(gram, 0)) / total + sum(cut.values()) / total * shorter
+
+    text = " " * (order - 1) + asked
+    return -sum(np.log(chance(text[k - order:k])) for k in range(order, len(text) + 1)) / len(asked)
+
+
+@pytest.mark.parametrize("shard_grams", [10**6, 150])
+def test_perplexity_equals_the_textbook(spark, monkeypatch, shard_grams):
+    monkeypatch.setattr(perplexity, "SHARD_GRAMS", shard_grams)
+    learned = [" ".join(prose(k, 12)) + "." for k in range(8)] + ["你好 über 10 Äpfel", "aaaa bbbb aaaa"]
+    asked = [learned[0], "abc 你好", "unseen XYZ 😀!", "a", " ", learned[3] * 3]
+    counts = perplexity.count_grams(rows(spark, [(t, k % 2) for k, t in enumerate(learned)] + [(None, 0), ("", 1)], "text string, half int"))
+    model = perplexity.fit_perplexity_model(counts)
+    assert (model.shards > 1) == (shard_grams == 150)
+    data = rows(spark, [(k, t) for k, t in enumerate(asked)] + [(90, None), (91, ""), (92, asked[1])])
+    found = {r["doc_id"]: r["p"] for r in perplexity.with_log_perplexity(data, F.col("text"), model, "p").collect()}
+    assert found[90] is None and found[91] is None and found[92] == found[1]
+    for k, text in enumerate(asked):
+        assert found[k] == pytest.approx(plain_kneser_ney(learned, text), rel=1e-4)
+
+
 def test_quality_keeps_prose_and_rejects_symbols(spark):
     made = [(k, " ".join(prose(k, 80)) + ".", "xx") for k in range(200)]
     made += [(1000, "THE!! END!! " * 60, "xx"), (1001, None, "xx"), (1002, " ".join(prose(999, 80)) + ".", None)]
