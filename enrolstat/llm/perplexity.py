@@ -75,8 +75,10 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 half = np.repeat(halves[row:row + len(lengths)], lengths)
                 for k in (0, 1):
                     own = at[half == k]
-                    _, first, n = np.unique(_hashes(points, own, ORDER), return_index=True, return_counts=True)
-                    letters = points[own[first][:, None] + np.arange(1 - ORDER, 1)]
+                    _, which, n = np.unique(_hashes(points, own, ORDER), return_inverse=True, return_counts=True)
+                    place = np.empty(len(n), np.int64)
+                    place[which] = own
+                    letters = points[place[:, None] + np.arange(1 - ORDER, 1)]
                     joined = letters.tobytes().decode("utf-32-le", "replace")
                     grams = [joined[i:i + ORDER] for i in range(0, len(joined), ORDER)]
                     yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(np.full(len(n), k, np.int32)),
@@ -224,10 +226,12 @@ def _mean_surprise(text: Column, shard: Broadcast) -> Column:
         for row, lengths, points, at in _characters(texts):
             full = np.flatnonzero(lengths)
             if len(full):
-                # Every different n-gram of the slice is looked up once.
-                _, first, which = np.unique(_hashes(points, at, ORDER), return_index=True, return_inverse=True)
+                # Every different n-gram of the slice is looked up once, at any of its places.
+                grams, which = np.unique(_hashes(points, at, ORDER), return_inverse=True)
+                place = np.empty(len(grams), np.int64)
+                place[which] = at
                 starts = (np.cumsum(lengths) - lengths)[full]
-                out[row + full] = np.add.reduceat(known.surprise(points, at[first])[which], starts) / lengths[full]
+                out[row + full] = np.add.reduceat(known.surprise(points, place)[which], starts) / lengths[full]
         return pa.array(out, from_pandas=True)
 
     return surprise(text)
