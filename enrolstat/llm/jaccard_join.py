@@ -29,6 +29,9 @@ SAMPLE_ROWS = 10_000
 COMMON_IN_SAMPLE = 8
 MOST_COMMON = 1_000_000
 
+# Copies of a set stay in place if they are one in so many of all documents.
+MOST_COPIED = 10_000
+
 # A group with more sets than this is split into blocks, compared two by two.
 BLOCK_ROWS = 1024
 
@@ -307,21 +310,34 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     clusters = connected_components(likely).select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
 
     # One text for each set in a cluster.
-    rows = (sets.join(clusters, "set_key").groupBy("set_key", "cluster", "n_shingles")
-            .agg(F.min("row_key").alias("row_key")))
+    rows = (sets.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("row_key").alias("row_key"))
+            .join(clusters, "set_key"))
     members = (documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
                .join(broadcast_if_small(rows), "row_key").dropDuplicates(["set_key"]))
     links = materialize(_exact_links(members, size, percent), "similar-sets")
     joined = connected_components(links).select(F.col("node").alias("set_key"), "component")
 
-    smallest = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least"))
+    smallest = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     smallest = smallest.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     least = smallest.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_set = smallest.join(least, "component").select("set_key", "component_id")
-    # Documents without words would all meet on one key, for nothing.
-    found = sets.where("n_shingles > 0").join(of_set, "set_key", "left").select(
+    of_set = materialize(smallest.join(least, "component").select("set_key", "component_id", "copies"), "set-groups")
+    return _of_documents(sets, of_set)
+
+
+def _of_documents(sets: DataFrame, of_set: DataFrame) -> DataFrame:
+    """The group of every document, by that of its set.
+
+    Sets that one in MOST_COPIED documents has, or more, are sent to every task:
+    there are at most so many, and their copies stay where they are.  Documents
+    without words need no group at all.
+    """
+    many = F.col("copies") * MOST_COPIED >= sets.count()
+    often = F.broadcast(of_set.where(many).drop("copies"))
+    some = sets.where("n_shingles > 0").select("doc_id", "n_shingles", "set_key")
+    rest = some.join(often, "set_key", "left_anti").join(of_set.where(~many).drop("copies"), "set_key")
+    alone = sets.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    return some.join(often, "set_key").unionByName(rest).unionByName(alone, allowMissingColumns=True).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return found.unionByName(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def one_of_each_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
