@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from enrolstat.plans import (activity, approximate, audits, changes, coverage, deliveries, feed, gender, models, quality,
                              statistics, totals)
+from enrolstat.schema import ENROLMENT_COLUMNS
 from enrolstat.session import materialize, new_work_dir, unique_name
 from enrolstat.sources import catalog, tables
 from enrolstat.sources import feed as feed_parse
@@ -419,21 +420,23 @@ def stream_feed_ingest(spark, data_dir):
     return S.ingested_rows(spark, out)
 
 
-def incremental_feed_load(spark, data_dir):
-    """The enrolment table plus every delivered line, loaded anew."""
-    return continue_feed_load(spark, data_dir, new_work_dir(spark, "incremental-load"))
+def incremental_feed_load(spark, data_dir, table):
+    """Append every delivered line to the enrolment ``table``, with a new record of
+    what is loaded."""
+    return continue_feed_load(spark, data_dir, table, new_work_dir(spark, "incremental-load"))
 
 
-def continue_feed_load(spark, data_dir, work_dir):
-    """The enrolment table plus every newly delivered line, each loaded once.
+def continue_feed_load(spark, data_dir, table, work_dir):
+    """Append every newly delivered line to the enrolment ``table``, each once.
 
-    ``work_dir`` keeps the loaded rows and the progress: a later call with the
-    same folder loads only what has been delivered since.
+    ``table`` is one that ``catalog.create_table_of_loads`` made.  ``work_dir`` keeps
+    the loaded files and the progress: a later call with the same folder loads only
+    what has been delivered since.
     """
     lines = S.read_line_stream(
         spark, S.single_file_source(table_path(data_dir, "enrolment_feed_lines")))
-    S.run_until_caught_up(S.start_incremental_load(lines, f"{work_dir}/out", f"{work_dir}/checkpoint"))
-    return _e(spark, data_dir).unionByName(S.loaded_rows(spark, f"{work_dir}/out"))
+    S.run_until_caught_up(S.start_incremental_load(lines, f"{work_dir}/out", f"{work_dir}/checkpoint", table))
+    return spark.table(table).select(*ENROLMENT_COLUMNS)
 
 
 def stream_state_running_totals(spark, data_dir):

@@ -6,8 +6,9 @@
   folder; dropping the table removes the files.
 * A day-partitioned table lets a load replace whole enrolment days: a
   dynamic partition overwrite rewrites only the days present in the new rows.
+* A table of loads grows by one partition with every load of new rows.
 
-Loads are Spark writes (``insertInto`` with overwrite), so loading twice
+Other loads are Spark writes (``insertInto`` with overwrite), so loading twice
 leaves one copy, and every row passes the parser before it is written.
 """
 
@@ -119,6 +120,30 @@ def _insert_by_day(rows: DataFrame, name: str, replace_all: bool) -> None:
     spark.catalog.refreshTable(name)
 
 
+def create_table_of_loads(spark: SparkSession, rows: DataFrame, database: str,
+                          table: str, location: str) -> str:
+    """Create an enrolment table that ``add_load`` appends to and fill it."""
+    create_database(spark, database)
+    name = f"{_ident(database)}.{_ident(table)}"
+    spark.sql(f"CREATE TABLE {name} ({_columns_ddl()}, load_no BIGINT) USING parquet "
+              f"PARTITIONED BY (load_no) LOCATION {_literal(location)}")
+    first = f"{location}/load_no=-1"
+    rows.select(*ENROLMENT_COLUMNS).write.parquet(first)
+    add_load(spark, name, -1, first)
+    return name
+
+
+def add_load(spark: SparkSession, table: str, load_no: int, folder: str) -> None:
+    """Append the rows of the Parquet files in ``folder`` to a table of loads.
+
+    The files stay where they are and become a partition.  If a load is added again,
+    as by a job that was interrupted, its new folder takes the place of the old one.
+    """
+    partition = f"PARTITION (load_no = {load_no})"
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {_literal(folder)}")
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_literal(folder)}")
+
+
 def replace_days(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     """Overwrite exactly the days present in ``rows``; other days stay.
 

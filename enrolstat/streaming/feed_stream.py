@@ -18,7 +18,8 @@ Lines are read as a stream of files in arrival order.  Each job:
 Aggregating jobs write per-batch partial aggregates (small, exact and
 independent of arrival order); the report reads them back and combines the
 partials.  The running state totals are written anew after each batch, from
-those of the batch before.
+those of the batch before alone.  The incremental load makes what each batch wrote
+a part of the enrolment table, without another copy.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from pyspark.sql.utils import AnalysisException
 from enrolstat.functions import count_if
 from enrolstat.plans import feed as _feed_sql
 from enrolstat.schema import ENROLMENT_COLUMNS, FEED_LINE_SCHEMA, LINE_KEY, MANIFEST_SCHEMA
+from enrolstat.sources.catalog import add_load
 from enrolstat.sources.feed import OUTCOME_VALID, STORED_SCHEMA, parse_lines, parsed_for_storage
 
 # Files of line keys that a batch writes for each day of arrival.
@@ -122,17 +124,22 @@ def _batch_writer(out_dir: str, build: Callable[[DataFrame], DataFrame],
 
 
 def _new_line_writer(out_dir: str, build: Callable[[DataFrame, int], DataFrame],
-                     partition_by: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
-    """Writes what ``build`` makes of a batch's new lines, and their keys.  If
-    either write fails, the batch runs again and does both anew."""
+                     partition_by: tuple[str, ...] = (),
+                     publish: Callable[[SparkSession, int, str], None] | None = None,
+                     ) -> Callable[[DataFrame, int], None]:
+    """Writes what ``build`` makes of a batch's new lines, and their keys, and tells
+    ``publish`` the folder.  If any of it fails, the batch runs again and does all anew."""
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = _new_lines(batch, batch_id, _seen_dir(out_dir)).persist()
+        folder = _attempt_dir(out_dir, batch_id)
         try:
             (build(lines.drop("arrival_day"), batch_id).write.mode("errorifexists")
-                .partitionBy(*partition_by).parquet(_attempt_dir(out_dir, batch_id)))
+                .partitionBy(*partition_by).parquet(folder))
             (lines.select(*LINE_KEY, "arrival_day", F.lit(batch_id).cast("bigint").alias("batch_id"))
                 .repartition("arrival_day", F.pmod(F.xxhash64(*LINE_KEY), F.lit(KEY_FILES_PER_DAY)))
                 .write.mode("append").partitionBy("arrival_day", "batch_id").parquet(_seen_dir(out_dir)))
+            if publish:
+                publish(batch.sparkSession, batch_id, folder)
         finally:
             lines.unpersist()
     return write
@@ -146,11 +153,12 @@ def _start(stream: DataFrame, write, checkpoint: str, name: str, available_now:
     return w.start()
 
 
-def _read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """Rows of the latest attempt of every batch written under ``out_dir``.  A batch
-    without rows may have left no file, so the schema is given."""
+def _read_batches(spark: SparkSession, out_dir: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """Rows of the latest attempt of every batch written under ``out_dir``, or of one
+    batch.  A batch without rows may have left no file, so the schema is given."""
     schema += ", batch_id int, attempt string"
-    df = _read_if_there(spark.read.schema(schema).option("basePath", out_dir), out_dir)
+    df = _read_if_there(spark.read.schema(schema).option("basePath", out_dir),
+                        out_dir if batch_id is None else f"{out_dir}/batch_id={batch_id}")
     if df is None:
         return spark.createDataFrame([], schema)
     latest = (df.select("batch_id", "attempt").distinct()
@@ -161,12 +169,12 @@ def _read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
 # Ingest: valid rows appended, invalid lines quarantined.
 
 def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                 name: str = "feed_ingest"):
+                 name: str = "feed_ingest", publish: Callable[[SparkSession, int, str], None] | None = None):
     """Parse arriving lines; write valid rows, quarantined and blank lines
     under ``out_dir/batch_id=N/attempt=T/outcome=...``."""
     def parsed(new: DataFrame, batch_id: int) -> DataFrame:
         return parsed_for_storage(parse_lines(new, dedupe=False))
-    return _start(lines, _new_line_writer(out_dir, parsed, ("outcome",)), checkpoint, name, available_now)
+    return _start(lines, _new_line_writer(out_dir, parsed, ("outcome",), publish), checkpoint, name, available_now)
 
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -184,11 +192,16 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Incremental load: the ingest above, with a record of what was loaded.
 
-def start_incremental_load(lines: DataFrame, out_dir: str, checkpoint: str,
+def start_incremental_load(lines: DataFrame, out_dir: str, checkpoint: str, table: str | None = None,
                            available_now: bool = True):
-    """Append the rows of newly delivered files.  A file that is delivered again
-    adds nothing; one that arrives in parts is loaded part by part."""
-    return start_ingest(lines, out_dir, checkpoint, available_now, "incremental_feed_load")
+    """Append the rows of newly delivered files, also to the catalog ``table`` of
+    loads if one is named.  A file that is delivered again adds nothing; one that
+    arrives in parts is loaded part by part."""
+    def publish(spark: SparkSession, batch_id: int, folder: str) -> None:
+        valid = f"{folder}/outcome={OUTCOME_VALID}"
+        if table and _read_if_there(spark.read.schema(STORED_SCHEMA), valid) is not None:
+            add_load(spark, table, batch_id, valid)
+    return start_ingest(lines, out_dir, checkpoint, available_now, "incremental_feed_load", publish)
 
 
 def loaded_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -220,19 +233,16 @@ def start_state_totals(lines: DataFrame, out_dir: str, checkpoint: str,
     """Running lines, generated and rejected per state over valid lines; each
     batch adds its own to the totals of the batch before and writes them all."""
     def totals(new: DataFrame, batch_id: int) -> DataFrame:
-        before = state_totals(new.sparkSession, out_dir, batch_id)
+        before = _read_batches(new.sparkSession, out_dir, _TOTALS_SCHEMA, batch_id - 1).select("state", *_TOTALS)
         own = _valid(new).select("state", F.lit(1).cast("bigint").alias("lines"), "generated", "rejected")
         return own.unionByName(before).groupBy("state").agg(*[F.sum(c).alias(c) for c in _TOTALS])
     return _start(lines, _new_line_writer(out_dir, totals), checkpoint, "state_running_totals", available_now)
 
 
-def state_totals(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
-    """The latest running totals of every state, or those before a batch."""
-    df = _read_batches(spark, out_dir, _TOTALS_SCHEMA)
-    if before_batch is not None:
-        df = df.filter(F.col("batch_id") < before_batch)
-    latest = df.groupBy("state").agg(F.max_by(F.struct(*_TOTALS), "batch_id").alias("t"))
-    return latest.select("state", "t.lines", "t.generated", "t.rejected")
+def state_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The running totals of every state after the last batch."""
+    last = _read_batches(spark, out_dir, _TOTALS_SCHEMA).agg(F.max("batch_id")).first()[0]
+    return _read_batches(spark, out_dir, _TOTALS_SCHEMA, last).select("state", *_TOTALS)
 
 
 # Daily totals with an arrival cutoff.

@@ -2,8 +2,17 @@
 
 from enrolstat.plans import (activity, audits, changes, coverage, deliveries, feed, gender, jobs, quality,
                              statistics, totals)
+from enrolstat.session import new_work_dir, unique_name
+from enrolstat.sources import catalog, tables
 from enrolstat.streaming import feed_stream
 
+
+def loaded_into_table(spark, data_dir):
+    table = catalog.create_table_of_loads(spark, tables.enrolment_counts(spark, data_dir), unique_name("enrolment"),
+                                          "loads", new_work_dir(spark, "loads"))
+    return jobs.incremental_feed_load(spark, data_dir, table)
+
+
 # (job, SQL, ordered): ordered results are compared row by row.
 CHECKED = {
     "schema_profile": (jobs.schema_profile, coverage.SCHEMA_PROFILE_SQL, False),
@@ -102,7 +111,7 @@ CHECKED = {
     "feed_vs_table_by_day": (jobs.feed_vs_table_by_day, feed.FEED_VS_TABLE_BY_DAY_SQL, False),
     "external_table_load": (jobs.external_table_load, feed.PARSED_TABLE_ROWS_SQL, False),
     "managed_table_load": (jobs.managed_table_load, feed.PARSED_TABLE_ROWS_SQL, False),
-    "incremental_feed_load": (jobs.incremental_feed_load, feed.INCREMENTAL_FEED_LOAD_SQL, False),
+    "incremental_feed_load": (loaded_into_table, feed.INCREMENTAL_FEED_LOAD_SQL, False),
     "stream_feed_ingest": (jobs.stream_feed_ingest, feed_stream.STREAM_FEED_INGEST_SQL, False),
     "stream_state_running_totals": (jobs.stream_state_running_totals,
                                     feed_stream.STREAM_STATE_RUNNING_TOTALS_SQL, False),

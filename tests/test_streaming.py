@@ -9,8 +9,9 @@ import shutil
 import pytest
 
 from enrolstat.plans import feed
+from enrolstat.session import unique_name
+from enrolstat.sources import catalog, tables
 from enrolstat.sources import feed as P
-from enrolstat.sources import tables
 from enrolstat.streaming import feed_stream as S
 
 
@@ -185,8 +186,28 @@ def test_parts_and_copies_of_a_file_count_each_line_once(spark, scratch_dir):
     assert [r[1:] for r in _key_rows(S.hourly_arrivals(spark, f"{scratch_dir}/hourly"))] == [(1, 6)]
 
 
+def test_loads_are_appended_to_the_table_once(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+
+    def run():
+        S.run_until_caught_up(S.start_incremental_load(S.read_line_stream(spark, landing, 1), out, ckpt, table))
+        return sorted(r.generated for r in spark.table(table).collect())
+
+    _deliver(spark, landing, "first", [1, 2])
+    there = P.valid_rows(spark.read.parquet(landing))
+    table = catalog.create_table_of_loads(spark, there, unique_name("loads"), "enrolment", f"{scratch_dir}/table")
+    assert run() == [1, 1, 2, 2]
+    _forget_commit(ckpt, 0)      # as if the job died after its first batch
+    assert run() == [1, 1, 2, 2]
+    _deliver(spark, landing, "second", [2, 3])
+    assert run() == [1, 1, 2, 2, 3]
+
+
 def test_second_call_with_the_same_folder_loads_nothing_twice(spark, root, scratch_dir):
     from enrolstat.plans import jobs
     data_dir = os.path.join(root, "sf0.001")
-    first = jobs.continue_feed_load(spark, data_dir, scratch_dir).count()
-    assert jobs.continue_feed_load(spark, data_dir, scratch_dir).count() == first
+    there = tables.enrolment_counts(spark, data_dir)
+    table = catalog.create_table_of_loads(spark, there, unique_name("loads"), "enrolment", f"{scratch_dir}/table")
+    first = jobs.continue_feed_load(spark, data_dir, table, f"{scratch_dir}/load").count()
+    assert first > there.count()
+    assert jobs.continue_feed_load(spark, data_dir, table, f"{scratch_dir}/load").count() == first
