@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,9 @@ _CONTROL = re.compile(r"[\x1c-\x1f]")
 _PIECE = re.compile(r"\s?\S+|\s+(?!\S)")
 
 
+@lru_cache(maxsize=2)
 def load_tokenizer(path: str):
-    """The tokenizer of a ``.json`` file, on one thread."""
+    """The tokenizer of a ``.json`` file, on one thread; a process reads it once."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
@@ -125,19 +127,21 @@ class WordTokens:
         return self.ends[letter]
 
     def _merge(self, words: set[str]) -> None:
-        plain = [w for w in words if w.isalpha() or w[:1] == "\n" and w[1:].isalpha()]
-        groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
-        odd = words.difference(plain)
         breaks = 0 if self.folds_case else 1   # line breaks are tokens unless white space is dropped
-        joined = ["".join(map(_spaced, g)) for g in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch(joined, add_special_tokens=False)):
-            ids, part = np.array(found.ids, "<u4").tobytes(), found.word_ids
-            parts = np.cumsum([1 + breaks * (w[0] == "\n") for w in group])
-            if part and part[-1] + 1 == parts[-1]:
-                cuts = (4 * np.searchsorted(part, parts)).tolist()
-                self.table.update(zip(group, [ids[a:b] for a, b in zip([0, *cuts], cuts)]))
-            else:
-                odd.update(group)
+        alone = [w for w in words if w.isalpha()]
+        first = [w for w in words if w[:1] == "\n" and w[1:].isalpha()]
+        odd = words.difference(alone, first)
+        for plain, space, tokens in ((alone, " ", 1), (first, "", 1 + breaks)):
+            groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
+            joined = [space + space.join(g) for g in groups]
+            for group, found in zip(groups, self.tokenizer.encode_batch(joined, add_special_tokens=False)):
+                ids, part = np.array(found.ids, "<u4").tobytes(), found.word_ids
+                parts = np.arange(1, len(group) + 1) * tokens
+                if part and part[-1] + 1 == parts[-1]:
+                    cuts = (4 * np.searchsorted(part, parts)).tolist()
+                    self.table.update(zip(group, [ids[a:b] for a, b in zip([0, *cuts], cuts)]))
+                else:
+                    odd.update(group)
         for word in odd:
             self.table[word] = self.encode(_spaced(word))
 
