@@ -163,7 +163,8 @@ def _read_batches(spark: SparkSession, out_dir: str, schema: str, batch_id: int
         return spark.createDataFrame([], schema)
     latest = (df.select("batch_id", "attempt").distinct()
                 .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
-    return df.join(latest, ["batch_id", "attempt"], "left_semi")
+    # One row per batch.  A shuffled join would bring all rows of a batch to one task.
+    return df.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi")
 
 
 # Ingest: valid rows appended, invalid lines quarantined.

@@ -211,3 +211,16 @@ def test_second_call_with_the_same_folder_loads_nothing_twice(spark, root, scrat
     first = jobs.continue_feed_load(spark, data_dir, table, f"{scratch_dir}/load").count()
     assert first > there.count()
     assert jobs.continue_feed_load(spark, data_dir, table, f"{scratch_dir}/load").count() == first
+
+
+def test_reading_back_does_not_gather_a_batch_in_one_task(spark, odd_lines, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _publish(_land(spark, odd_lines, landing, 1), landing)
+    S.run_until_caught_up(S.start_ingest(S.read_line_stream(spark, landing), out, f"{scratch_dir}/ckpt"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as if the batch was large
+    try:
+        plan = S.ingested_rows(spark, out)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
