@@ -17,14 +17,31 @@ from enrolstat.operators.joins import broadcast_if_small
 from enrolstat.session import materialize
 from enrolstat.schema import ENROLMENT_COLUMNS
 
+# Hashes of repeated rows that are sent to every executor: some 200 MB at most.
+MAX_REPEATED_HASHES = 5_000_000
+
 
 def dedupe_enrolment_rows(e: DataFrame) -> DataFrame:
     """One row per distinct 13-column combination with its copy count.
 
-    Grouping treats nulls as equal.  Copies collapse in the map-side partial
-    aggregate, so a row repeated a million times ships once per task.
+    Grouping treats nulls as equal.  A row whose hash occurs once has no copy and
+    stays where it is; only the others are compared in full, so that hashes, not
+    whole rows, cross the network.  If too many hashes repeat to send them to every
+    executor, all rows are compared.  Copies collapse before they are shuffled, so
+    a row repeated a million times ships once per task.
     """
-    return e.groupBy(*ENROLMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ENROLMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+    own_hash = F.xxhash64(*ENROLMENT_COLUMNS)
+    repeated = materialize(e.groupBy(own_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows"))
+                           .where("_rows > 1").select("_hash"), "repeated-hashes")
+    if repeated.count() > MAX_REPEATED_HASHES:
+        return grouped(e)
+    hashed, repeated = e.select(*ENROLMENT_COLUMNS, own_hash.alias("_hash")), F.broadcast(repeated)
+    single = hashed.join(repeated, "_hash", "left_anti")
+    return (single.select(*ENROLMENT_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
+            .unionByName(grouped(hashed.join(repeated, "_hash", "left_semi"))))
 
 
 def repeated_row_report(e: DataFrame) -> DataFrame:

@@ -76,3 +76,25 @@ def test_drilldown_with_a_hot_state(skewed):
     e, pdf = skewed
     got = gender.top_districts_by_female_rejection(e, by_state=True).collect()
     assert len(got) == 3 and all(0 <= r.female_rejected_pct <= 100 for r in got)
+
+
+def _unlike_rows(spark, rows, partitions):
+    """Rows that all differ, in one state; the age tells their partition."""
+    number = {"pincode": F.col("id").cast("string"), "age": F.spark_partition_id().cast("long"),
+              "generated": F.lit(3).cast("long"), "reg_date": F.lit(dt.date(2016, 1, 1))}
+    return spark.range(rows, numPartitions=partitions).select(
+        *[number.get(f.name, F.lit("1").cast(f.dataType)).alias(f.name) for f in ENROLMENT_SCHEMA.fields])
+
+
+def test_rows_without_a_copy_are_not_shuffled(spark):
+    e = _unlike_rows(spark, 400, 4)
+    found = quality.dedupe_enrolment_rows(e)
+    assert found.count() == 400
+    assert found.select(F.spark_partition_id(), "age").distinct().count() == 4
+
+
+def test_many_repeated_hashes_give_the_same_rows(spark, skewed, monkeypatch):
+    e = skewed[0].limit(3000).localCheckpoint()
+    found = sorted(map(str, quality.dedupe_enrolment_rows(e).collect()))
+    monkeypatch.setattr(quality, "MAX_REPEATED_HASHES", 0)
+    assert sorted(map(str, quality.dedupe_enrolment_rows(e).collect())) == found
