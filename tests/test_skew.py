@@ -98,3 +98,10 @@ def test_many_repeated_hashes_give_the_same_rows(spark, skewed, monkeypatch):
     found = sorted(map(str, quality.dedupe_enrolment_rows(e).collect()))
     monkeypatch.setattr(quality, "MAX_REPEATED_HASHES", 0)
     assert sorted(map(str, quality.dedupe_enrolment_rows(e).collect())) == found
+
+
+def test_repeat_report_compares_only_rows_with_equal_hashes(spark):
+    e = _unlike_rows(spark, 400, 4)
+    found = quality.repeated_row_report(e.unionByName(e.where("pincode = '7'")))
+    assert [tuple(r) for r in found.collect()] == [("1", 401, 400, 1)]
+    assert "LeftAnti" in found._jdf.queryExecution().sparkPlan().toString()
