@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from enrolstat.operators.buckets import ages_of, in_buckets
 from enrolstat.operators.joins import broadcast_if_small
+from enrolstat.plans.quality import dedupe_enrolment_rows
 from enrolstat.schema import ENROLMENT_COLUMNS
 from enrolstat.session import materialize
 
@@ -58,27 +59,35 @@ def card_audit_sample(e: DataFrame, cards_per_state: int = 1000, seed: int = 42)
     stands for.  A state with fewer cards gives all.
 
     No state is numbered by one task: its rows are dealt into parts, and the cards of
-    the parts before it give the first number of each.
+    the parts before it give the first number of each.  Parts without a drawn card are
+    not numbered.
     """
     order = F.xxhash64(F.lit(seed), *ENROLMENT_COLUMNS)
     rows = materialize(
-        e.where("generated > 0").groupBy(*ENROLMENT_COLUMNS).agg((F.col("generated") * F.count("*")).alias("_cards"))
+        dedupe_enrolment_rows(e.where("generated > 0"))
+        .select(*ENROLMENT_COLUMNS, (F.col("generated") * F.col("copies")).alias("_cards"))
         .withColumn("_order", order).withColumn("_part", F.pmod("_order", F.lit(NUMBERING_PARTS))), "cards")
     parts = rows.groupBy("state", "_part").agg(F.sum("_cards").alias("_in_part"))
     state, before = Window.partitionBy("state"), Window.partitionBy("state").orderBy("_part")
-    starts = broadcast_if_small(materialize(parts.select(
+    drawn, start = F.least(F.lit(cards_per_state), F.col("_all")), F.pmod(F.xxhash64(F.lit(seed), "_state"), F.col("_all"))
+
+    def drawn_among_first(cards):   # the whole part of (cards * drawn - start) / all, rounded up
+        return F.floor((cards * drawn - start + F.col("_all") - 1) / F.col("_all"))
+
+    def drawn_among_last(cards, end):
+        return drawn_among_first(end) - drawn_among_first(end - cards)
+
+    starts = parts.select(
         F.col("state").alias("_state"), F.col("_part").alias("_of"), F.sum("_in_part").over(state).alias("_all"),
-        (F.sum("_in_part").over(before) - F.col("_in_part")).alias("_start")), "card-numbers"))
+        "_in_part", F.sum("_in_part").over(before).alias("_part_end"))
+    starts = broadcast_if_small(materialize(
+        starts.where(drawn_among_last(F.col("_in_part"), F.col("_part_end")) > 0)
+        .select("_state", "_of", "_all", (F.col("_part_end") - F.col("_in_part")).alias("_start")), "card-numbers"))
 
     in_part = Window.partitionBy("state", "_part").orderBy("_order", *ENROLMENT_COLUMNS)
     numbered = rows.join(starts, F.col("state").eqNullSafe(F.col("_state")) & (F.col("_part") == F.col("_of"))).withColumn(
         "_end", F.col("_start") + F.sum("_cards").over(in_part.rowsBetween(Window.unboundedPreceding, 0)))
-    drawn, start = F.least(F.lit(cards_per_state), F.col("_all")), F.pmod(F.xxhash64(F.lit(seed), "state"), F.col("_all"))
-
-    def drawn_among_first(cards):   # the whole part of (cards * drawn - start) / all, rounded up
-        return F.floor((cards * drawn - start + F.col("_all") - 1) / F.col("_all"))
-
-    sampled = drawn_among_first(F.col("_end")) - drawn_among_first(F.col("_end") - F.col("_cards"))
+    sampled = drawn_among_last(F.col("_cards"), F.col("_end"))
     return numbered.withColumn("sampled_cards", sampled).where("sampled_cards > 0").select(
         *ENROLMENT_COLUMNS, "sampled_cards", (F.col("_all") / drawn).alias("weight"))
 

@@ -8,8 +8,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from enrolstat.plans import coverage, gender, quality, totals
+from enrolstat.plans import audits, coverage, gender, quality, totals
 from enrolstat.schema import ENROLMENT_SCHEMA
+from enrolstat.session import materialize
 
 ROWS = 60_000
 
@@ -105,3 +106,15 @@ def test_repeat_report_compares_only_rows_with_equal_hashes(spark):
     found = quality.repeated_row_report(e.unionByName(e.where("pincode = '7'")))
     assert [tuple(r) for r in found.collect()] == [("1", 401, 400, 1)]
     assert "LeftAnti" in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_only_parts_with_a_drawn_card_are_numbered(spark, monkeypatch):
+    written = {}
+
+    def keep(df, purpose):
+        written[purpose] = materialize(df, purpose)
+        return written[purpose]
+    monkeypatch.setattr(audits, "materialize", keep)
+    sample = audits.card_audit_sample(_unlike_rows(spark, 2000, 4), cards_per_state=10)
+    assert sample.agg(F.sum("sampled_cards")).first()[0] == 10
+    assert written["card-numbers"].count() <= 10
