@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from enrolstat.functions import fold_spacing_and_case
 from enrolstat.operators.components import connected_components
-from enrolstat.operators.joins import broadcast_if_small
+from enrolstat.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from enrolstat.session import materialize
 from enrolstat.schema import ENROLMENT_COLUMNS
 
 # Hashes of repeated rows that are sent to every executor: some 200 MB at most.
 MAX_REPEATED_HASHES = 5_000_000
+# Columns that name an agency or a place.  There are far fewer of these than rows.
+NAME_COLUMNS = {"_agency": ["registrar", "private_agency"],
+                "_place": ["state", "district", "sub_district", "pincode"]}
 
 
 def dedupe_enrolment_rows(e: DataFrame) -> DataFrame:
@@ -30,18 +33,41 @@ def dedupe_enrolment_rows(e: DataFrame) -> DataFrame:
     executor, all rows are compared.  Copies collapse before they are shuffled, so
     a row repeated a million times ships once per task.
     """
-    def grouped(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*ENROLMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-
     own_hash = F.xxhash64(*ENROLMENT_COLUMNS)
     repeated = materialize(e.groupBy(own_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows"))
-                           .where("_rows > 1").select("_hash"), "repeated-hashes")
-    if repeated.count() > MAX_REPEATED_HASHES:
-        return grouped(e)
-    hashed, repeated = e.select(*ENROLMENT_COLUMNS, own_hash.alias("_hash")), F.broadcast(repeated)
+                           .where("_rows > 1"), "repeated-hashes")
+    hashes, rows = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum("_rows"), F.lit(0))).first()
+    names = _numbered_names(e) if rows > MAX_REPEATED_HASHES else {}
+    if hashes > MAX_REPEATED_HASHES:
+        return _with_copies(e, names)
+    hashed, repeated = e.select(*ENROLMENT_COLUMNS, own_hash.alias("_hash")), F.broadcast(repeated.select("_hash"))
     single = hashed.join(repeated, "_hash", "left_anti")
     return (single.select(*ENROLMENT_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
-            .unionByName(grouped(hashed.join(repeated, "_hash", "left_semi"))))
+            .unionByName(_with_copies(hashed.join(repeated, "_hash", "left_semi"), names)))
+
+
+def _numbered_names(e: DataFrame) -> dict[str, DataFrame]:
+    """The distinct agencies and places of ``e``, each with a number of its own; a
+    list too long to send to every executor is left out."""
+    lists = {number: materialize(e.select(*columns).distinct().withColumn(number, F.monotonically_increasing_id()),
+                                 "numbered-names") for number, columns in NAME_COLUMNS.items()}
+    return {number: names for number, names in lists.items() if names.count() <= DEFAULT_BROADCAST_ROWS}
+
+
+def _with_copies(rows: DataFrame, names: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows with their copy counts.  Rows are shuffled and compared with the
+    numbers of ``names`` in place of the names, which take most of a row's room."""
+    keys = list(ENROLMENT_COLUMNS)
+    for number, listed in names.items():
+        columns = NAME_COLUMNS[number]
+        listed = listed.select(number, *[F.col(c).alias(f"_{c}") for c in columns])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+        rows = rows.join(F.broadcast(listed), same)
+        keys = [number] + [c for c in keys if c not in columns]
+    distinct = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    for number, listed in names.items():
+        distinct = distinct.join(F.broadcast(listed), number)
+    return distinct.select(*ENROLMENT_COLUMNS, "copies")
 
 
 def repeated_row_report(e: DataFrame) -> DataFrame:

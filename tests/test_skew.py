@@ -108,6 +108,19 @@ def test_repeat_report_compares_only_rows_with_equal_hashes(spark):
     assert "LeftAnti" in found._jdf.queryExecution().sparkPlan().toString()
 
 
+@pytest.mark.parametrize("longest_list", [500_000, 0])
+def test_many_copies_are_compared_by_numbers_of_names(spark, monkeypatch, longest_list):
+    monkeypatch.setattr(quality, "MAX_REPEATED_HASHES", 0)
+    monkeypatch.setattr(quality, "DEFAULT_BROADCAST_ROWS", longest_list)
+    place = F.when(F.col("age") > 0, F.col("sub_district"))   # null in a quarter of the rows
+    e = _unlike_rows(spark, 400, 4).withColumn("sub_district", place)
+    found = quality.repeated_row_report(e.unionByName(e))
+    assert [tuple(r) for r in found.collect()] == [("1", 800, 400, 400)]
+    assert ("Aggregate [_place" in found._jdf.queryExecution().optimizedPlan().toString()) == (longest_list > 0)
+    distinct = quality.dedupe_enrolment_rows(e.unionByName(e)).collect()
+    assert sorted(map(str, distinct)) == sorted(map(str, e.withColumn("copies", F.lit(2)).collect()))
+
+
 def test_only_parts_with_a_drawn_card_are_numbered(spark, monkeypatch):
     written = {}
 
